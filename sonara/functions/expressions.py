@@ -79,3 +79,9 @@ LABEL_SEPARATOR = "  —  "
 def display_label(title: str, artist: str) -> Column:
     """``title — artist``; null when either side is null (``concat`` semantics)."""
     return F.concat(F.col(title), F.lit(LABEL_SEPARATOR), F.col(artist))
+
+
+def utc_day(col: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

@@ -1,15 +1,17 @@
-"""Resolve free-text titles to catalogue rows.
-
-Rule: the first row (smallest id) whose lower-cased title equals the
-lower-cased text; failing that, the first whose lower-cased title contains the
-text literally.  ``matches`` counts the rows of the winning tier.
-
-The substring tier is an equi-join, not a nested loop: every text of length
-``L >= g`` is joined to catalogue rows through the rarest of its ``g``-grams
-(any row containing the text contains each of its grams), then verified with
-``contains``.  Shorter texts join on their own value against the catalogue's
-``L``-grams, and the empty text matches every non-null title.  Nothing is
-broadcast whose size grows with the data.
+"""Literal, case-insensitive substring matching of texts against a catalogue.
+
+Matching is an equi-join, never a nested loop over texts x rows:
+
+* a text of 1..g characters is itself a gram, so its match count and first
+  matching row come straight from a per-gram aggregate of the catalogue
+  (``count``, ``min(id)`` per distinct gram), however many rows match;
+* a longer text joins the catalogue rows that contain its rarest g-gram
+  (every match contains all of the text's grams) and each candidate is
+  verified with ``contains``;
+* the empty text matches every non-null target.
+
+Nothing is broadcast whose size grows with the data, and a hot gram costs
+one aggregate row, not a pair per row.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GRAM = 3
+
 
 def grams(col: Column, g: int) -> Column:
     """Distinct substrings of length ``g`` (by character)."""
@@ -24,56 +28,69 @@ def grams(col: Column, g: int) -> Column:
     return F.array_distinct(F.transform(idx, lambda i: F.substring(col, i, g)))
 
 
+def substring_matches(texts: DataFrame, targets: DataFrame, *, g: int = GRAM) -> DataFrame:
+    """Per distinct lower-cased text ``lt``: first matching target id and match count.
+
+    ``texts``: column ``lt`` (lower-cased, non-null).  ``targets``: ``(tid,
+    ct)`` with ``ct`` lower-cased and non-null.  Returns ``(lt, first_id,
+    matches)`` for texts with at least one match.
+    """
+    t = texts.select("lt").distinct().withColumn("len", F.length("lt"))
+    index = None
+    for length in range(1, g + 1):
+        part = (targets.select("tid", F.explode(grams(F.col("ct"), length)).alias("gram"))
+                .groupBy("gram").agg(F.count(F.lit(1)).alias("f"), F.min("tid").alias("first_id"))
+                .withColumn("len", F.lit(length)))
+        index = part if index is None else index.unionByName(part)
+    short = (t.where((F.col("len") >= 1) & (F.col("len") <= g))
+             .join(index, (F.col("lt") == F.col("gram")) & (t["len"] == index["len"]))
+             .select("lt", "first_id", F.col("f").alias("matches")))
+
+    long_t = t.where(F.col("len") > g)
+    tg = long_t.select("lt", F.explode(grams(F.col("lt"), g)).alias("gram"))
+    freq = index.where(F.col("len") == g).select("gram", "f")
+    rare = (tg.join(freq, "gram")
+            .groupBy("lt").agg(F.min(F.struct("f", "gram")).alias("m"))
+            .select("lt", F.col("m.gram").alias("gram")))
+    cgrams = targets.select("tid", "ct", F.explode(grams(F.col("ct"), g)).alias("gram"))
+    long_hits = (rare.join(cgrams, "gram").where(F.col("ct").contains(F.col("lt")))
+                 .groupBy("lt").agg(F.min("tid").alias("first_id"), F.count(F.lit(1)).alias("matches")))
+
+    every = targets.agg(F.min("tid").alias("first_id"), F.count(F.lit(1)).alias("matches"))
+    empty = (t.where(F.col("len") == 0).select("lt")
+             .crossJoin(every.where(F.col("matches") > 0)))
+    return short.unionByName(long_hits).unionByName(empty)
+
+
 def resolve_titles(texts: DataFrame, rows: DataFrame, *, text_col: str = "title",
-                   id_col: str = "row_id", title_col: str = "track_name", g: int = 3) -> DataFrame:
+                   id_col: str = "row_id", title_col: str = "track_name") -> DataFrame:
     """Resolve each distinct non-null text: ``(text_col, row_id, tier, matches)``.
 
-    ``row_id`` and ``tier`` are null and ``matches`` is 0 when nothing matches.
+    The first row (smallest id) whose lower-cased title equals the
+    lower-cased text wins; otherwise the first whose title contains it.
+    ``matches`` counts the rows of the winning tier; ``row_id`` and ``tier``
+    are null and ``matches`` 0 when nothing matches.
     """
     t = (texts.select(F.col(text_col)).where(F.col(text_col).isNotNull()).distinct()
-         .withColumn("lt", F.lower(F.col(text_col)))
-         .withColumn("len", F.length("lt")))
-    cat = (rows.select(F.col(id_col).alias("rid"), F.lower(F.col(title_col)).alias("ct"))
+         .withColumn("lt", F.lower(F.col(text_col))))
+    cat = (rows.select(F.col(id_col).alias("tid"), F.lower(F.col(title_col)).alias("ct"))
            .where(F.col("ct").isNotNull()))
+    exact = (t.select("lt").distinct().join(cat, F.col("lt") == F.col("ct"))
+             .groupBy("lt").agg(F.min("tid").alias("e_id"), F.count(F.lit(1)).alias("e_n")))
+    open_t = t.select("lt").distinct().join(exact, "lt", "left_anti")
+    sub = substring_matches(open_t, cat)
+    out = t.join(exact, "lt", "left").join(sub, "lt", "left")
+    return out.select(
+        text_col,
+        F.coalesce(F.col("e_id"), F.col("first_id")).cast("bigint").alias("row_id"),
+        F.when(F.col("e_id").isNotNull(), F.lit("exact"))
+         .when(F.col("first_id").isNotNull(), F.lit("substring")).alias("tier"),
+        F.coalesce(F.col("e_n"), F.col("matches"), F.lit(0)).cast("bigint").alias("matches"))
+
 
-    exact = (t.join(cat, t["lt"] == cat["ct"])
-             .groupBy(text_col).agg(F.min("rid").alias("row_id"), F.count(F.lit(1)).alias("matches"))
-             .withColumn("tier", F.lit("exact")))
-    open_t = t.join(exact.select(text_col), text_col, "left_anti")
-
-    # Long texts: rarest gram of the text, joined to the catalogue gram index.
-    cgrams = cat.select("rid", "ct", F.explode(grams(F.col("ct"), g)).alias("gram"))
-    freq = cgrams.groupBy("gram").agg(F.count(F.lit(1)).alias("f"))
-    long_t = open_t.where(F.col("len") >= g)
-    tg = long_t.select(text_col, "lt", F.explode(grams(F.col("lt"), g)).alias("gram"))
-    rare = (tg.join(freq, "gram", "left")
-            .groupBy(text_col, "lt")
-            .agg(F.min(F.struct(F.coalesce(F.col("f"), F.lit(0)).alias("f"), F.col("gram"))).alias("m"))
-            .where(F.col("m.f") > 0)
-            .select(text_col, "lt", F.col("m.gram").alias("gram")))
-    long_hits = (rare.join(cgrams, "gram")
-                 .where(F.col("ct").contains(F.col("lt")))
-                 .select(text_col, "rid"))
-
-    # Short texts (1 .. g-1 characters): the text is its own gram.
-    short_hits = None
-    for length in range(1, g):
-        st = open_t.where(F.col("len") == length).select(text_col, "lt")
-        cg = cat.select("rid", F.explode(grams(F.col("ct"), length)).alias("lt"))
-        hits = st.join(cg, "lt").select(text_col, "rid")
-        short_hits = hits if short_hits is None else short_hits.unionByName(hits)
-
-    # The empty text is contained in every non-null title.
-    empty_t = open_t.where(F.col("len") == 0).select(text_col)
-    all_rows = cat.agg(F.min("rid").alias("row_id"), F.count(F.lit(1)).alias("matches"))
-    empty_hits = (empty_t.crossJoin(all_rows.where(F.col("matches") > 0))
-                  .withColumn("tier", F.lit("substring")))
-
-    substr_hits = long_hits.unionByName(short_hits) if short_hits is not None else long_hits
-    substring = (substr_hits.groupBy(text_col)
-                 .agg(F.min("rid").alias("row_id"), F.count(F.lit(1)).alias("matches"))
-                 .withColumn("tier", F.lit("substring")))
-    found = (exact.unionByName(substring).unionByName(empty_hits.select(text_col, "row_id", "matches", "tier")))
-    return (t.select(text_col).join(found, text_col, "left")
-            .select(text_col, F.col("row_id").cast("bigint").alias("row_id"), "tier",
-                    F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches")))
+def count_matches(texts: DataFrame, targets: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """Per distinct text: how many lower-cased targets contain the lower-cased text."""
+    t = texts.select(F.col(text_col)).distinct().withColumn("lt", F.lower(F.col(text_col)))
+    sub = substring_matches(t, targets)
+    return (t.join(sub, "lt", "left")
+            .select(text_col, F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches")))
