@@ -56,7 +56,7 @@ def _nearest_fn(dims: int):
 def _nearest_neighbours(nodes: DataFrame, dims: int, chunk_rows: int) -> DataFrame:
     n = nodes.count()
     chunks = max(1, math.ceil(n / chunk_rows))
-    p = nodes.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    p = nodes.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
     left = p.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))).withColumnRenamed("chunk", "a")
     right = (p.withColumn("a", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
              .withColumnRenamed("chunk", "b"))

@@ -147,7 +147,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
     c = c.persist()
     band_rows = {r["band"]: r["count"] for r in c.groupBy("band").count().collect()}
     subs = {b: max(1, math.ceil(n / block_rows)) for b, n in band_rows.items()}
-    c = c.withColumn("sub", F.pmod(F.xxhash64("cid"), F.element_at(_map_lit(subs), F.col("band"))))
+    c = c.withColumn("sub", F.pmod(F.xxhash64("cid"), F.element_at(_map_lit(subs), F.col("band"))).cast("int"))
     fn = _block_topk(k, exclude_self, dims)
 
     def search(routed: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
               .withColumn("sub", F.explode(F.sequence(
                   F.lit(0), F.element_at(_map_lit(subs), F.col("band")) - 1)))
               .withColumn("chunk", F.pmod(F.xxhash64("qid"),
-                                          F.element_at(_map_lit(chunks), F.col("band")))))
+                                          F.element_at(_map_lit(chunks), F.col("band"))).cast("int")))
         rc = (c.where(F.col("band").isin(list(per_band)))
               .withColumn("chunk", F.explode(F.sequence(
                   F.lit(0), F.element_at(_map_lit(chunks), F.col("band")) - 1))))

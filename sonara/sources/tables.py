@@ -7,7 +7,9 @@ Stage tables are written as immutable versions with a commit marker:
 
 A reader lists ``_commits`` and opens the newest version, so a table is
 replaced in one step and a job that stops half way never exposes a partial
-table: its version has no commit marker.  Only Hadoop ``FileSystem`` calls
+table: its version has no commit marker.  Superseded versions are left in
+place, so a reader that opened one keeps a consistent snapshot; removing old
+versions is a retention task outside the jobs.  Only Hadoop ``FileSystem`` calls
 are used, so the same code runs on local disk, HDFS or an object store.
 """
 
@@ -113,9 +115,6 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
-    def delete(self, p: str) -> None:
-        self.fs.delete(self.path(p), True)
-
     def status(self, p: str):
         return self.fs.getFileStatus(self.path(p))
 
@@ -127,9 +126,6 @@ def _stamp() -> str:
 class TableStore:
     """Named stage tables under one root folder, replaced atomically."""
 
-    # Versions this process wrote and later superseded; only those are removed.
-    _written: dict[str, list[str]] = {}
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -159,15 +155,7 @@ class TableStore:
             write_csv(df, folder)
         else:
             df.write.mode("errorifexists").parquet(folder)
-        previous = self.current(name)
         self._fs.touch(f"{self._table(name)}/_commits/{stamp}")
-        # Drop a superseded version only when this process wrote it.
-        mine = TableStore._written.setdefault(self._table(name), [])
-        if previous and previous in mine:
-            self._fs.delete(previous)
-            self._fs.delete(f"{self._table(name)}/_commits/{previous.rsplit('/v-', 1)[1]}")
-            mine.remove(previous)
-        mine.append(folder)
         return folder
 
     def write_many(self, name: str, parts: dict[str, DataFrame]) -> str:
@@ -176,14 +164,7 @@ class TableStore:
         folder = f"{self._table(name)}/v-{stamp}"
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{part}")
-        previous = self.current(name)
         self._fs.touch(f"{self._table(name)}/_commits/{stamp}")
-        mine = TableStore._written.setdefault(self._table(name), [])
-        if previous and previous in mine:
-            self._fs.delete(previous)
-            self._fs.delete(f"{self._table(name)}/_commits/{previous.rsplit('/v-', 1)[1]}")
-            mine.remove(previous)
-        mine.append(folder)
         return folder
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
