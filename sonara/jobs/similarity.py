@@ -100,3 +100,50 @@ def embeddings_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     vecs = embedding_vectors(spark, data_dir)
     hits = knn_join(vecs, vecs, 10, query_id="vec_id", cand_id="vec_id", exclude_self=True, dims=64)
     return hits.select(F.col("qid").alias("vec_id"), "rank", F.col("cid").alias("neighbor_id"), "distance")
+
+
+def approx_similar_tracks(spark: SparkSession, data_dir: str, n: int = 10, tables: int = 4,
+                          projections: int = 2, levels: int = 8, seed: int = 42) -> DataFrame:
+    """Approximate ten recommendations for every model row by random-projection hashing.
+
+    Each of ``tables`` hash tables projects the vectors on ``projections``
+    random directions and cuts each projection into ``2 * levels + 1``
+    buckets a quarter of its deviation wide around its mean (the outer
+    buckets are open), so
+    a table has a bounded number of buckets.  Within a bucket the exact
+    top-k is computed by the blocked kNN join; the tables' hits are merged,
+    and the usual cleanup keeps ``n``.  Rows that share no bucket with their
+    true neighbours miss them: that is the accuracy traded for speed.
+    """
+    import numpy as np
+    rows = _model_rows(spark, data_dir)
+    base = rows.select("row_id", "features")
+    dims = len(base.first()["features"])
+    rng = np.random.default_rng(seed)
+    dirs = rng.normal(size=(tables, projections, dims))
+    dirs /= np.linalg.norm(dirs, axis=2, keepdims=True)
+    projs = {}
+    for t in range(tables):
+        for j in range(projections):
+            projs[f"p{t}_{j}"] = sum(F.col("features").getItem(d) * F.lit(float(dirs[t, j, d]))
+                                     for d in range(dims))
+    proj = base.withColumns(projs).persist()
+    stats = proj.agg(*[F.stddev_pop(c).alias(c) for c in projs],
+                     *[F.avg(c).alias("m_" + c) for c in projs]).collect()[0]
+    span = 2 * levels + 1
+    hits = None
+    for t in range(tables):
+        key = F.lit(0)
+        for j in range(projections):
+            name = f"p{t}_{j}"
+            width = (stats[name] or 1.0) / 4 or 1.0
+            centred = F.col(name) - F.lit(float(stats["m_" + name] or 0.0))
+            level = F.least(F.lit(levels), F.greatest(F.lit(-levels), F.floor(centred / F.lit(width))))
+            key = key * F.lit(span) + (level + F.lit(levels))
+        keyed = proj.select("row_id", "features", key.cast("int").alias("bucket"))
+        h = knn_join(keyed, keyed, 3 * n + 1, bucket_col="bucket", dims=dims)
+        hits = h if hits is None else hits.unionByName(h)
+    best = hits.groupBy("qid", "cid").agg(F.min("distance").alias("distance"))
+    meta = rows.select("row_id", "track_id", "track_name", "artist")
+    cleaned = clean_hits(best.select("qid", F.col("cid").alias("row_id"), "distance"), meta, n=n)
+    return cleaned.select(F.col("qid").alias("query_row_id"), "rank", "row_id", "distance")

@@ -116,34 +116,47 @@ def _block_topk(k_default: int, exclude_self: bool, dims: int, chunk: int = 1024
 def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str = "row_id",
              cand_id: str = "row_id", vec_col: str = "features", dims: int | None = None,
              k_col: str | None = None, exclude_self: bool = False, block_rows: int = 4096,
-             query_rows: int = 2048, bands: int | None = None) -> DataFrame:
-    """Exact k nearest candidates of every query: ``(query_id, rank, id, distance)``.
+             query_rows: int = 2048, bands: int | None = None,
+             bucket_col: str | None = None) -> DataFrame:
+    """Exact k nearest candidates of every query: ``(qid, rank, cid, distance)``.
 
     ``queries`` has ``query_id`` and ``vec_col``; ``candidates`` has
     ``cand_id`` and ``vec_col`` (``array<double>`` of equal length, no
     nulls).  ``k_col`` names a per-query k (at most ``k``).  With
     ``exclude_self`` a candidate never matches a query of the same id.
-    Output columns are ``qid``, ``rank``, ``cid`` and ``distance``.
+
+    With ``bucket_col`` (an int column on both sides, from a bounded set of
+    values) the search is restricted to candidates in the query's bucket:
+    the exact top-k within the bucket, which is how hashing-based
+    approximate search uses the same blocked join.
     """
     if dims is None:
         dims = len(candidates.select(vec_col).where(F.col(vec_col).isNotNull()).first()[0])
-    axis, lo, hi, sd, n_cand = _axis_stats(candidates, vec_col, dims)
     q = queries.select(F.col(query_id).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"),
-                       (F.col(k_col).cast("int") if k_col else F.lit(int(k))).alias("k"))
-    c = candidates.select(F.col(cand_id).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"))
+                       (F.col(k_col).cast("int") if k_col else F.lit(int(k))).alias("k"),
+                       *([F.col(bucket_col).cast("int").alias("bucket")] if bucket_col else []))
+    c = candidates.select(F.col(cand_id).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"),
+                          *([F.col(bucket_col).cast("int").alias("bucket")] if bucket_col else []))
     schema = "qid long, cid long, distance double"
+    if bucket_col:
+        c = c.withColumnRenamed("bucket", "band")
+        q = q.withColumnRenamed("bucket", "band")
+        n_cand, lo = 1, 0.0
+    else:
+        axis, lo, hi, sd, n_cand = _axis_stats(candidates, vec_col, dims)
     if n_cand == 0 or lo is None:
         return q.sparkSession.createDataFrame([], schema + ", rank long").select(
             "qid", "rank", "cid", "distance")
-    span = float(hi - lo)
-    if bands is None:
-        # Bands about an eighth of a deviation wide: narrow enough to prune,
-        # wide enough that a band usually holds a query's k nearest rows.
-        bands = 1 if span <= 0 or sd <= 0 else int(min(4096, max(1, math.ceil(span / (sd / 8)))))
-    width = span / bands if span > 0 else 1.0
-    c = c.withColumn("band", _band_expr(F.col("cv").getItem(axis), lo, width, bands))
-    q = q.withColumn("p", F.col("qv").getItem(axis))
-    q = q.withColumn("band", _band_expr(F.col("p"), lo, width, bands))
+    if not bucket_col:
+        span = float(hi - lo)
+        if bands is None:
+            # Bands about an eighth of a deviation wide: narrow enough to prune,
+            # wide enough that a band usually holds a query's k nearest rows.
+            bands = 1 if span <= 0 or sd <= 0 else int(min(4096, max(1, math.ceil(span / (sd / 8)))))
+        width = span / bands if span > 0 else 1.0
+        c = c.withColumn("band", _band_expr(F.col("cv").getItem(axis), lo, width, bands))
+        q = q.withColumn("p", F.col("qv").getItem(axis))
+        q = q.withColumn("band", _band_expr(F.col("p"), lo, width, bands))
     c = c.persist()
     band_rows = {r["band"]: r["count"] for r in c.groupBy("band").count().collect()}
     subs = {b: max(1, math.ceil(n / block_rows)) for b, n in band_rows.items()}
@@ -174,6 +187,10 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
         w = Window.partitionBy("qid").orderBy("distance", "cid")
         return hits.withColumn("rank", F.row_number().over(w).cast("bigint"))
 
+    if bucket_col:
+        within = best(search(q.select("qid", "qv", "k", "band")))
+        return (within.join(q.select("qid", "k"), "qid").where(F.col("rank") <= F.col("k"))
+                .select("qid", "rank", "cid", "distance"))
     # Phase 1: own band.
     first = best(search(q.select("qid", "qv", "k", "band"))).persist()
     bound = (first.join(q.select("qid", "k", "p", "band"), "qid", "right")
