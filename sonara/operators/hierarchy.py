@@ -53,8 +53,7 @@ def _nearest_fn(dims: int):
     return run
 
 
-def _nearest_neighbours(nodes: DataFrame, dims: int, chunk_rows: int) -> DataFrame:
-    n = nodes.count()
+def _nearest_neighbours(nodes: DataFrame, n: int, dims: int, chunk_rows: int) -> DataFrame:
     chunks = max(1, math.ceil(n / chunk_rows))
     p = nodes.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
     left = p.withColumn("b", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))).withColumnRenamed("chunk", "a")
@@ -88,7 +87,7 @@ def ward(spark: SparkSession, leaves: DataFrame, *, id_col: str = "leaf", vec_co
     next_id = m
     while len(nodes) > 1:
         df = spark.createDataFrame([(i, s, c.tolist()) for i, (s, c) in nodes.items()], NODE_SCHEMA)
-        nn = {r["id"]: (r["nn"], r["d"]) for r in _nearest_neighbours(df, dims, chunk_rows).collect()}
+        nn = {r["id"]: (r["nn"], r["d"]) for r in _nearest_neighbours(df, len(nodes), dims, chunk_rows).collect()}
         pairs = sorted({(min(i, j), max(i, j)) for i, (j, _) in nn.items() if nn.get(j, (None,))[0] == i})
         for a, b in pairs:
             sa, ca = nodes.pop(a)

@@ -157,6 +157,8 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
         c = c.withColumn("band", _band_expr(F.col("cv").getItem(axis), lo, width, bands))
         q = q.withColumn("p", F.col("qv").getItem(axis))
         q = q.withColumn("band", _band_expr(F.col("p"), lo, width, bands))
+    # Both sides feed several planning counts and both search phases.
+    q = q.persist()
     c = c.persist()
     band_rows = {r["band"]: r["count"] for r in c.groupBy("band").count().collect()}
     subs = {b: max(1, math.ceil(n / block_rows)) for b, n in band_rows.items()}

@@ -42,6 +42,7 @@ def substring_matches(texts: DataFrame, targets: DataFrame, *, g: int = GRAM) ->
                 .groupBy("gram").agg(F.count(F.lit(1)).alias("f"), F.min("tid").alias("first_id"))
                 .withColumn("len", F.lit(length)))
         index = part if index is None else index.unionByName(part)
+    index = index.persist()
     short = (t.where((F.col("len") >= 1) & (F.col("len") <= g))
              .join(index, (F.col("lt") == F.col("gram")) & (t["len"] == index["len"]))
              .select("lt", "first_id", F.col("f").alias("matches")))

@@ -105,7 +105,7 @@ def answer_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
     req = requests.select("request_id", "title",
                           F.coalesce(F.col("n"), F.lit(DEFAULT_N)).alias("n"))
     resolved = resolve_titles(req.select("title"), rows)
-    rq = req.join(resolved.select("title", F.col("row_id").alias("qrow")), "title", "left")
+    rq = req.join(resolved.select("title", F.col("row_id").alias("qrow")), "title", "left").persist()
     pairs = rq.where(F.col("qrow").isNotNull()).select("qrow", "n").distinct()
     fetch = (pairs.groupBy("qrow").agg(F.max(F.greatest(F.col("n"), F.lit(0)) * 3 + 1).alias("k"))
              .withColumnRenamed("qrow", "row_id"))
