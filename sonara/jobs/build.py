@@ -56,6 +56,16 @@ def full_catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.Workspace(spark, data_dir).build_all()
 
 
+def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw listings with the catalogue's column names; unmapped columns dropped."""
+    return clean.conform(catalog.Workspace(spark, data_dir).listings(), music.CONFORM_MAP, keep=("row_id",))
+
+
+def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed listings with whole-value genre recodes applied (no dedup)."""
+    return catalog.conformed_listings(catalog.Workspace(spark, data_dir).listings())
+
+
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw listings the model cannot use: ``(row_id, reason)``.
 

@@ -49,7 +49,15 @@ def _assign(X: np.ndarray, C: np.ndarray):
     return lab, d2[np.arange(len(X)), lab]
 
 
+def _spread(df: DataFrame, vec_col: str, dims: int, *keep: str) -> DataFrame:
+    """Vector elements as plain double columns, which Arrow hands to numpy without copying per row."""
+    return df.select(*keep, *[F.col(vec_col).getItem(i).alias(f"_x{i}") for i in range(dims)])
+
+
 def _vectors(pdf: pd.DataFrame, vec_col: str) -> np.ndarray:
+    dims = sum(1 for c in pdf.columns if c.startswith("_x"))
+    if dims:
+        return pdf[[f"_x{i}" for i in range(dims)]].to_numpy(dtype=np.float64)
     return np.vstack(pdf[vec_col].to_numpy()).astype(np.float64)
 
 
@@ -124,7 +132,7 @@ def run_lloyd(data: DataFrame, fits: list[Fit], *, vec_col: str = "features", ma
         if not active:
             break
         current = {fid: f.centroids for fid, f in active.items()}
-        sums = (data.select(vec_col).mapInPandas(
+        sums = (_spread(data, vec_col, dims).mapInPandas(
             _partial_sums(current, vec_col, dims),
             "fit long, cluster long, cnt long, " + ", ".join(f"s{j} double" for j in range(dims)))
             .groupBy("fit", "cluster").agg(F.sum("cnt").alias("cnt"),
@@ -155,7 +163,8 @@ def label_rows(data: DataFrame, fits: list[Fit], *, id_col: str, vec_col: str =
     """Final assignment for every fit: ``(fit, id, cluster, d2)``."""
     current = {f.fit_id: f.centroids for f in fits}
     schema = f"fit long, {id_col} long, cluster int, d2 double"
-    return data.select(id_col, vec_col).mapInPandas(_labels_fn(current, id_col, vec_col), schema)
+    dims = fits[0].centroids.shape[1]
+    return _spread(data, vec_col, dims, id_col).mapInPandas(_labels_fn(current, id_col, vec_col), schema)
 
 
 def seeded_fits(data: DataFrame, id_col: str, vec_col: str, plan: Sequence[tuple[int, int, int]]) -> list[Fit]:
