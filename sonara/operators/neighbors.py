@@ -219,9 +219,12 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
 def clean_hits(hits: DataFrame, meta: DataFrame, *, group: Sequence[str] = ("qid",),
                query_row: str = "qid", id_col: str = "row_id",
                key_sets: Sequence[Sequence[str]] = (("track_id",), ("track_name", "artist")),
-               drop_key: str = "track_id", n: int | Column = 10) -> DataFrame:
+               drop_key: str = "track_id", n: int | Column = 10, bounded: bool = False) -> DataFrame:
     """Remove the query and its own track, dedup hits, keep the first ``n``.
 
+    ``bounded`` marks ``hits`` as small by construction (one query's top-k),
+    so it is broadcast to the metadata joins.
+
     ``hits``: ``group`` columns (which include ``query_row``), ``id_col`` and
     ``distance``; ``meta``: ``id_col`` plus the key columns.  Per group, a hit
     is dropped when it is the query row or shares the query's ``drop_key``;
@@ -231,8 +234,13 @@ def clean_hits(hits: DataFrame, meta: DataFrame, *, group: Sequence[str] = ("qid
     keys = sorted({k for ks in key_sets for k in ks} | {drop_key})
     m = meta.select(id_col, *keys)
     qm = meta.select(F.col(id_col).alias(query_row), F.col(drop_key).alias("_qkey"))
-    h = (hits.join(m, id_col).join(qm, query_row)
-         .where((F.col(id_col) != F.col(query_row))
+    if bounded:
+        # A single query's hits (at most 3n + 1 rows) are broadcast to the
+        # catalogue scan instead of shuffling the catalogue to them.
+        h = F.broadcast(F.broadcast(hits).join(m, id_col)).join(qm, query_row)
+    else:
+        h = hits.join(m, id_col).join(qm, query_row)
+    h = (h.where((F.col(id_col) != F.col(query_row))
                 & ~F.col(drop_key).eqNullSafe(F.col("_qkey")))
          .drop("_qkey"))
     for ks in key_sets:

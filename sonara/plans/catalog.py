@@ -26,7 +26,7 @@ from sonara.sources.schemas import CATALOG, CATALOG_COLUMNS, CLUSTERED_CATALOG
 from sonara.sources.tables import TableStore, input_fingerprint, read_table
 
 # Bumped whenever a stage's output definition changes, so old tables are not reused.
-BUILD_VERSION = "1"
+BUILD_VERSION = "2"
 
 CLUSTER_K = 5
 CLUSTER_RESTARTS = 15
@@ -72,12 +72,17 @@ def similarity_scaler(model: DataFrame) -> DataFrame:
     return features.fit_scaler(model, music.DISTANCE_SCALED)
 
 
-def feature_table(model: DataFrame, scaler: DataFrame) -> DataFrame:
-    """``(row_id, features array<double>)`` of the similarity model."""
+def with_features(model: DataFrame, scaler: DataFrame) -> DataFrame:
+    """The model rows with their ``features``: eleven z-scores, then raw tempo and key."""
     params = features.scaler_params(scaler)
     z = features.apply_scaler(model, params, suffix="__z")
     cols = [F.col(c + "__z") for c in music.DISTANCE_SCALED] + [F.col(c).cast("double") for c in music.DISTANCE_RAW]
-    return z.select("row_id", F.array(*cols).alias("features"))
+    return z.select(*model.columns, F.array(*cols).alias("features"))
+
+
+def feature_table(model: DataFrame, scaler: DataFrame) -> DataFrame:
+    """``(row_id, features array<double>)`` of the similarity model."""
+    return with_features(model, scaler).select("row_id", "features")
 
 
 class Workspace:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from sonara.operators import clean
 from sonara.plans import music
-from sonara.plans.catalog import feature_table, model_rows, similarity_scaler
+from sonara.plans.catalog import model_rows, similarity_scaler, with_features
 from sonara.sources.schemas import CLUSTERED_CATALOG
 from sonara.sources.tables import TableStore
 
@@ -24,6 +24,7 @@ SCALER = T.StructType([T.StructField("position", T.IntegerType()), T.StructField
                        T.StructField("mean", T.DoubleType()), T.StructField("scale", T.DoubleType())])
 ROLES = T.StructType([T.StructField("role", T.StringType()), T.StructField("position", T.IntegerType()),
                       T.StructField("column", T.StringType())])
+SERVING = T.StructType(CLUSTERED_CATALOG.fields + [T.StructField("features", T.ArrayType(T.DoubleType()))])
 
 
 def roles_table(spark: SparkSession) -> DataFrame:
@@ -36,19 +37,26 @@ def roles_table(spark: SparkSession) -> DataFrame:
 
 @dataclass
 class SimilarityModel:
+    """Catalogue, feature vectors, scaler and column roles of the similarity model.
+
+    ``serving`` is the catalogue with its vector column, written with the
+    model so that a request reads one table instead of joining catalogue
+    and features each time.
+    """
+
     catalog: DataFrame
     features: DataFrame
     scaler: DataFrame
     roles: DataFrame
-
-    PARTS = ("catalog", "features", "scaler", "roles")
+    serving: DataFrame | None = None
 
     def save(self, folder: str) -> str:
-        """Write all four tables as one committed version of ``folder``."""
+        """Write all tables as one committed version of ``folder``."""
         store = TableStore(self.catalog.sparkSession, folder)
+        serving = self.serving if self.serving is not None else self.catalog.join(self.features, "row_id")
         return store.write_many("model", {
             "catalog": self.catalog, "features": self.features,
-            "scaler": self.scaler.coalesce(1), "roles": self.roles.coalesce(1)})
+            "scaler": self.scaler.coalesce(1), "roles": self.roles.coalesce(1), "serving": serving})
 
     @staticmethod
     def exists(spark: SparkSession, folder: str) -> bool:
@@ -64,10 +72,13 @@ class SimilarityModel:
             catalog=read.schema(CLUSTERED_CATALOG).parquet(f"{current}/catalog"),
             features=read.schema(FEATURES).parquet(f"{current}/features"),
             scaler=read.schema(SCALER).parquet(f"{current}/scaler"),
-            roles=read.schema(ROLES).parquet(f"{current}/roles"))
+            roles=read.schema(ROLES).parquet(f"{current}/roles"),
+            serving=read.schema(SERVING).parquet(f"{current}/serving"))
 
     def rows(self) -> DataFrame:
-        """Catalogue rows joined to their vectors."""
+        """Catalogue rows with their vectors."""
+        if self.serving is not None:
+            return self.serving
         return self.catalog.join(self.features, "row_id")
 
 
@@ -77,10 +88,10 @@ def build_model(clustered: DataFrame) -> SimilarityModel:
     Model rows are the clustered rows with all distance features, deduplicated
     once more by (title, artist); on a clean catalogue that removes nothing.
     """
-    rows = clean.keep_first(model_rows(clustered), ["track_name", "artist"], "row_id")
+    rows = clean.keep_first(model_rows(clustered), ["track_name", "artist"], "row_id").persist()
     scaler = similarity_scaler(rows)
-    feats = feature_table(rows, scaler)
-    return SimilarityModel(catalog=rows.select(*[f.name for f in CLUSTERED_CATALOG.fields]),
-                           features=feats, scaler=scaler.select(
+    serving = with_features(rows, scaler).select(*[f.name for f in SERVING.fields]).persist()
+    return SimilarityModel(catalog=serving.select(*[f.name for f in CLUSTERED_CATALOG.fields]),
+                           features=serving.select("row_id", "features"), scaler=scaler.select(
                                F.col("position").cast("int"), "feature", "mean", "scale"),
-                           roles=roles_table(clustered.sparkSession))
+                           roles=roles_table(clustered.sparkSession), serving=serving)

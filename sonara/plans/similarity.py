@@ -60,9 +60,9 @@ def recommend_by_row(rows: DataFrame, row_id: int, n: int = DEFAULT_N) -> DataFr
     hits = nearest(rows.select("row_id", "features"), q[0]["features"], 3 * n + 1)
     hits = hits.select(F.lit(int(row_id)).cast("bigint").alias("qid"), "row_id", "distance")
     meta = rows.select("row_id", "track_id", "track_name", "artist")
-    cleaned = clean_hits(hits, meta, group=("qid",), query_row="qid", n=n)
+    cleaned = clean_hits(hits, meta, group=("qid",), query_row="qid", n=n, bounded=True)
     extra = [c for c in ("track_name", "artist", "genre", "cluster", "cluster_name") if c in rows.columns]
-    return (cleaned.select("rank", "row_id", "distance")
+    return (F.broadcast(cleaned.select("rank", "row_id", "distance"))
             .join(rows.select("row_id", *extra), "row_id")
             .select("rank", "row_id", *extra, "distance")
             .orderBy("rank"))
