@@ -123,10 +123,10 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the model to a fresh folder, load it back and return its catalogue."""
+    """Save the model to its own folder, load it back in a new session and return its catalogue."""
     from sonara.plans.model import SimilarityModel
     ws = catalog.Workspace(spark, data_dir)
     model = ws.model()
     folder = ws.root + "/model_copy"
     model.save(folder)
-    return SimilarityModel.load(spark, folder).catalog
+    return SimilarityModel.load(spark.newSession(), folder).catalog

@@ -112,7 +112,9 @@ def kde(df: DataFrame, cols: Sequence[str], points: int = 1000) -> DataFrame:
     for c in cols:
         n, lo, hi, s = ranges[c]
         valid = bool(n and n >= 2 and s and s > 0 and hi > lo)
-        if n is None or lo is None:
+        if not n or lo is None:
+            # No values: the grid is undefined, so x and density are null.
+            stats.append((c, 0, None, None, None, False))
             continue
         r = float(hi) - float(lo)
         g0 = float(lo) - r / 2
