@@ -152,18 +152,40 @@ def correlation(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both values are present.
 
     Null when fewer than two such rows or either side is constant there;
-    never an error.  Each row is expanded into its unordered feature pairs
-    and the co-moments are aggregated per pair (partial aggregation keeps
-    the shuffle at one row per pair and partition); the matrix is then
+    never an error.  Two passes: the global mean of each column (14 plain
+    averages), then, in one aggregate, plain masked sums per unordered pair
+    of the mean-shifted values (count, two sums, two sums of squares, sum of
+    products).  Shifting by the mean keeps the co-moments
+    ``S_ab - S_a S_b / n`` free of cancellation, and plain sums are far
+    cheaper per row than the central-moment aggregates.  The matrix is then
     mirrored.
     """
+    spark = df.sparkSession
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+    x = [F.col(c).cast("double") - F.lit(float(means[f"m{i}"] or 0.0)) for i, c in enumerate(cols)]
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    items = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                      F.col(cols[i]).cast("double").alias("a"), F.col(cols[j]).cast("double").alias("b"))
-             for i, j in pairs]
-    long = df.select(F.inline(F.array(*items)))
-    agg = long.groupBy("i", "j").agg(F.regr_count("a", "b").alias("n"), F.regr_sxx("a", "b").alias("xx"),
-                                     F.regr_syy("a", "b").alias("yy"), F.regr_sxy("a", "b").alias("xy"))
+    aggs = []
+    for i, j in pairs:
+        a, b = x[i], x[j]
+        both = a.isNotNull() & b.isNotNull()
+        aggs += [F.count(F.when(both, F.lit(1))).alias(f"n_{i}_{j}"),
+                 F.sum(F.when(both, a)).alias(f"a_{i}_{j}"), F.sum(F.when(both, b)).alias(f"b_{i}_{j}"),
+                 F.sum(F.when(both, a * a)).alias(f"aa_{i}_{j}"), F.sum(F.when(both, b * b)).alias(f"bb_{i}_{j}"),
+                 F.sum(F.when(both, a * b)).alias(f"ab_{i}_{j}")]
+    row = df.agg(*aggs).collect()[0]
+    moments = []
+    for i, j in pairs:
+        n = row[f"n_{i}_{j}"]
+        if not n:
+            moments.append((i, j, 0, None, None, None))
+            continue
+        sa, sb, saa, sbb = row[f"a_{i}_{j}"], row[f"b_{i}_{j}"], row[f"aa_{i}_{j}"], row[f"bb_{i}_{j}"]
+        xx, yy = saa - sa * sa / n, sbb - sb * sb / n
+        # A column constant over the pair's rows leaves only rounding noise.
+        xx = xx if xx > 1e-12 * saa else 0.0
+        yy = yy if yy > 1e-12 * sbb else 0.0
+        moments.append((i, j, int(n), xx, yy, row[f"ab_{i}_{j}"] - sa * sb / n))
+    agg = spark.createDataFrame(moments, "i int, j int, n long, xx double, yy double, xy double")
     valid = (F.col("n") >= 2) & (F.col("xx") > 0) & (F.col("yy") > 0)
     r = F.when(valid, F.when(F.col("i") == F.col("j"), F.lit(1.0)).otherwise(
         F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("xy"), F.sqrt(F.col("xx") * F.col("yy")))))))
