@@ -43,8 +43,9 @@ def requested_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every distinct requested title to one model row (or none)."""
-    rows = _model_rows(spark, data_dir)
-    return resolve_titles(requested_titles(spark, data_dir), rows)
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
+    return resolve_titles(requested_titles(spark, data_dir), rows, index=ws.text_index("titles"))
 
 
 def picked_rows(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:

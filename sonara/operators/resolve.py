@@ -16,6 +16,8 @@ one aggregate row, not a pair per row.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,58 +30,85 @@ def grams(col: Column, g: int) -> Column:
     return F.array_distinct(F.transform(idx, lambda i: F.substring(col, i, g)))
 
 
-def substring_matches(texts: DataFrame, targets: DataFrame, *, g: int = GRAM) -> DataFrame:
-    """Per distinct lower-cased text ``lt``: first matching target id and match count.
+@dataclass
+class TextIndex:
+    """Lower-cased targets with their n-gram aggregates and trigram postings.
 
-    ``texts``: column ``lt`` (lower-cased, non-null).  ``targets``: ``(tid,
-    ct)`` with ``ct`` lower-cased and non-null.  Returns ``(lt, first_id,
-    matches)`` for texts with at least one match.
+    ``targets``: ``(tid, ct)``; ``grams``: ``(len, gram, f, first_id)`` for
+    gram lengths 1..g (count of targets holding the gram, smallest id);
+    ``postings``: ``(gram, tid, ct)`` for g-grams.  Built once and written
+    beside the model, an index serves every later search.
     """
-    t = texts.select("lt").distinct().withColumn("len", F.length("lt"))
-    index = None
+
+    targets: DataFrame
+    grams: DataFrame
+    postings: DataFrame
+
+
+def build_index(targets: DataFrame, g: int = GRAM) -> TextIndex:
+    """Index ``(tid, ct)`` targets; ``ct`` must be lower-cased and non-null."""
+    parts = None
     for length in range(1, g + 1):
         part = (targets.select("tid", F.explode(grams(F.col("ct"), length)).alias("gram"))
                 .groupBy("gram").agg(F.count(F.lit(1)).alias("f"), F.min("tid").alias("first_id"))
                 .withColumn("len", F.lit(length)))
-        index = part if index is None else index.unionByName(part)
-    index = index.persist()
+        parts = part if parts is None else parts.unionByName(part)
+    postings = targets.select(F.explode(grams(F.col("ct"), g)).alias("gram"), "tid", "ct")
+    return TextIndex(targets, parts.select("len", "gram", "f", "first_id"), postings)
+
+
+def substring_matches(texts: DataFrame, index: TextIndex, *, g: int = GRAM) -> DataFrame:
+    """Per distinct lower-cased text ``lt``: first matching target id and match count.
+
+    ``texts``: column ``lt`` (lower-cased, non-null).  Returns ``(lt,
+    first_id, matches)`` for texts with at least one match.
+    """
+    t = texts.select("lt").distinct().withColumn("len", F.length("lt"))
+    gi = index.grams
     short = (t.where((F.col("len") >= 1) & (F.col("len") <= g))
-             .join(index, (F.col("lt") == F.col("gram")) & (t["len"] == index["len"]))
+             .join(gi, (F.col("lt") == F.col("gram")) & (t["len"] == gi["len"]))
              .select("lt", "first_id", F.col("f").alias("matches")))
 
     long_t = t.where(F.col("len") > g)
     tg = long_t.select("lt", F.explode(grams(F.col("lt"), g)).alias("gram"))
-    freq = index.where(F.col("len") == g).select("gram", "f")
+    freq = gi.where(F.col("len") == g).select("gram", "f")
     rare = (tg.join(freq, "gram")
             .groupBy("lt").agg(F.min(F.struct("f", "gram")).alias("m"))
             .select("lt", F.col("m.gram").alias("gram")))
-    cgrams = targets.select("tid", "ct", F.explode(grams(F.col("ct"), g)).alias("gram"))
-    long_hits = (rare.join(cgrams, "gram").where(F.col("ct").contains(F.col("lt")))
+    long_hits = (rare.join(index.postings, "gram").where(F.col("ct").contains(F.col("lt")))
                  .groupBy("lt").agg(F.min("tid").alias("first_id"), F.count(F.lit(1)).alias("matches")))
 
-    every = targets.agg(F.min("tid").alias("first_id"), F.count(F.lit(1)).alias("matches"))
+    # The empty text is in every target: one global aggregate row.
+    every = index.targets.agg(F.min("tid").alias("first_id"), F.count(F.lit(1)).alias("matches"))
     empty = (t.where(F.col("len") == 0).select("lt")
              .crossJoin(every.where(F.col("matches") > 0)))
     return short.unionByName(long_hits).unionByName(empty)
 
 
+def title_targets(rows: DataFrame, id_col: str = "row_id", title_col: str = "track_name") -> DataFrame:
+    return (rows.select(F.col(id_col).alias("tid"), F.lower(F.col(title_col)).alias("ct"))
+            .where(F.col("ct").isNotNull()))
+
+
 def resolve_titles(texts: DataFrame, rows: DataFrame, *, text_col: str = "title",
-                   id_col: str = "row_id", title_col: str = "track_name") -> DataFrame:
+                   id_col: str = "row_id", title_col: str = "track_name",
+                   index: TextIndex | None = None) -> DataFrame:
     """Resolve each distinct non-null text: ``(text_col, row_id, tier, matches)``.
 
     The first row (smallest id) whose lower-cased title equals the
     lower-cased text wins; otherwise the first whose title contains it.
     ``matches`` counts the rows of the winning tier; ``row_id`` and ``tier``
-    are null and ``matches`` 0 when nothing matches.
+    are null and ``matches`` 0 when nothing matches.  ``index`` is a
+    prebuilt :class:`TextIndex` of the titles.
     """
     t = (texts.select(F.col(text_col)).where(F.col(text_col).isNotNull()).distinct()
          .withColumn("lt", F.lower(F.col(text_col))))
-    cat = (rows.select(F.col(id_col).alias("tid"), F.lower(F.col(title_col)).alias("ct"))
-           .where(F.col("ct").isNotNull()))
+    index = index or build_index(title_targets(rows, id_col, title_col))
+    cat = index.targets
     exact = (t.select("lt").distinct().join(cat, F.col("lt") == F.col("ct"))
              .groupBy("lt").agg(F.min("tid").alias("e_id"), F.count(F.lit(1)).alias("e_n")))
     open_t = t.select("lt").distinct().join(exact, "lt", "left_anti")
-    sub = substring_matches(open_t, cat)
+    sub = substring_matches(open_t, index)
     out = t.join(exact, "lt", "left").join(sub, "lt", "left")
     return out.select(
         text_col,
@@ -89,9 +118,10 @@ def resolve_titles(texts: DataFrame, rows: DataFrame, *, text_col: str = "title"
         F.coalesce(F.col("e_n"), F.col("matches"), F.lit(0)).cast("bigint").alias("matches"))
 
 
-def count_matches(texts: DataFrame, targets: DataFrame, *, text_col: str = "text") -> DataFrame:
+def count_matches(texts: DataFrame, targets: DataFrame | TextIndex, *, text_col: str = "text") -> DataFrame:
     """Per distinct text: how many lower-cased targets contain the lower-cased text."""
     t = texts.select(F.col(text_col)).distinct().withColumn("lt", F.lower(F.col(text_col)))
-    sub = substring_matches(t, targets)
+    index = targets if isinstance(targets, TextIndex) else build_index(targets)
+    sub = substring_matches(t, index)
     return (t.join(sub, "lt", "left")
             .select(text_col, F.coalesce(F.col("matches"), F.lit(0)).cast("bigint").alias("matches")))

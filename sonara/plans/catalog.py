@@ -146,6 +146,23 @@ class Workspace:
             build_model(self.clustered()).save(folder)
         return SimilarityModel.load(self.spark, folder)
 
+    def text_index(self, kind: str):
+        """Search index over the model's titles (``"titles"``) or display labels (``"labels"``).
+
+        Built from the saved model on first use and written beside it, so
+        title resolution and label search reuse one index.
+        """
+        from sonara.operators.resolve import TextIndex, build_index, title_targets
+        from sonara.plans.similarity import label_targets
+        names = [f"{kind}_index_targets", f"{kind}_index_grams", f"{kind}_index_postings"]
+        if not all(self.store.exists(n) for n in names):
+            rows = self.model().catalog
+            targets = title_targets(rows) if kind == "titles" else label_targets(rows)
+            index = build_index(targets)
+            for name, df in zip(names, (index.targets, index.grams, index.postings)):
+                self.store.write(name, df)
+        return TextIndex(*(self.store.read(n) for n in names))
+
     def build_all(self) -> DataFrame:
         """Run every stage (resuming) and report each table's row count."""
         counts = [("clean", self.clean().count()), ("scaled", self.scaled().count()),

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonara.functions.expressions import round_half_even
+from sonara.functions.expressions import display_label, round_half_even
 from sonara.operators.neighbors import clean_hits, knn_join, nearest
-from sonara.operators.resolve import resolve_titles
+from sonara.operators.resolve import TextIndex, resolve_titles
 
 RESULT_COLUMNS = ["rank", "track_name", "artist", "genre", "cluster", "cluster_name", "distance"]
 DEFAULT_N = 10
@@ -95,16 +95,28 @@ def recommend_rows(rows: DataFrame, query_rows: DataFrame, n: int = DEFAULT_N) -
             .select("qid", "rank", "row_id", "distance"))
 
 
-def answer_requests(rows: DataFrame, requests: DataFrame) -> DataFrame:
+def labels(rows: DataFrame) -> DataFrame:
+    """Distinct 'title — artist' labels with their first row, unordered."""
+    return (rows.where(F.col("track_name").isNotNull() & F.col("artist").isNotNull())
+            .select(display_label("track_name", "artist").alias("label"), "row_id")
+            .groupBy("label").agg(F.min("row_id").alias("row_id")))
+
+
+def label_targets(rows: DataFrame) -> DataFrame:
+    """Lower-cased labels as search targets ``(tid, ct)``."""
+    return labels(rows).select(F.col("row_id").alias("tid"), F.lower("label").alias("ct"))
+
+
+def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None) -> DataFrame:
     """Answer deduplicated title requests ``(request_id, title, n)``.
 
     Unknown or null titles give one ``not_found`` row; the batch never fails.
-    Titles are resolved once per distinct text and the neighbour search runs
-    once per distinct (row, n).
+    Titles are resolved once per distinct text (through ``index`` when
+    given) and the neighbour search runs once per distinct (row, n).
     """
     req = requests.select("request_id", "title",
                           F.coalesce(F.col("n"), F.lit(DEFAULT_N)).alias("n"))
-    resolved = resolve_titles(req.select("title"), rows)
+    resolved = resolve_titles(req.select("title"), rows, index=index)
     rq = req.join(resolved.select("title", F.col("row_id").alias("qrow")), "title", "left").persist()
     pairs = rq.where(F.col("qrow").isNotNull()).select("qrow", "n").distinct()
     fetch = (pairs.groupBy("qrow").agg(F.max(F.greatest(F.col("n"), F.lit(0)) * 3 + 1).alias("k"))
