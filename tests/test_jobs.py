@@ -97,3 +97,23 @@ def test_resolve_matches_python(spark, sf_small):
         sub = [i for i, s in titles if t in s]
         want = (exact[0], "exact", len(exact)) if exact else ((sub[0], "substring", len(sub)) if sub else (None, None, 0))
         assert got[text] == want, text
+
+
+def test_approx_similar_tracks_recall(spark, sf_small):
+    exact = similarity.all_tracks_top10(spark, sf_small).select("query_row_id", "row_id")
+    approx = similarity.approx_similar_tracks(spark, sf_small).select("query_row_id", "row_id")
+    hit = approx.join(exact, ["query_row_id", "row_id"]).count()
+    total = exact.count()
+    assert approx.groupBy("query_row_id").count().where("count > 10").count() == 0
+    # Hashing trades exactness for speed but must keep most true neighbours.
+    assert hit / total > 0.5
+
+
+def test_ward_full_catalog_groups(spark, sf_small):
+    from sonara.jobs import clusters
+    out = clusters.ward_full_catalog(spark, sf_small, micro=60, k=5)
+    model = build.cluster_catalog(spark, sf_small).count()
+    assert out.count() == model and out.select("row_id").distinct().count() == model
+    assert out.select("grp").distinct().count() == 5
+    # Rows of one micro-cluster share a group.
+    assert out.groupBy("micro").agg(F.countDistinct("grp").alias("g")).where("g > 1").count() == 0
