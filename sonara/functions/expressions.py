@@ -50,11 +50,6 @@ def squared_distance(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return total
 
 
-def vector_items(col: str | Column, dims: int) -> list[Column]:
-    c = F.col(col) if isinstance(col, str) else col
-    return [c.getItem(i) for i in range(dims)]
-
-
 def euclidean(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return F.sqrt(squared_distance(left, right))
 

@@ -49,18 +49,6 @@ def dedup_cascade(df: DataFrame, key_sets: Sequence[Sequence[str]], order: str)
     return df
 
 
-def first_flags(df: DataFrame, key_sets: Sequence[Sequence[str]], order: str) -> DataFrame:
-    """Mark, per step of the cascade, whether a row survives it (``kept_<i>``)."""
-    out = df
-    alive = F.lit(True)
-    for i, keys in enumerate(key_sets):
-        w = Window.partitionBy(*keys)
-        first = F.min(F.when(alive, F.col(order))).over(w)
-        out = out.withColumn(f"kept_{i}", alive & (F.col(order) == first))
-        alive = F.col(f"kept_{i}")
-    return out
-
-
 def dedup_audit(df: DataFrame, key_sets: Sequence[Sequence[str]], order: str,
                 step_names: Sequence[str]) -> DataFrame:
     """Rows kept and removed at each dedup step, starting with the raw count.

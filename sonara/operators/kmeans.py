@@ -38,17 +38,6 @@ class Fit:
     converged: bool = False
 
 
-def _assign(X: np.ndarray, C: np.ndarray):
-    """Nearest centroid (first on ties) and its squared distance, summed left to right."""
-    diff = X[:, 0, None] - C[None, :, 0]
-    d2 = diff * diff
-    for j in range(1, X.shape[1]):
-        diff = X[:, j, None] - C[None, :, j]
-        d2 += diff * diff
-    lab = np.argmin(d2, axis=1)
-    return lab, d2[np.arange(len(X)), lab]
-
-
 def _spread(df: DataFrame, vec_col: str, dims: int, *keep: str) -> DataFrame:
     """Vector elements as plain double columns, which Arrow hands to numpy without copying per row."""
     return df.select(*keep, *[F.col(vec_col).getItem(i).alias(f"_x{i}") for i in range(dims)])
@@ -61,19 +50,66 @@ def _vectors(pdf: pd.DataFrame, vec_col: str) -> np.ndarray:
     return np.vstack(pdf[vec_col].to_numpy()).astype(np.float64)
 
 
-def _partial_sums(fits: dict[int, np.ndarray], vec_col: str, dims: int):
+def _exact_d2(X: np.ndarray, C: np.ndarray) -> np.ndarray:
+    """Squared distances, differences squared and added left to right."""
+    diff = X[:, 0, None] - C[None, :, 0]
+    d2 = diff * diff
+    for j in range(1, X.shape[1]):
+        diff = X[:, j, None] - C[None, :, j]
+        d2 += diff * diff
+    return d2
+
+
+def _nearest(X: np.ndarray, stacked: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """Nearest centroid of every fit (first on ties), for rows ``X``.
+
+    A matrix product screens all fits' centroids at once
+    (``|x|^2 + |c|^2 - 2 x.c``); rows where a second centroid of the same fit
+    comes within the product's rounding tolerance are recomputed with the
+    exact left-to-right sum, so the labels equal those of the exact form.
+    """
+    xx = np.einsum("ij,ij->i", X, X)[:, None]
+    cc = np.einsum("ij,ij->i", stacked, stacked)[None, :]
+    approx = xx + cc - 2.0 * (X @ stacked.T)
+    tol = 1e-9 * (xx + cc) + 1e-12
+    labels = []
+    rows = np.arange(len(X))
+    for n in range(len(bounds) - 1):
+        a, b = bounds[n], bounds[n + 1]
+        s = approx[:, a:b]
+        lab = np.argmin(s, axis=1)
+        close = (s - s[rows, lab][:, None]) <= tol[:, a:b]
+        unsure = close.sum(axis=1) > 1
+        if unsure.any():
+            lab[unsure] = np.argmin(_exact_d2(X[unsure], stacked[a:b]), axis=1)
+        labels.append(lab)
+    return labels
+
+
+def _stack(fits: dict[int, np.ndarray]):
+    order = list(fits)
+    stacked = np.vstack([fits[f] for f in order])
+    bounds = np.cumsum([0] + [len(fits[f]) for f in order])
+    return order, stacked, bounds
+
+
+def _partial_sums(fits: dict[int, np.ndarray], vec_col: str, dims: int, chunk: int = 4096):
+    order, stacked, bounds = _stack(fits)
+
     def run(batches):
         acc = {fid: (np.zeros(len(C)), np.zeros((len(C), dims))) for fid, C in fits.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
-            X = _vectors(pdf, vec_col)
-            for fid, C in fits.items():
-                lab, _ = _assign(X, C)
-                cnt, sums = acc[fid]
-                cnt += np.bincount(lab, minlength=len(C))
-                for j in range(dims):
-                    sums[:, j] += np.bincount(lab, weights=X[:, j], minlength=len(C))
+            X_all = _vectors(pdf, vec_col)
+            for start in range(0, len(X_all), chunk):
+                X = X_all[start:start + chunk]
+                for n, lab in enumerate(_nearest(X, stacked, bounds)):
+                    cnt, sums = acc[order[n]]
+                    k = bounds[n + 1] - bounds[n]
+                    cnt += np.bincount(lab, minlength=k)
+                    for j in range(dims):
+                        sums[:, j] += np.bincount(lab, weights=X[:, j], minlength=k)
         rows = []
         for fid, (cnt, sums) in acc.items():
             for c in range(len(cnt)):
@@ -85,15 +121,23 @@ def _partial_sums(fits: dict[int, np.ndarray], vec_col: str, dims: int):
 
 
 def _labels_fn(fits: dict[int, np.ndarray], id_col: str, vec_col: str):
+    order, stacked, bounds = _stack(fits)
+
     def run(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             X = _vectors(pdf, vec_col)
             ids = pdf[id_col].to_numpy()
-            for fid, C in fits.items():
-                lab, d2 = _assign(X, C)
-                yield pd.DataFrame({"fit": np.full(len(ids), fid, dtype=np.int64), id_col: ids,
+            for n, lab in enumerate(_nearest(X, stacked, bounds)):
+                C = stacked[bounds[n]:bounds[n + 1]]
+                # The exact squared distance to the chosen centroid.
+                diff = X[:, 0] - C[lab, 0]
+                d2 = diff * diff
+                for j in range(1, X.shape[1]):
+                    diff = X[:, j] - C[lab, j]
+                    d2 += diff * diff
+                yield pd.DataFrame({"fit": np.full(len(ids), order[n], dtype=np.int64), id_col: ids,
                                     "cluster": lab.astype(np.int32), "d2": d2})
     return run
 

@@ -150,9 +150,12 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
     if not bucket_col:
         span = float(hi - lo)
         if bands is None:
-            # Bands about an eighth of a deviation wide: narrow enough to prune,
-            # wide enough that a band usually holds a query's k nearest rows.
-            bands = 1 if span <= 0 or sd <= 0 else int(min(4096, max(1, math.ceil(span / (sd / 8)))))
+            # At least an eighth of a deviation per band, and more bands as the
+            # table grows so that a band holds about one block of rows; capped so
+            # the band map stays a small literal.
+            by_spread = math.ceil(span / (sd / 8)) if sd > 0 else 1
+            by_size = math.ceil(n_cand / block_rows)
+            bands = 1 if span <= 0 or sd <= 0 else int(min(4096, max(1, by_spread, by_size)))
         width = span / bands if span > 0 else 1.0
         c = c.withColumn("band", _band_expr(F.col("cv").getItem(axis), lo, width, bands))
         q = q.withColumn("p", F.col("qv").getItem(axis))
