@@ -36,7 +36,7 @@ class TextIndex:
 
     ``targets``: ``(tid, ct)``; ``grams``: ``(len, gram, f, first_id)`` for
     gram lengths 1..g (count of targets holding the gram, smallest id);
-    ``postings``: ``(gram, tid, ct)`` for g-grams.  Built once and written
+    ``postings``: ``(gram, tid)`` for g-grams.  Built once and written
     beside the model, an index serves every later search.
     """
 
@@ -53,7 +53,7 @@ def build_index(targets: DataFrame, g: int = GRAM) -> TextIndex:
                 .groupBy("gram").agg(F.count(F.lit(1)).alias("f"), F.min("tid").alias("first_id"))
                 .withColumn("len", F.lit(length)))
         parts = part if parts is None else parts.unionByName(part)
-    postings = targets.select(F.explode(grams(F.col("ct"), g)).alias("gram"), "tid", "ct")
+    postings = targets.select(F.explode(grams(F.col("ct"), g)).alias("gram"), "tid")
     return TextIndex(targets, parts.select("len", "gram", "f", "first_id"), postings)
 
 
@@ -75,7 +75,10 @@ def substring_matches(texts: DataFrame, index: TextIndex, *, g: int = GRAM) -> D
     rare = (tg.join(freq, "gram")
             .groupBy("lt").agg(F.min(F.struct("f", "gram")).alias("m"))
             .select("lt", F.col("m.gram").alias("gram")))
-    long_hits = (rare.join(index.postings, "gram").where(F.col("ct").contains(F.col("lt")))
+    # Candidates share the text's rarest gram; their text is fetched by id and
+    # checked with a literal ``contains``.
+    long_hits = (rare.join(index.postings, "gram").join(index.targets, "tid")
+                 .where(F.col("ct").contains(F.col("lt")))
                  .groupBy("lt").agg(F.min("tid").alias("first_id"), F.count(F.lit(1)).alias("matches")))
 
     # The empty text is in every target: one global aggregate row.
