@@ -324,6 +324,12 @@ def ngram_jaccard_join(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
         "doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` but for near copies: of each group the smallest ``doc_id`` stays."""
+    first = ngram_jaccard_join(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all ``documents``: 5-word shingles, similarity 0.75."""
     return ngram_jaccard_join(spark.read.parquet(f"{data_dir}/documents.parquet"))

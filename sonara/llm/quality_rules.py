@@ -50,8 +50,11 @@ def _repeat_words(windows: Column) -> Column:
         bind(F.sort_array(F.transform(windows, lambda h, p: F.struct(h.alias("h"), p.alias("p")))), places))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the base statistics and ``cells``, the hashed words, of every whole text."""
+STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def text_statistics(docs: DataFrame, *keep: str | Column) -> DataFrame:
+    """``keep``, the base statistics and ``cells``, the hashed words, of every whole text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def windows(w: Column) -> Column:
@@ -69,10 +72,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     words = F.filter(F.split(F.col("t"), SPACES), lambda w: w != "")
     lines = F.filter(F.split(F.col("t"), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    return docs.select("doc_id", text.alias("t")).select(
-        "doc_id", bind(words, of_words).alias("s"), F.regexp_count("t", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+    kept = docs.select(*keep).columns
+    return docs.select(*keep, text.alias("t")).select(
+        *kept, bind(words, of_words).alias("s"), F.regexp_count("t", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         bind(lines, duplicates).alias("n_dup_lines")).select(
-        "doc_id", "s.n_words", "s.word_chars", "n_symbols", "n_dup_lines", "s.n_repeat_words", "s.cells")
+        *kept, "s.n_words", "s.word_chars", "n_symbols", "n_dup_lines", "s.n_repeat_words", "s.cells")
 
 
 def _ngrams(cells: Column) -> Column:
@@ -86,7 +90,7 @@ def likelihood_ratios(statistics: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw frequency of each of the ``CELLS`` cells (add-one smoothed)."""
     trusted = ((F.col("n_words") >= 50) & (F.col("n_dup_lines") == 0) & (F.col("n_symbols") * 100 <= F.col("n_words"))
                & (F.col("n_repeat_words") * 20 <= F.col("n_words")))
-    counts = (statistics.select(trusted.cast("int").alias("trusted"), F.explode(_ngrams(F.col("cells"))).alias("cell"))
+    counts = (statistics.select(trusted.cast("int").alias("trusted"), F.explode(bind(F.col("cells"), _ngrams)).alias("cell"))
               .groupBy("cell").agg(F.count("*"), F.sum("trusted")).collect())  # CELLS rows at most
     raw, target = np.ones(CELLS), np.ones(CELLS)
     for cell, n, good in counts:
@@ -95,6 +99,16 @@ def likelihood_ratios(statistics: DataFrame) -> np.ndarray:
     return np.log(target / target.sum()) - np.log(raw / raw.sum())
 
 
+def with_verdict(statistics: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """``base_failed``, ``ratio`` and ``kept`` in place of ``cells``."""
+    table = F.lit(ratios)
+    ratio = bind(bind(F.col("cells"), _ngrams), lambda n: F.aggregate(
+        n, F.lit(0.0), lambda total, cell: total + F.get(table, cell)) / F.greatest(F.size(n), F.lit(1)))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (statistics.withColumn("ratio", ratio).drop("cells").withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold)))
+
+
 def apply_quality_rules(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Statistics and verdict for every document.
 
@@ -105,15 +119,21 @@ def apply_quality_rules(docs: DataFrame, threshold: float = THRESHOLD) -> DataFr
     fail.  Equal texts get equal verdicts.  With no trusted document at all, ratios are
     near zero and the base rules decide.
     """
-    table = Scratch(docs.sparkSession, "quality-rules").keep(text_statistics(docs), "statistics")
-    ratios = F.lit(likelihood_ratios(table))
-    ngrams = bind(_ngrams(F.col("cells")), lambda n: F.aggregate(
-        n, F.lit(0.0), lambda total, cell: total + F.get(ratios, cell)) / F.greatest(F.size(n), F.lit(1)))
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (table.withColumn("ratio", ngrams).drop("cells").withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= threshold))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "ratio"))
+    table = Scratch(docs.sparkSession, "quality-rules").keep(text_statistics(docs, "doc_id"), "statistics")
+    return with_verdict(table, likelihood_ratios(table), threshold).select(
+        "doc_id", *STATISTICS, "base_failed", "kept", "ratio")
+
+
+def good_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns.
+
+    Reads the texts twice, once for the counts, and shuffles none of them.
+    """
+    ratios = likelihood_ratios(text_statistics(docs))
+    rows = text_statistics(docs, F.struct(*docs.columns).alias("doc"))
+    judged = with_verdict(rows, ratios, threshold)
+    # A plain filter would be moved down and compute the statistics again for each use of them.
+    return judged.select(F.explode(F.when(F.col("kept"), F.array("doc"))).alias("doc")).select("doc.*")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

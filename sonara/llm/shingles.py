@@ -78,11 +78,11 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]
             if n >= words:
                 yield first + int(i), np.unique(full[a:a + n - words + 1])
             else:
-                short = (hashes[a:a + n] * _PLACE[:n]).sum(dtype=np.uint64) + _PLACE[32 + n % 32]
-                yield first + int(i), mix(np.array([short], np.uint64))
+                short = (hashes[a:a + n] * _PLACE[:n]).sum(dtype=np.uint64, keepdims=True)
+                yield first + int(i), mix(short + _PLACE[32 + n:33 + n])
 
 
 def set_id(hashes: np.ndarray) -> int:
     """Signed 64-bit id of a set of hashes; equal sets have equal ids."""
-    total = mix(hashes ^ _PLACE[-1]).sum(dtype=np.uint64) + np.uint64(len(hashes)) * _PLACE[-2]
-    return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
+    total = mix(hashes ^ _PLACE[-1]).sum(dtype=np.uint64, keepdims=True) + _PLACE[-2:-1] * np.uint64(len(hashes))
+    return int(mix(total).view(np.int64)[0])
