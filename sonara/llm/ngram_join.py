@@ -13,7 +13,7 @@ least ``threshold``; the result names each document's group of linked documents.
    *Light* (small) sets list all two-element subsets of these first elements; *heavy*
    (large) sets are looked up in inverted lists of single elements.  The size that
    divides them is the one with the lowest total cost: subsets written for light sets
-   plus list entries scanned for heavy ones.
+   plus list entries written and scanned for heavy ones.
 4. Sets that meet in a subset or list are gathered into candidate groups, and each
    group is compared exactly.  Groups above ``BLOCK_ITEMS`` shingles are compared
    block by block, so no task holds an unbounded group.
@@ -39,6 +39,8 @@ from sonara.llm.shingles import mix, set_id, shingle_sets
 PACK_ITEMS = 4_000_000
 #: Shingles of a candidate group that one task compares at a time (8 bytes each).
 BLOCK_ITEMS = 4_000_000
+#: List entries that are scanned in the time of writing a row.
+SCANS_PER_ROW = 4
 
 _HEAD = np.dtype([("set", "<i8"), ("size", "<u4"), ("items", "<u4")])
 _ITEM = np.dtype([("low", "<u4"), ("high", "u1")])
@@ -182,7 +184,11 @@ def _first_items(items: bytes, size: int, percent: int, common: int) -> np.ndarr
 
 
 def _light_limit(sets: DataFrame, percent: int) -> int:
-    """Largest size of a light set, by the total cost over all sets."""
+    """Largest size of a light set, by the total cost over all sets.
+
+    A subset costs one row.  A list entry costs one row and its scan; as the members of a
+    list are compared breadth-first, scans per entry grow with the logarithm of its length.
+    """
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +198,7 @@ def _light_limit(sets: DataFrame, percent: int) -> int:
                 items = items.as_buffer()
                 one = _first_items(items, size, percent, 1)
                 subsets.append(float(comb(len(_first_items(items, size, percent, 2)), 2)))
-                scanned.append(float(np.exp2((one >> np.uint64(56)).astype(float) / 8).sum()))
+                scanned.append(float((1 + (one >> np.uint64(56)) / 8 / SCANS_PER_ROW).sum()))
             band = np.floor(np.log2(sizes) * 8).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(band), pa.array(subsets), pa.array(scanned)],
                                              ["band", "subsets", "scanned"])
