@@ -26,8 +26,9 @@ def round_half_even(col: Column | str, decimals: int) -> Column:
 
 
 def clamp(col: Column | str, lo: float = 0.0, hi: float = 1.0) -> Column:
+    """``col`` held within [lo, hi]; null stays null."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.greatest(F.lit(lo), F.least(F.lit(hi), c))
+    return F.when(c.isNotNull(), F.greatest(F.lit(lo), F.least(F.lit(hi), c)))
 
 
 def hash_order_key(seed: int | Column, id_col: str) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sonara.operators import clean
 from sonara.plans import catalog, music
-from sonara.sources.schemas import CATALOG
-from sonara.sources.tables import TableStore
+from sonara.sources.schemas import CATALOG, TRACK_LISTINGS
+from sonara.sources.tables import NA_VALUES, TableStore, read_csv
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def cluster_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-cluster k-means (best of 15 restarts) with names; raw values kept.
 
     Rows missing a distance feature are left out and listed in the
-    workspace table ``clustered_excluded``.
+    ``excluded`` part of the workspace table ``clustered``.
     """
     return catalog.Workspace(spark, data_dir).clustered()
 
@@ -69,16 +69,29 @@ def recode_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw listings the model cannot use: ``(row_id, reason)``.
 
-    The quarantine is written to the workspace table ``quarantine``; the
-    listings without a reason pass on unchanged as ``validated_listings``.
+    The workspace table ``validation`` has three parts, written together:
+    ``reasons``, the ``quarantined`` listings with their reasons, and the
+    ``passed`` listings, raw and unchanged.
     """
     ws = catalog.Workspace(spark, data_dir)
-    listings = catalog.conformed_listings(ws.listings())
-    bad = clean.validate(listings, "row_id", music.PROFILED, music.UNIT_RANGE, music.KEY_RANGE)
-    if not ws.store.exists("quarantine"):
-        ws.store.write("quarantine", bad)
-        ws.store.write("validated_listings", listings.join(bad.select("row_id").distinct(), "row_id", "left_anti"))
-    return ws.store.read("quarantine")
+    if not ws.store.exists("validation"):
+        raw = ws.listings()
+        bad = clean.validate(catalog.conformed_listings(raw), "row_id", music.PROFILED, music.UNIT_RANGE, music.KEY_RANGE)
+        reasons = bad.groupBy("row_id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
+        ws.store.write_many("validation", {"reasons": bad, "quarantined": raw.join(reasons, "row_id"),
+                                           "passed": raw.join(reasons, "row_id", "left_anti")})
+    return ws.store.read("validation", part="reasons")
+
+
+def clean_from_csv(ws: catalog.Workspace, path: str) -> DataFrame:
+    """Build the clean catalogue from a headed CSV export and write it as ``clean_from_csv``.
+
+    Columns are matched by name, the unnamed one being ``row_id``; texts such as
+    ``NA`` or ``null`` are missing values.
+    """
+    listings = read_csv(ws.spark, path, TRACK_LISTINGS, na_values=NA_VALUES)
+    ws.store.write("clean_from_csv", catalog.clean_catalog(listings))
+    return ws.store.read("clean_from_csv", CATALOG)
 
 
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The deterministic fit (hash-chosen seeds, five rounded centroid updates, then
 a final assignment) is what every cluster report describes; it is computed
-once per workspace and stored as two tables, ``lloyd_labels`` and
-``lloyd_centroids``.
+once per workspace and stored as the two parts of ``lloyd_fit``, labels and
+centroids.
 """
 
 from __future__ import annotations
@@ -34,18 +34,16 @@ def _vectors(ws: Workspace) -> DataFrame:
 
 def lloyd_fit(ws: Workspace):
     """``(labels, centroids)`` of the deterministic five-cluster fit, computed once."""
-    if not ws.store.exists("lloyd_labels"):
-        data = _vectors(ws).repartition(ws.spark.sparkContext.defaultParallelism).persist(
-            StorageLevel.MEMORY_AND_DISK)
+    if not ws.store.exists("lloyd_fit"):
+        data = _vectors(ws).persist(StorageLevel.MEMORY_AND_DISK)
         fits = kmeans.seeded_fits(data, "row_id", "features", [(0, K, SEED)])
         kmeans.run_lloyd(data, fits, max_updates=UPDATES, decimals=6, stop_when_stable=False)
         labels = kmeans.label_rows(data, fits, id_col="row_id").select("row_id", "cluster", "d2")
-        ws.store.write("lloyd_labels", labels)
         cents = [(c, int(fits[0].seed_ids[c]), fits[0].centroids[c].tolist()) for c in range(K)]
-        ws.store.write("lloyd_centroids", ws.spark.createDataFrame(
-            cents, "cluster int, seed_row_id long, centroid array<double>").coalesce(1))
+        centroids = ws.spark.createDataFrame(cents, "cluster int, seed_row_id long, centroid array<double>")
+        ws.store.write_many("lloyd_fit", {"labels": labels, "centroids": centroids.coalesce(1)})
         data.unpersist()
-    return ws.store.read("lloyd_labels"), ws.store.read("lloyd_centroids")
+    return ws.store.read("lloyd_fit", part="labels"), ws.store.read("lloyd_fit", part="centroids")
 
 
 def _members(ws: Workspace) -> DataFrame:

@@ -26,7 +26,7 @@ from sonara.sources.schemas import CATALOG, CATALOG_COLUMNS, CLUSTERED_CATALOG
 from sonara.sources.tables import TableStore, input_fingerprint, read_table
 
 # Bumped whenever a stage's output definition changes, so old tables are not reused.
-BUILD_VERSION = "3"
+BUILD_VERSION = "4"
 
 CLUSTER_K = 5
 CLUSTER_RESTARTS = 15
@@ -37,7 +37,14 @@ def conformed_listings(listings: DataFrame) -> DataFrame:
     """Raw export -> catalogue columns, genre recoded, types as declared."""
     df = clean.conform(listings, music.CONFORM_MAP, keep=("row_id",))
     df = clean.recode(df, music.CATEGORY, music.GENRE_RECODE)
-    return df.select(*[F.col(n).cast(t) for n, t in CATALOG_COLUMNS if n in df.columns])
+    return as_declared(df)
+
+
+def as_declared(df: DataFrame) -> DataFrame:
+    """Catalogue columns with their declared types; NaN counts as missing, as null does."""
+    numbers = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    value = {n: F.when(~F.isnan(n), F.col(n)) if n in numbers else F.col(n) for n in df.columns}
+    return df.select(*[value[n].cast(t).alias(n) for n, t in CATALOG_COLUMNS if n in df.columns])
 
 
 def clean_catalog(listings: DataFrame) -> DataFrame:
@@ -114,13 +121,12 @@ class Workspace:
     def scaled(self) -> DataFrame:
         if not self.store.exists("scaled"):
             scaled, scaler = scaled_table(self.clean())
-            self.store.write("scaled", scaled)
-            self.store.write("scaled_scaler", scaler.coalesce(1))
-        return self.store.read("scaled")
+            self.store.write_many("scaled", {"rows": scaled, "scaler": scaler.coalesce(1)})
+        return self.store.read("scaled", part="rows")
 
     def scaled_scaler(self) -> DataFrame:
         self.scaled()
-        return self.store.read("scaled_scaler")
+        return self.store.read("scaled", part="scaler")
 
     def clustered(self) -> DataFrame:
         if not self.store.exists("clustered"):
@@ -133,11 +139,12 @@ class Workspace:
             means = profile(members, "cluster", music.DISTANCE, decimals=3)
             names = name_clusters(means, rank_base=1)
             out = members.join(F.broadcast(names), "cluster", "left")
-            self.store.write("clustered", out.select(*[f.name for f in CLUSTERED_CATALOG.fields]))
-            # Rows left out of the clustering for a missing distance feature.
-            self.store.write("clustered_excluded",
-                             clean_df.join(labels, "row_id", "left_anti").select("row_id"))
-        return self.store.read("clustered", CLUSTERED_CATALOG)
+            # Excluded are rows left out of the clustering for a missing distance feature.
+            self.store.write_many("clustered", {
+                "rows": out.select(*[f.name for f in CLUSTERED_CATALOG.fields]),
+                "excluded": clean_df.join(labels, "row_id", "left_anti").select("row_id")})
+            labels.unpersist()
+        return self.store.read("clustered", CLUSTERED_CATALOG, part="rows")
 
     def model(self) -> "SimilarityModel":
         from sonara.plans.model import SimilarityModel, build_model

@@ -115,7 +115,7 @@ def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | Non
     given) and the neighbour search runs once per distinct (row, n).
     """
     req = requests.select("request_id", "title",
-                          F.coalesce(F.col("n"), F.lit(DEFAULT_N)).alias("n"))
+                          F.coalesce(F.col("n"), F.lit(DEFAULT_N)).cast("bigint").alias("n"))
     resolved = resolve_titles(req.select("title"), rows, index=index)
     rq = req.join(resolved.select("title", F.col("row_id").alias("qrow")), "title", "left").persist()
     pairs = rq.where(F.col("qrow").isNotNull()).select("qrow", "n").distinct()

@@ -15,10 +15,12 @@ are used, so the same code runs on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sonara.sources.schemas import INPUT_SCHEMAS
@@ -63,16 +65,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     writer.csv(path)
 
 
+# Texts that common exporters write for a missing value.
+NA_VALUES = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A",
+             "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             na_values: list[str] | None = None, multiline: bool = True) -> DataFrame:
+             na_values: list[str] | None = None, multiline: bool = True, unnamed: str = "row_id") -> DataFrame:
     """Read a headed CSV with a declared schema.
 
+    Columns are matched by header name, so their order in the file is free and
+    unknown ones are ignored; ``unnamed`` is the name of a column without header.
+
     ``multiline`` allows quoted newlines but makes each file unsplittable;
     turn it off for large exports known to hold no embedded newlines.
     ``na_values`` lists extra tokens to read as null (none by default, so a
     title such as ``NA`` stays text).
     """
-    reader = spark.read.schema(schema).option("emptyValue", _EMPTY_MARK)
+    reader = spark.read.option("emptyValue", _EMPTY_MARK)
     for key, value in CSV_OPTIONS.items():
         if key in ("nullValue", "emptyValue"):
             continue
@@ -81,14 +91,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
         reader = reader.option(key, value)
     reader = reader.option("mode", "FAILFAST")
     df = reader.csv(path)
-    from pyspark.sql import functions as F
-    string_cols = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
-    df = df.withColumns({c: F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c))
-                         for c in string_cols})
-    if na_values:
-        df = df.withColumns({c: F.when(F.col(c).isin(na_values), F.lit(None)).otherwise(F.col(c))
-                             for c in string_cols})
-    return df
+    df = df.toDF(*[unnamed if re.fullmatch(r"_c\d+", c) or c.startswith(_EMPTY_MARK) else c for c in df.columns])
+
+    def value(field: T.StructField):
+        c = F.col(f"`{field.name}`")
+        c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        if na_values:
+            c = F.when(~c.isin(na_values), c)
+        return c.cast(field.dataType).alias(field.name)
+
+    return df.select(*map(value, schema.fields))
 
 
 class _FS:
@@ -167,14 +179,15 @@ class TableStore:
         self._fs.touch(f"{self._table(name)}/_commits/{stamp}")
         return folder
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | None = None, part: str = "") -> DataFrame:
+        """The newest version of a table, or of one ``part`` of what ``write_many`` wrote."""
         folder = self.current(name)
         if folder is None:
             raise FileNotFoundError(f"table {name!r} has no committed version under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(folder)
+        return reader.parquet(f"{folder}/{part}" if part else folder)
 
     def read_csv(self, name: str, schema: T.StructType) -> DataFrame:
         folder = self.current(name)
