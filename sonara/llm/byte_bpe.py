@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from sonara.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 #: Words, and pairs of tokens, that a worker remembers; when full, it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 60
 
+#: Documents whose results a worker holds at once.
+ROWS = 128
+
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _OTHER_SPACE = re.compile(r"\s | \s")
 
@@ -73,7 +76,6 @@ class BytePairEncoder:
         self.compatible = _Memory(lambda pair: self._compatible(*divmod(pair, self.size)))
         self.pieces = _Memory(self._encode_piece)
         self.later = _Memory(self._encode_word)
-        self.first = _Memory(self._encode)
 
     def _last_merge(self, token: bytes, rank: int) -> tuple[int, int] | None:
         parts = [token[i:i + 1] for i in range(len(token))]
@@ -154,13 +156,20 @@ class BytePairEncoder:
         words = _LONE_SPACE.split(text) if _OTHER_SPACE.search(text) else text.split(" ")
         if not words[0] or not words[-1]:
             words = _LONE_SPACE.split(text)
-        return self.first[words[0]] + b"".join(map(self.later.__getitem__, words[1:]))
+        return self._encode(words[0]) + b"".join(map(self.later.__getitem__, words[1:]))
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of packed ids."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
+def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``ROWS`` at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id, token_ids`` of every document; ids are packed as little-endian uint32.
 
@@ -171,7 +180,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = BytePairEncoder(shared.value)
-        for batch in batches:
+        for batch in small(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
@@ -184,7 +193,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in small(batches):
             texts = [None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
                      for ids in batch["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(

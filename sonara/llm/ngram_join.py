@@ -36,7 +36,7 @@ from sonara.llm.scratch import Scratch
 from sonara.llm.shingles import mix, set_id, shingle_sets
 
 #: Shingles packed at once by a task that reads texts (8 bytes each).
-PACK_ITEMS = 4_000_000
+PACK_ITEMS = 2_000_000
 #: Shingles of a candidate group that one task compares at a time (8 bytes each).
 BLOCK_ITEMS = 4_000_000
 #: List entries that are scanned in the time of writing a row.
