@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sonara.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 #: Words, and pairs of tokens, that a worker remembers; when full, it starts afresh.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 60
 
