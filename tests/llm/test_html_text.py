@@ -9,7 +9,9 @@ from sonara.llm import html_text
 
 def made_up_page(rng, i):
     """A page of an invented site, with menus, notices, comments and broken markup around the article."""
-    words = lambda n: " ".join(rng.choice(["alpha", "beta&", "<gamma>", "délta", "it's"]) + str(rng.randint(0, 99)) for _ in range(n))
+    def words(n):
+        return " ".join(rng.choice(["alpha", "beta&", "<gamma>", "délta", "it's"]) + str(rng.randint(0, 99)) for _ in range(n))
+
     title, paragraphs = words(6), [words(rng.randint(5, 60)) for _ in range(rng.randint(1, 8))]
     body = "".join(f"<p>{html.escape(p)}" + rng.choice(["</p>", "", "\n</p>\n"]) for p in paragraphs)
     extra = rng.choice(["", "<div class='cookie-notice'>We use cookies<p>Accept</div>", "<form><input>Search me</form>"])
