@@ -13,11 +13,13 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,7 @@ class BytePairEncoder:
         self.ranks = ranks
         self.split = regex.compile(pattern).findall
         self.bytes_of = {rank: token for token, rank in ranks.items()}
+        self.tokens = token_table(ranks)
         self.halves = {}  # the last merge that forms a token; a single byte has none
         for token, rank in sorted(ranks.items(), key=lambda x: x[1]):
             if len(token) > 1 and (pair := self._last_merge(token, rank)):
@@ -160,7 +163,26 @@ class BytePairEncoder:
 
     def decode(self, ids: bytes) -> bytes:
         """Bytes of packed ids."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return join_tokens(self.tokens, ids)
+
+
+def token_table(ranks: dict[bytes, int]) -> np.ndarray:
+    """Token bytes by id; None for ids that the vocabulary lacks."""
+    table = np.full(max(ranks.values()) + 1, None, object)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
+def join_tokens(tokens: np.ndarray, ids: bytes) -> bytes:
+    """Bytes of packed ids."""
+    return b"".join(tokens[np.frombuffer(ids, "<u4")].tolist())
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(shared: Broadcast) -> BytePairEncoder:
+    """The encoder of this worker process, which its later tasks use again."""
+    return BytePairEncoder(shared.value)
 
 
 def small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +201,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # as large as the vocabulary file
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = BytePairEncoder(shared.value)
+        encoder = worker_encoder(shared)
         for batch in small(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
@@ -189,13 +211,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Adds ``decoded``, the bytes of the text, to ``doc_id, token_ids``; null ids give null."""
-    shared = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = shared.value.__getitem__
+        tokens = token_table(shared.value)
         for batch in small(batches):
-            texts = [None if ids is None else b"".join(map(token, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in batch["token_ids"].to_pylist()]
+            texts = [None if ids is None else join_tokens(tokens, ids) for ids in batch["token_ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["token_ids"], pa.array(texts, pa.binary())], ["doc_id", "token_ids", "decoded"])
 
