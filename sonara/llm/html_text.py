@@ -176,6 +176,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     templates = host_templates(pages)
 
+    # A host with more pages than an average task is dealt out to several, each with its template.
+    # There are fewer such hosts than tasks.
+    usual = max(1, pages.count() // int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    large = F.broadcast(pages.groupBy("host").count().where(F.col("count") > usual).select(
+        "host", F.ceil(F.col("count") / usual).alias("shares")))
+    shares = F.coalesce("shares", F.lit(1))
+    pages = pages.join(large, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", "url"), shares))
+    templates = templates.join(large, "host", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [main_text(page or "", set(slots or ()), set(printed or ()))
@@ -184,7 +193,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.join(templates, "host", "left").select("page_id", "url", "html", "slots", "printed").mapInArrow(
+    return pages.join(templates, ["host", "share"], "left").select("page_id", "url", "html", "slots", "printed").mapInArrow(
         run, "page_id long, url string, text string, n_chars long")
 
 
