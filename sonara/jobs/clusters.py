@@ -29,7 +29,9 @@ SWEEP_RESTARTS = 15
 
 
 def _vectors(ws: Workspace) -> DataFrame:
-    return catalog.cluster_vectors(ws.scaled())
+    """Vectors of the scaled table; a table in few files is dealt out to all cores."""
+    vectors, cores = catalog.cluster_vectors(ws.scaled()), ws.spark.sparkContext.defaultParallelism
+    return vectors.repartition(cores) if len(vectors.inputFiles()) < cores else vectors
 
 
 def lloyd_fit(ws: Workspace):
@@ -92,13 +94,12 @@ def sweep(ws: Workspace, ks=SWEEP_KS, restarts: int = SWEEP_RESTARTS) -> DataFra
     if ws.store.exists("kmeans_sweep"):
         return ws.store.read("kmeans_sweep")
     spark = ws.spark
-    data = _vectors(ws).repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _vectors(ws).persist(StorageLevel.MEMORY_AND_DISK)
     plan = [(i, k, SEED + r) for i, (k, r) in enumerate((k, r) for k in ks for r in range(restarts))]
     meta = {i: (k, s - SEED) for i, k, s in plan}
     fits = kmeans.seeded_fits(data, "row_id", "features", plan)
     kmeans.run_lloyd(data, fits, max_updates=300, decimals=6)
-    labels = kmeans.label_rows(data, fits, id_col="row_id")
-    inertia = {r["fit"]: r["inertia"] for r in labels.groupBy("fit").agg(F.sum("d2").alias("inertia")).collect()}
+    inertia = kmeans.inertia_by_fit(data, fits, id_col="row_id")
     best = {}
     for fid, (k, r) in meta.items():
         if k not in best or (inertia[fid], r) < (inertia[best[k]], meta[best[k]][1]):
@@ -258,7 +259,7 @@ def assign_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def embeddings_kmeans_lloyd(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Deterministic ten-cluster k-means on the shared embedding vectors."""
     from sonara.jobs.similarity import embedding_vectors
-    vecs = embedding_vectors(spark, data_dir).repartition(spark.sparkContext.defaultParallelism).persist()
+    vecs = embedding_vectors(spark, data_dir).persist()
     fits = kmeans.seeded_fits(vecs, "vec_id", "features", [(0, k, SEED)])
     kmeans.run_lloyd(vecs, fits, max_updates=UPDATES, decimals=6, stop_when_stable=False)
     labels = kmeans.label_rows(vecs, fits, id_col="vec_id", vec_col="features")
@@ -275,7 +276,7 @@ def ward_full_catalog(spark: SparkSession, data_dir: str, micro: int = 1000, k:
     micro-cluster is.
     """
     ws = Workspace(spark, data_dir)
-    data = _vectors(ws).repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _vectors(ws).persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     m = int(min(micro, n))
     fits = kmeans.seeded_fits(data, "row_id", "features", [(0, m, SEED)])

@@ -15,18 +15,24 @@ cluster id; an empty cluster keeps its centroid.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonara.functions.expressions import hash_order_key
 
 
+#: Checksums of a cluster's rows are kept modulo this number.
+MARKS = 2**40
+
+
 @dataclass
 class Fit:
     """One k-means run: its id, seed centroids and (after fitting) results."""
@@ -93,30 +99,42 @@ def _stack(fits: dict[int, np.ndarray]):
     return order, stacked, bounds
 
 
+def _row_marks(X: np.ndarray) -> np.ndarray:
+    """A 32-bit hash of each vector; 0.0 and -0.0 count as equal."""
+    marks = np.zeros(len(X), np.uint64)
+    for j in range(X.shape[1]):
+        marks = (marks ^ (X[:, j] + 0.0).view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        marks ^= marks >> np.uint64(29)
+    return marks >> np.uint64(32)
+
+
 def _partial_sums(fits: dict[int, np.ndarray], vec_col: str, dims: int, chunk: int = 4096):
     order, stacked, bounds = _stack(fits)
 
     def run(batches):
-        acc = {fid: (np.zeros(len(C)), np.zeros((len(C), dims))) for fid, C in fits.items()}
+        acc = {fid: (np.zeros(len(C)), np.zeros((len(C), dims)), np.zeros(len(C), np.int64)) for fid, C in fits.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
             X_all = _vectors(pdf, vec_col)
             for start in range(0, len(X_all), chunk):
-                X = X_all[start:start + chunk]
+                X = np.ascontiguousarray(X_all[start:start + chunk])
+                marks = _row_marks(X).astype(np.float64)  # sums of a chunk stay exact
                 for n, lab in enumerate(_nearest(X, stacked, bounds)):
-                    cnt, sums = acc[order[n]]
+                    cnt, sums, mark = acc[order[n]]
                     k = bounds[n + 1] - bounds[n]
                     cnt += np.bincount(lab, minlength=k)
+                    mark += np.bincount(lab, weights=marks, minlength=k).astype(np.int64)
+                    mark %= MARKS
                     for j in range(dims):
                         sums[:, j] += np.bincount(lab, weights=X[:, j], minlength=k)
         rows = []
-        for fid, (cnt, sums) in acc.items():
+        for fid, (cnt, sums, mark) in acc.items():
             for c in range(len(cnt)):
                 if cnt[c] > 0:
-                    rows.append([fid, c, int(cnt[c])] + sums[c].tolist())
-        cols = ["fit", "cluster", "cnt"] + [f"s{j}" for j in range(dims)]
-        yield pd.DataFrame(rows, columns=cols).astype({"fit": "int64", "cluster": "int64", "cnt": "int64"})
+                    rows.append([fid, c, int(cnt[c]), int(mark[c])] + sums[c].tolist())
+        cols = ["fit", "cluster", "cnt", "mark"] + [f"s{j}" for j in range(dims)]
+        yield pd.DataFrame(rows, columns=cols).astype({"fit": "int64", "cluster": "int64", "cnt": "int64", "mark": "int64"})
     return run
 
 
@@ -145,16 +163,14 @@ def _labels_fn(fits: dict[int, np.ndarray], id_col: str, vec_col: str):
 def hash_seeds(data: DataFrame, id_col: str, vec_col: str, seeds: Sequence[int], k_max: int):
     """For each seed s: the first ``k_max`` rows by MD5 of ``'<s>:<id>'``.
 
-    One job for all seeds: every row is tagged with each seed's key and a
-    per-seed top-k (partial on the map side) keeps ``k_max`` rows per seed.
-    Returns ``{seed: (ids, vectors)}``.
+    One job for all seeds; every partition keeps ``k_max`` rows per seed and nothing is
+    sorted as a whole.  Returns ``{seed: (ids, vectors)}``.
     """
-    tagged = (data.select(id_col, vec_col, F.explode(F.array(*[F.lit(int(s)) for s in seeds])).alias("seed"))
-              .withColumn("h", hash_order_key(F.col("seed"), id_col)))
-    w = Window.partitionBy("seed").orderBy("h", id_col)
-    top = tagged.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k_max)
+    top = reduce(DataFrame.union, [
+        data.select(F.lit(int(s)).alias("seed"), hash_order_key(F.lit(int(s)), id_col).alias("h"), id_col, vec_col)
+        .orderBy("h", id_col).limit(k_max) for s in seeds])
     out: dict[int, tuple[list[int], list[np.ndarray]]] = {int(s): ([], []) for s in seeds}
-    for r in top.orderBy("seed", "pos").collect():
+    for r in top.orderBy("seed", "h", id_col).collect():
         ids, vecs = out[int(r["seed"])]
         ids.append(int(r[id_col]))
         vecs.append(np.asarray(r[vec_col], dtype=np.float64))
@@ -162,42 +178,45 @@ def hash_seeds(data: DataFrame, id_col: str, vec_col: str, seeds: Sequence[int],
 
 
 def run_lloyd(data: DataFrame, fits: list[Fit], *, vec_col: str = "features", max_updates: int = 300,
-              decimals: int | None = 6, stop_when_stable: bool = True, tol: float = 1e-9) -> list[Fit]:
+              decimals: int | None = 6, stop_when_stable: bool = True) -> list[Fit]:
     """Advance all fits together until each is stable or has ``max_updates`` updates.
 
     ``data`` must hold non-null vectors of one length; persist it first.
     A centroid is the mean of its members, rounded to ``decimals`` places
-    (half to even) when ``decimals`` is set.  A fit stops when an update no
-    longer moves its centroids (so its assignment no longer changes).
+    (half to even) when ``decimals`` is set.  A fit stops when its assignment is the
+    one of the update before: every cluster has the same number of rows and the
+    same checksum of them, whatever order the sums were added in.
     """
     dims = fits[0].centroids.shape[1]
     active = {f.fit_id: f for f in fits}
+    before: dict[int, dict] = {}
     for _ in range(max_updates):
         if not active:
             break
         current = {fid: f.centroids for fid, f in active.items()}
         sums = (_spread(data, vec_col, dims).mapInPandas(
             _partial_sums(current, vec_col, dims),
-            "fit long, cluster long, cnt long, " + ", ".join(f"s{j} double" for j in range(dims)))
-            .groupBy("fit", "cluster").agg(F.sum("cnt").alias("cnt"),
+            "fit long, cluster long, cnt long, mark long, " + ", ".join(f"s{j} double" for j in range(dims)))
+            .groupBy("fit", "cluster").agg(F.sum("cnt").alias("cnt"), F.sum("mark").alias("mark"),
                                            *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dims)]))
         rows = sums.collect()
         new = {fid: f.centroids.copy() for fid, f in active.items()}
+        members: dict[int, dict] = {fid: {} for fid in active}
         for r in rows:
+            members[r["fit"]][r["cluster"]] = r["cnt"], r["mark"] % MARKS
             mean = np.array([r[f"s{j}"] for j in range(dims)]) / r["cnt"]
             if decimals is not None:
                 mean = np.round(mean, decimals)
             new[r["fit"]][r["cluster"]] = mean
         done = []
         for fid, f in active.items():
-            old = f.centroids
-            stable = np.all(np.abs(new[fid] - old) <= tol * np.maximum(1.0, np.abs(old)))
-            if stable and stop_when_stable:
+            if stop_when_stable and before.get(fid) == members[fid]:
                 f.converged = True
                 done.append(fid)
                 continue
             f.centroids = new[fid]
             f.updates += 1
+        before = members
         for fid in done:
             del active[fid]
     return fits
@@ -211,6 +230,22 @@ def label_rows(data: DataFrame, fits: list[Fit], *, id_col: str, vec_col: str =
     return _spread(data, vec_col, dims, id_col).mapInPandas(_labels_fn(current, id_col, vec_col), schema)
 
 
+def inertia_by_fit(data: DataFrame, fits: list[Fit], *, id_col: str, vec_col: str = "features") -> dict[int, float]:
+    """Sum of squared distances to the own centroid; a task returns one row per fit."""
+    assign = _labels_fn({f.fit_id: f.centroids for f in fits}, id_col, vec_col)
+
+    def run(batches):
+        totals: dict[int, float] = {}
+        for part in assign(batches):
+            fit = int(part["fit"].iat[0])
+            totals[fit] = totals.get(fit, 0.0) + float(part["d2"].sum())
+        yield pd.DataFrame({"fit": pd.Series(totals.keys(), dtype="int64"),
+                            "d2": pd.Series(totals.values(), dtype="float64")})
+
+    sums = _spread(data, vec_col, fits[0].centroids.shape[1], id_col).mapInPandas(run, "fit long, d2 double")
+    return {fit: total for fit, total in sums.groupBy("fit").agg(F.sum("d2")).collect()}
+
+
 def seeded_fits(data: DataFrame, id_col: str, vec_col: str, plan: Sequence[tuple[int, int, int]]) -> list[Fit]:
     """Build fits from ``(fit_id, k, seed)`` triples using hash-order seeds."""
     seeds = sorted({s for _, _, s in plan})
@@ -238,9 +273,9 @@ def kmeans(data: DataFrame, *, k: int, id_col: str, vec_col: str = "features", s
     fits = seeded_fits(data, id_col, vec_col, [(r, k, seed + r) for r in range(restarts)])
     run_lloyd(data, fits, vec_col=vec_col, max_updates=max_updates, decimals=decimals,
               stop_when_stable=stop_when_stable)
-    labels = label_rows(data, fits, id_col=id_col, vec_col=vec_col)
-    inertia = {r["fit"]: r["inertia"] for r in
-               labels.groupBy("fit").agg(F.sum("d2").alias("inertia")).collect()}
+    inertia = inertia_by_fit(data, fits, id_col=id_col, vec_col=vec_col)
     best = min(fits, key=lambda f: (inertia[f.fit_id], f.fit_id))
+    if stop_when_stable and not best.converged:
+        warnings.warn(f"the best k-means fit still changed after {max_updates} updates", RuntimeWarning, stacklevel=2)
     chosen = label_rows(data, [best], id_col=id_col, vec_col=vec_col).drop("fit")
     return chosen, best, inertia

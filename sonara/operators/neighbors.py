@@ -203,10 +203,13 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
              .agg(F.max(F.when(F.col("rank") == F.col("k"), F.col("distance"))).alias("u")))
     # Phase 2: the other bands that can hold a row within the bound; all
     # bands when the own band held fewer than k rows.
+    # A little wider, so that rounding cannot hide a tie on a band's edge;
+    # the final top-k removes what is too much.
+    reach_u = F.col("u") * (1 + 1e-9) + F.abs("p") * 1e-12
     lo_b = F.when(F.col("u").isNull(), F.lit(0)).otherwise(
-        _band_expr(F.col("p") - F.col("u"), lo, width, bands))
+        _band_expr(F.col("p") - reach_u, lo, width, bands))
     hi_b = F.when(F.col("u").isNull(), F.lit(bands - 1)).otherwise(
-        _band_expr(F.col("p") + F.col("u"), lo, width, bands))
+        _band_expr(F.col("p") + reach_u, lo, width, bands))
     reach = (bound.withColumn("b", F.explode(F.sequence(lo_b, hi_b)))
              .where(F.col("b") != F.col("band"))
              .join(q.select("qid", "qv"), "qid")

@@ -156,3 +156,21 @@ def test_crosstab_shares(spark):
     out = {(r.cluster, r.genre): (r.tracks, r.share) for r in describe.crosstab(df).collect()}
     assert out[(0, "a")] == (2, pytest.approx(2 / 3)) and out[(0, None)][0] == 1 and out[(1, "b")] == (1, 1.0)
     assert df.where(F.col("genre").isNull()).count() == 1
+
+
+def test_fit_stops_when_no_row_changes_its_cluster(spark):
+    rng = np.random.default_rng(3)
+    centres = np.array([[0.0, 0.0], [9.0, 1.0], [4.0, 8.0]])
+    X = np.concatenate([c + rng.normal(size=(60, 2)) for c in centres])
+    X = np.concatenate([X, X[:5], [[0.0, -0.0]]])  # repeated rows and a negative zero
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(X)], "row_id long, features array<double>")
+    fits = kmeans.seeded_fits(df, "row_id", "features", [(0, 3, 42), (1, 2, 43)])
+    kmeans.run_lloyd(df.repartition(5), fits, max_updates=100, decimals=2)
+    inertia = kmeans.inertia_by_fit(df, fits, id_col="row_id")
+    for fit in fits:
+        assert fit.converged and fit.updates < 100
+        d2 = ((X[:, None] - fit.centroids) ** 2).sum(2)
+        label = d2.argmin(1)
+        means = np.array([X[label == c].mean(0) for c in range(len(fit.centroids))])
+        assert fit.centroids == pytest.approx(means, abs=0.00501)
+        assert inertia[fit.fit_id] == pytest.approx(d2.min(1).sum())
