@@ -1,11 +1,13 @@
 """Main text of web pages by deducing each host's template.
 
-Pages of one host come from a few templates.  Every container element (named by its path)
-and every text block has an occurrence vector: how often it is on each of the host's pages.
-Tokens with equal vectors form an equivalence class, and the class that is on each page once
-is the template's skeleton; classes inside it nest in its slots.  The slot that holds most of
-the pages' running text is the article.  Text blocks in the skeleton's own class are printed
-on every page, so they belong to the template and are left out.
+Pages of one host come from a few templates.  Every element (by its path of tags, and by each
+of its names) and every text block has an occurrence vector: how often it is on each of the
+host's pages.  Tokens with equal vectors form an equivalence class.  A class with elements
+that many different pages share was printed by a template, and so were its texts: those on all
+pages of the host, those of one layout only, and those nested in a part that repeats.
+
+What the template did not print is the page's own.  It also fills menus, adverts and reader
+comments, which no vector tells from an article; these are known by their tags and names.
 """
 
 from __future__ import annotations
@@ -13,24 +15,23 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: A text on every page counts as template only on hosts with so many pages.
+#: Pages that must share a class before it counts as template.
 HOST_PAGES = 12
-#: Share of a page's running text that the article's container has, on average.
-MAIN_SHARE = 0.6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_DIGITS = re.compile(r"[0-9]+")
 
 CONTAINERS = set("html body main article section div nav header footer aside form table tr td ul ol dl blockquote".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd br hr pre figure figcaption thead tbody tfoot th caption address "
@@ -42,38 +43,52 @@ ASIDE_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored
                   "comments reply replies related share sharing social popup modal complementary contentinfo search login".split())
 
 
-class Container(NamedTuple):
-    """An element that is on the page, by the path of tags and names that leads to it."""
+#: Words before one of these names that make it say what a layout has, or that it heads the article.
+LAYOUT_WORDS = set("no has with without hide show".split())
+HEADED = set("article entry post content story page".split())
 
-    path: int
-    depth: int
-    first: int
-    last: int  # blocks from first up to before last are inside
 
+@lru_cache(100_000)
+def names_aside(names: str, in_article: bool) -> bool:
+    """Whether class, id or role say that an element is not part of the article."""
+    for name in names.split():
+        before = ""
+        for word in map(str.lower, _WORD.findall(name)):
+            if word in ASIDE_NAMES and before not in LAYOUT_WORDS and not (
+                    word == "header" and (in_article or before in HEADED)):
+                return True
+            before = word
+    return False
 
-def read_blocks(page: str) -> tuple[list[tuple[str, bool]], list[Container]]:
-    """Text blocks in page order, each with whether it is aside, and the containers.
+
+def read_blocks(page: str) -> tuple[list[tuple[str, bool]], Counter[str]]:
+    """Text blocks in page order, each with whether it is aside, and how often each element is there.
 
     Unclosed and stray tags are tolerated: a closing tag ends everything opened inside its
-    element, and does nothing if that is not open.
+    element, and does nothing if that is not open.  An element that is aside by its name only,
+    but holds the main heading and most of the text, is a layout and not aside.
     """
-    blocks: list[tuple[str, bool]] = []
-    containers: list[Container] = []
-    open_: list[tuple[str, int, bool, int]] = []  # tag, path, aside, first block
+    texts: list[str] = []
+    asides: list[int] = []  # elements around the text that are aside
+    elements: Counter[str] = Counter()
+    open_: list[tuple[str, str, int, int, bool]] = []  # tag, path, asides, first text, aside by name
+    layouts: list[tuple[int, int]] = []
     depth: dict[str, int] = {}
     pieces: list[str] = []
+    headings: list[int] = []
 
     def end_block() -> None:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            blocks.append((text, bool(open_) and open_[-1][2]))
+            texts.append(text)
+            asides.append(open_[-1][2] if open_ else 0)
 
     def close() -> str:
-        tag, path, aside, first = open_.pop()
+        tag, _, _, first, by_name = open_.pop()
         depth[tag] -= 1
-        if not aside:
-            containers.append(Container(path, len(open_), first, len(blocks)))
+        if by_name and headings and headings[-1] >= first:
+            layouts.append((first, len(texts)))
         return tag
 
     for match in _TOKEN.finditer(page):
@@ -89,17 +104,29 @@ def read_blocks(page: str) -> tuple[list[tuple[str, bool]], list[Container]]:
         if closing:
             while depth.get(tag) and close() != tag:
                 pass
-        elif (tag in CONTAINERS or tag in ASIDE_TAGS) and not attributes.endswith("/"):
-            names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m)))
-            aside = (bool(open_) and open_[-1][2]) or tag in ASIDE_TAGS or (
-                tag == "header" and not depth.get("article")) or any(w.lower() in ASIDE_NAMES for w in _WORD.findall(names))
-            path = text_id(f"{open_[-1][1] if open_ else 0}/{tag}.{names}")
-            open_.append((tag, path, aside, len(blocks)))
+            continue
+        if tag in ("h1", "main"):
+            headings.append(len(texts))
+        if (tag in CONTAINERS or tag in ASIDE_TAGS) and not attributes.endswith("/"):
+            names = " ".join(filter(None, (x for m in _NAMES.findall(attributes) for x in m))) if attributes else ""
+            in_article = bool(depth.get("article"))
+            by_tag = tag in ASIDE_TAGS or (tag == "header" and not in_article)
+            by_name = not by_tag and tag not in ("html", "body", "main") and names_aside(names, in_article)
+            path = f"{open_[-1][1] if open_ else ''}/{tag}"[-200:]
+            elements[path] += 1
+            for name in set(_DIGITS.sub("", names).split()):
+                elements[f"{tag}.{name}"] += 1
+            open_.append((tag, path, (open_[-1][2] if open_ else 0) + (by_tag or by_name), len(texts), by_name))
             depth[tag] = depth.get(tag, 0) + 1
     end_block()
     while open_:
         close()
-    return blocks, containers
+    if layouts:
+        half = sum(map(len, texts)) / 2
+        for first, last in layouts:
+            if sum(map(len, texts[first:last])) > half:
+                asides[first:last] = [n - 1 for n in asides[first:last]]
+    return [(text, n > 0) for text, n in zip(texts, asides)], elements
 
 
 def text_id(text: str) -> int:
@@ -108,60 +135,48 @@ def text_id(text: str) -> int:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host, slots, printed``: article containers, and text that the template prints.
+    """``host, token``: text that the host's templates print.
 
     Occurrence vectors are compared by a sum of random numbers, one per page, times counts.
+    Copies of one article share its texts too, so the pages of a class must differ in their
+    longest text; 64 bits, one set by each such text, tell about how many there are.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen: dict[tuple, list] = {}
             for host, number, page in zip(*(batch[c].to_pylist() for c in ("host", "number", "html"))):
-                blocks, containers = read_blocks(page or "")
-                size = np.cumsum([0, *(0 if aside else len(text) for text, aside in blocks)])
-                tokens: dict[tuple[int, bool], list] = {}
-                for c in containers:
-                    token = tokens.setdefault((c.path, True), [0, 0])
-                    token[0] += 1
-                    token[1] += int(size[c.last] - size[c.first])
-                for text, aside in blocks:
-                    if not aside:
-                        tokens.setdefault((text_id(text), False), [0, 0])[0] += 1
-                for (token, is_slot), (n, inside) in tokens.items():
-                    row = seen.setdefault((host, token, is_slot), [0, 0, 0, 0.0])
-                    row[0] += 1
-                    row[1] = (row[1] + number * n) % 2**61
-                    row[2] = max(row[2], n)
-                    row[3] += inside / max(1, int(size[-1]))
-            columns = [list(c) for c in zip(*((*token, *row) for token, row in seen.items()))] or [[]] * 7
+                blocks, elements = read_blocks(page or "")
+                own = Counter(text for text, aside in blocks if not aside)
+                if not own:
+                    continue
+                bit = 1 << text_id(max(own, key=lambda text: (len(text), text))) % 64
+                for is_text, tokens in ((True, own), (False, elements)):
+                    for token, n in tokens.items():
+                        row = seen.setdefault((host, token, is_text), [0, 0, 0])
+                        row[0] += 1
+                        row[1] = (row[1] + number * n) % 2**61
+                        row[2] |= bit
+            columns = [list(c) for c in zip(*((host, text_id(token), is_text, n, vector, bits - (bits >> 63 << 64))
+                                              for (host, token, is_text), (n, vector, bits) in seen.items()))] or [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, (
-                pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64()))],
-                ["host", "token", "is_slot", "pages", "vector", "most", "share"])
+                pa.string(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()))],
+                ["host", "token", "is_text", "pages", "vector", "longest"])
 
     numbered = pages.select("host", "html", F.pmod(F.xxhash64("page_id", "url"), F.lit(2**40)).alias("number"))
-    schema = "host string, token long, is_slot boolean, pages long, vector long, most long, share double"
-    tokens = (numbered.mapInArrow(run, schema).groupBy("host", "token", "is_slot").agg(
+    tokens = (numbered.mapInArrow(run, "host string, token long, is_text boolean, pages long, vector long, longest long")
+              .groupBy("host", "token", "is_text").agg(
                   F.sum("pages").alias("pages"), F.pmod(F.sum(F.col("vector").cast("decimal(38,0)")), F.lit(2**61).cast(
-                      "decimal(38,0)")).alias("vector"), F.max("most").alias("most"), F.sum("share").alias("share")))
-    hosts = numbered.groupBy("host").agg(
-        F.count("*").alias("host_pages"), F.pmod(F.sum(F.col("number").cast("decimal(38,0)")), F.lit(2**61).cast(
-            "decimal(38,0)")).alias("once_each"))
-    slot = F.col("is_slot") & (F.col("most") == 1) & (F.col("share") >= MAIN_SHARE * F.col("pages"))
-    printed = ~F.col("is_slot") & (F.col("vector") == F.col("once_each")) & (F.col("host_pages") >= HOST_PAGES)
-    return tokens.join(hosts, "host").where(slot | printed).groupBy("host").agg(
-        F.collect_list(F.when(slot, F.col("token"))).alias("slots"),
-        F.collect_list(F.when(printed, F.col("token"))).alias("printed"))
+                      "decimal(38,0)")).alias("vector"), F.bit_or("longest").alias("longest")))
+    shared = tokens.where((F.col("pages") >= HOST_PAGES) & (F.bit_count("longest") >= HOST_PAGES // 2))
+    # The texts of a class are all on the same pages, so a page's length bounds the list.
+    return shared.groupBy("host", "pages", "vector").agg(
+        F.bool_or(~F.col("is_text")).alias("has_elements"), F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("texts")
+    ).where("has_elements").select("host", F.explode("texts").alias("token"))
 
 
-def main_text(page: str, slots: set[int], printed: set[int]) -> str:
-    """Text blocks of the innermost article container, joined by spaces.
-
-    A page that has none of its host's containers gives all text that is not aside.
-    """
-    blocks, containers = read_blocks(page)
-    inner = max((c for c in containers if c.path in slots), key=lambda c: c.depth, default=None)
-    if inner:
-        blocks = blocks[inner.first:inner.last]
-    return " ".join(text for text, aside in blocks if not aside and not (printed and text_id(text) in printed))
+def main_text(page: str, printed: set[int]) -> str:
+    """All text blocks that are neither aside nor printed by the template, joined by spaces."""
+    return " ".join(text for text, aside in read_blocks(page)[0] if not aside and not (printed and text_id(text) in printed))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -185,16 +200,30 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.join(large, "host", "left").withColumn("share", F.pmod(F.xxhash64("page_id", "url"), shares))
     templates = templates.join(large, "host", "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
 
+    # Each task reads a host's template once, ahead of the pages.
+    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in pages.select("page_id", "url", "html").dtypes]
+    rows = pages.select("host", "share", F.lit(None).cast("long").alias("token"), "page_id", "url", "html").union(
+        templates.select("host", "share", "token", *nothing))
+    rows = rows.repartition("host", "share").sortWithinPartitions("host", "share", F.col("token").asc_nulls_last())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        template_of, printed = None, set()
         for batch in batches:
-            texts = [main_text(page or "", set(slots or ()), set(printed or ()))
-                     for page, slots, printed in zip(*(batch[c].to_pylist() for c in ("html", "slots", "printed")))]
+            places, texts = [], []
+            for i, (host, token, page) in enumerate(zip(*(batch[c].to_pylist() for c in ("host", "token", "html")))):
+                if host != template_of:
+                    template_of, printed = host, set()
+                if token is None:
+                    places.append(i)
+                    texts.append(main_text(page or "", printed))
+                else:
+                    printed.add(token)
+            kept = batch.take(pa.array(places, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+                [kept["page_id"], kept["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                 ["page_id", "url", "text", "n_chars"])
 
-    return pages.join(templates, ["host", "share"], "left").select("page_id", "url", "html", "slots", "printed").mapInArrow(
-        run, "page_id long, url string, text string, n_chars long")
+    return rows.mapInArrow(run, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

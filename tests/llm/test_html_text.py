@@ -45,3 +45,18 @@ def test_given_pages(spark, data_root):
         article = re.search(r"<article>(.*)</article>", page, re.S)[1]
         article = re.sub(r"</?b>", "", article)
         assert got[page_id] == " ".join(html.unescape(re.sub(r"<[^>]*>", " ", article)).split())
+
+
+def texts_of(spark, pages):
+    rows = [(i, f"https://site.example/{i}", page) for i, page in enumerate(pages)]
+    return dict(html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+                .select("page_id", "text").collect())
+
+
+def test_nothing_outside_a_large_inner_part_is_lost(spark):
+    # Invented pages: one has most of its text in a list, the others have none.
+    pages = [f"<body><div class=text><h1>Title {i}</h1><p>{f'word{i} ' * 40}</div></body>" for i in range(20)]
+    pages.append(f"<body><div class=text><h1>Title</h1><p>Before<ul><li>{'item ' * 60}</ul><p>After</div></body>")
+    got = texts_of(spark, pages)
+    assert got[20] == f"Title Before {'item ' * 60}After"
+    assert got[3] == f"Title 3 {'word3 ' * 40}".strip()
