@@ -60,3 +60,21 @@ def test_nothing_outside_a_large_inner_part_is_lost(spark):
     got = texts_of(spark, pages)
     assert got[20] == f"Title Before {'item ' * 60}After"
     assert got[3] == f"Title 3 {'word3 ' * 40}".strip()
+
+
+def test_templates_of_several_layouts(spark):
+    # Invented site with two layouts, each with a notice of its own, empty pages, and copies of one article.
+    def page(i, layout):
+        return (f"<body class='no-sidebar post-{i}'><p>Welcome here<div id={layout} class=has-sidebar><h1>Title {i}</h1>"
+                f"<p>{f'word{i} ' * 9}<p>Printed by {layout}</div></body>")
+    copy = "<body><p>Welcome here<table class=rare><tr><td>Same article text<td>in every copy</table></body>"
+    got = texts_of(spark, [page(i, "news" if i % 2 else "blog") for i in range(60)] + [None, ""] + [copy] * 15)
+    assert [got[i] for i in range(60)] == [f"Title {i} {f'word{i} ' * 9}".strip() for i in range(60)]
+    assert got[60] == got[61] == "" and got[70] == "Same article text in every copy"
+
+
+def test_names_are_hints():
+    def text(page):
+        return html_text.main_text(page, set())
+    assert text("<nav>Menu</nav><p>Top<div class='page sidebar-left'><h1>T</h1><p>Long text<div class=sidebar>s</div></div>") == "Top T Long text"
+    assert text("<article><div class=entry-header><h1>T</h1></div><p>a</article><div class=ad>Buy</div>") == "T a"
