@@ -78,3 +78,11 @@ def test_names_are_hints():
         return html_text.main_text(page, set())
     assert text("<nav>Menu</nav><p>Top<div class='page sidebar-left'><h1>T</h1><p>Long text<div class=sidebar>s</div></div>") == "Top T Long text"
     assert text("<article><div class=entry-header><h1>T</h1></div><p>a</article><div class=ad>Buy</div>") == "T a"
+
+
+def test_template_does_not_grow_with_the_pages(spark):
+    # Invented pages, each with its own number in the article's id.
+    rows = [("site.example", i, "", f"<body class='postid-{i}'><article id='post-{i}'><p>{'text ' * i}<p>Share this</article>")
+            for i in range(1, 300)]
+    pages = spark.createDataFrame(rows, "host string, page_id long, url string, html string")
+    assert [r.token for r in html_text.host_templates(pages).collect()] == [html_text.text_id("Share this")]
