@@ -1,8 +1,8 @@
 """Personal data: exact patterns, and terms that reveal them.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by pattern and
-checked.  Words around them may still tell whose they are, so the corpus is asked how much:
-for an entity e and a term t near it, the information that t gives about e is their
+checked.  Other words may still tell whose they are, so the corpus is asked how much: for an
+entity e and a term t in the same documents, the information that t gives about e is their
 pointwise mutual information, at most the information of e itself, -log p(e).  Terms that
 disclose a large share of it are generalised, and those that disclose nearly all of it
 removed.  Everything runs as DataFrame functions.
@@ -30,14 +30,12 @@ PATTERNS = {
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 TERM = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
 
-#: Characters on each side of an entity in which terms are looked for.
-WINDOW = 60
-#: Documents in which term and entity must meet, in differing surroundings.
+#: Differing documents in which term and entity must meet.
 SUPPORT = 3
 #: Shares of an entity's information from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
-#: Candidate terms that may be sent to every task; more are joined by shuffling.
-BROADCAST_TERMS = 500_000
+#: Copied passages that may be sent to every task; more are joined by shuffling.
+BROADCAST_PASSAGES = 500_000
 
 _SPAN = "struct<start:int,end:int,value:string>"
 
@@ -82,24 +80,35 @@ def located(text: Column, pattern: str, valid=lambda match: F.lit(True)) -> Colu
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), walk)
 
 
+def passage(text: Column) -> Column:
+    """A number that copies of a text share, mostly also if some of their words differ.
+
+    It is the smallest hash of three words in a row.
+    """
+    def lowest(words: Column) -> Column:
+        threes = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.xxhash64(
+            F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+        return F.when(F.size(words) < 3, F.xxhash64(text)).otherwise(F.array_min(threes))
+    return bind(F.split(text, r"[\x20\x09-\x0D]+"), lowest)
+
+
+def terms_of(text: Column) -> Column:
+    """Distinct words of a text in small letters, without those inside email addresses."""
+    outside = F.when(text.contains("@"), F.regexp_replace(text, PATTERNS["email"], " ")).otherwise(text)
+    return F.array_distinct(F.split(F.lower(outside), r"[^\p{L}\p{N}]+"))
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, found``: the checked matches of each kind, in order.
+    """``doc_id, text_hash, passage, found, text``: the checked matches of each kind, in order.
 
-    ``found`` has ``kind`` (its place in ``KINDS``), ``start, end, value`` and ``near``: the
-    terms around the match with their places.  A null text counts as empty.
+    ``found`` has ``kind`` (its place in ``KINDS``), ``start, end`` and ``value``.  ``text`` is
+    null where nothing is found.  A null text counts as empty.
     """
     text = F.col("t")
 
-    def with_terms(kind: int, span: Column) -> Column:
-        padded = F.concat(F.lit(" "), text, F.lit(" "))
-        left = F.greatest(F.lit(0), span["start"] + 1 - WINDOW)
-
-        def shifted(from_: Column, length: Column) -> Column:
-            return F.transform(located(F.substring(padded, from_ + 1, length), TERM), lambda x: F.struct(
-                (x["start"] + from_ - 1).alias("start"), (x["end"] + from_ - 1).alias("end"), x["value"].alias("value")))
+    def with_kind(kind: int, span: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-                        span["value"].alias("value"),
-                        F.concat(shifted(left, span["start"] + 1 - left), shifted(span["end"] + 1, F.lit(WINDOW))).alias("near"))
+                        span["value"].alias("value"))
 
     found = []
     for number, kind in enumerate(KINDS):
@@ -107,38 +116,55 @@ def personal_data(docs: DataFrame) -> DataFrame:
         if kind in ("email", "phone"):
             sign = "@" if kind == "email" else "+"
             spans = F.when(text.contains(sign), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
-        found.append(F.transform(spans, partial(with_terms, number)))
+        found.append(F.transform(spans, partial(with_kind, number)))
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("t")).select(
-        "doc_id", F.xxhash64("t").alias("text_hash"), F.concat(*found).alias("found"))
+        "doc_id", "t", F.xxhash64("t").alias("text_hash"), passage(text).alias("passage"), F.concat(*found).alias("found")).select(
+        "doc_id", "text_hash", "passage", "found", F.when(F.size("found") > 0, text).alias("text"))
 
 
-def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``value, term, disclosure``: terms that give away the entity ``value``.
+def revealing_terms(docs: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id, text_hash, general, removed``: terms that give away an entity of the document.
 
-    Probabilities are shares of documents.  Copies of one passage are no evidence: at least
-    ``SUPPORT`` documents must bring the two together, and no single surrounding may make up
-    more than half of them.
+    ``general`` has all of them, ``removed`` those above ``REMOVE``.  Probabilities are shares
+    of documents, and copies of one passage count as one document together.  A term in too
+    many documents cannot disclose enough, so only rarer ones are paired with entities.
     """
-    seen = found.select("doc_id", F.explode("found").alias("f")).select(
-        "doc_id", "f.value", F.xxhash64(F.transform("f.near", lambda x: x["value"])).alias("around"),
-        F.explode(F.array_distinct(F.transform("f.near", lambda x: F.lower(x["value"])))).alias("term"))
-    together = (seen.groupBy("value", "term", "around").agg(F.count_distinct("doc_id").alias("n"))
-                .groupBy("value", "term").agg(F.sum("n").alias("both"), F.max("n").alias("most"))
-                .where((F.col("both") >= SUPPORT) & (F.col("most") * 2 <= F.col("both"))))
-    together = Scratch(docs.sparkSession, "privacy").keep(together, "together")
-    terms = together.select("term").distinct()
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    with_term = (docs.select("doc_id", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))).alias("term"))
-                 .join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term")))
-    entities = (found.select("doc_id", F.explode("found.value").alias("value")).distinct()
-                .groupBy("value").agg(F.count("*").alias("with_value")))
-    n = found.agg(F.greatest(F.count("*"), F.lit(2)).alias("n"))  # one row
-    information = -F.log(F.col("with_value") / F.col("n"))
-    mutual = F.log(F.col("both") * F.col("n") / (F.col("with_value") * F.col("with_term")))
-    return (together.join(with_term, "term").join(entities, "value").crossJoin(F.broadcast(n))
-            .select("value", "term", (mutual / information).alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
+    copies = found.groupBy("passage").agg(F.count("*").alias("copies"))
+    n = max(2, copies.count())
+    copies = scratch.keep(copies.where("copies > 1"), "copies")
+    if copies.count() <= BROADCAST_PASSAGES:
+        copies = F.broadcast(copies)
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        return rows.join(copies, "passage", "left").withColumn("weight", 1 / F.coalesce("copies", F.lit(1)))
+
+    enough = SUPPORT - 1e-6  # sums of fractions
+    holders = weighed(found.where("text is not null"))
+    values = holders.select("doc_id", "text_hash", "weight", F.explode(F.array_distinct("found.value")).alias("value"))
+    entities = scratch.keep(values.groupBy("value").agg(F.sum("weight").alias("with_value")).where(
+        (F.col("with_value") >= enough) & (F.col("with_value") < n - 0.5)), "entities")
+
+    def most(with_value: Column) -> Column:
+        """Documents that a term may be in to disclose enough if it is wherever the entity is."""
+        return F.pow(with_value, F.lit(GENERALISE)) * n ** (1 - GENERALISE) * (1 + 1e-6)
+
+    limit = entities.agg(most(F.max("with_value"))).first()[0] or 0.0
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    with_term = (weighed(docs.select(passage(text).alias("passage"), terms_of(text).alias("terms")))
+                 .select("weight", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("weight").alias("with_term"))
+                 .where(F.col("with_term").between(enough, limit) & F.col("term").rlike(r"^\p{L}{3,}$")))
+    terms = (holders.select("doc_id", "text_hash", "weight", F.explode(terms_of(F.col("text"))).alias("term"))
+             .join(with_term, "term").groupBy("doc_id", "text_hash", "term", "with_term").agg(F.sum("weight").alias("weight")))
+    met = scratch.keep(values.drop("weight").distinct().join(entities, "value").join(terms, ["doc_id", "text_hash"])
+                       .where(F.col("with_term") <= most(F.col("with_value"))), "met")
+    mutual = F.log(F.col("both") * n / (F.col("with_value") * F.col("with_term")))
+    revealing = (met.groupBy("value", "term", "with_value", "with_term").agg(F.sum("weight").alias("both"))
+                 .where(F.col("both") >= enough)
+                 .select("value", "term", (mutual / -F.log(F.col("with_value") / n)).alias("disclosure"))
+                 .where(F.col("disclosure") >= GENERALISE))
+    return met.join(revealing, ["value", "term"]).groupBy("doc_id", "text_hash").agg(
+        F.collect_set("term").alias("general"),
+        F.collect_set(F.when(F.col("disclosure") >= REMOVE, F.col("term"))).alias("removed"))
 
 
 def find_spans(docs: DataFrame) -> DataFrame:
@@ -149,20 +175,21 @@ def find_spans(docs: DataFrame) -> DataFrame:
     IP parts up to 255, 16 to 19 card digits with a right check digit, 8 to 15 phone digits.
     Null and empty texts have no spans.  Rows that repeat a ``doc_id`` keep their own spans.
     """
-    found = Scratch(docs.sparkSession, "privacy").keep(personal_data(docs), "found")
-    near = found.select("doc_id", "text_hash", F.explode("found").alias("f")).select(
-        "doc_id", "text_hash", "f.value", F.explode("f.near").alias("x")).withColumn("term", F.lower("x.value"))
-    terms = (near.join(revealing_terms(docs, found), ["value", "term"])
-             .groupBy("doc_id", "text_hash", "x.start", "x.end").agg(F.max("disclosure").alias("d"))
-             .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
-                 F.lit(len(KINDS)).alias("kind"), "start", "end", (F.col("d") >= REMOVE).alias("removed"))).alias("terms")))
+    scratch = Scratch(docs.sparkSession, "privacy")
+    found = scratch.keep(personal_data(docs), "found")
+    padded = F.concat(F.lit(" "), F.col("text"), F.lit(" "))
+    places = F.transform(located(padded, TERM, lambda x: F.array_contains("general", F.lower(x))), lambda x: F.struct(
+        F.lit(len(KINDS)).alias("kind"), (x["start"] - 1).alias("start"), (x["end"] - 1).alias("end"),
+        F.array_contains("removed", F.lower(x["value"])).alias("removed")))
+    found = found.join(revealing_terms(docs, found, scratch), ["doc_id", "text_hash"], "left").select(
+        "doc_id", "text_hash", "found", F.when(F.col("general").isNotNull(), places).alias("terms"))
     base = F.transform("found", lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"),
                                                    f["end"].alias("end"), F.lit(False).alias("removed")))
     # A term inside an address is covered by the address.
     outside = F.filter(F.coalesce("terms", F.array().cast("array<struct<kind:int,start:int,end:int,removed:boolean>>")),
                        lambda t: ~F.exists("found", lambda f: (f["start"] < t["end"]) & (t["start"] < f["end"])))
     names = F.array(*map(F.lit, (*KINDS, "term")))
-    return found.join(terms, ["doc_id", "text_hash"], "left").select(
+    return found.select(
         "doc_id", "text_hash", F.transform(F.sort_array(F.concat(base, outside)), lambda s: F.struct(
             F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
             s["removed"].alias("removed"))).alias("spans"))

@@ -62,3 +62,21 @@ def test_revealing_terms(spark):
     for i, text in enumerate(rows):
         want = re.sub(r"[a-z0-9.]+@mail\.org", "[email]", text)
         assert got[i] == want.replace("Quillon", ""), text
+
+
+def test_terms_far_from_the_address(spark):
+    # Invented people: Quillon is named far from the address and twice, Marlowe in a fixed contact block.
+    rng = random.Random(3)
+
+    def some(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(2)) for _ in range(n))
+    block = "for all questions about this text please write to our dear colleague Marlowe at m.two@mail.org who will answer each letter within some days or weeks"
+    rows = [f"{some(60)} Quillon {some(60)} q.one@mail.org {some(60)} quillon, {some(9)}" for _ in range(10)]
+    rows += ["one Copied passage has Quillon and q.one@mail.org in it"] * 14
+    rows += [f"{some(80)} {block} {some(80)}" for _ in range(10)] + [some(50) for _ in range(300)]
+    got = dict(privacy.sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect())
+    for i in range(24):
+        assert "quillon" not in got[i].lower() and "[email]" in got[i]
+    assert "Copied passage" in got[12]
+    assert all("Marlowe" not in got[i] for i in range(24, 34))
+    assert all(got[i] == rows[i] for i in range(34, len(rows)))
