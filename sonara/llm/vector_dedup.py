@@ -5,8 +5,9 @@ Vectors close to a cut go to both sides (spill), so that similar ones are seldom
 several trees make up for what one of them parts.  Only vectors that share a leaf are
 compared, with exact cosines; linked vectors are then united into groups.
 
-The top of each tree is fitted on a bounded sample and deals all vectors out to tasks; each
-task grows the rest of the tree on the vectors that it gets.
+The trees are fitted on a bounded sample.  A group of very many near vectors cannot be cut, so
+its leaf is dealt out to tasks in pairs of blocks.  The links of such a group are counted where
+they are found, and only as many of them are passed on as hold the group together.
 """
 
 from __future__ import annotations
@@ -26,15 +27,17 @@ TREES = 6
 #: Half-width of the overlap at a cut, in standard deviations of the projected difference
 #: of two vectors whose cosine is just the threshold.
 SPILL = 0.75
-#: Vectors that are compared with each other at once, and that a task gets from each tree.
+#: Vectors that are compared with each other at once, and usual size of a leaf.
 LEAF = 1_000
 TASK = 8_000
-#: Largest sample for the tops of the trees; every vector is routed and compared.
+#: Places tried for a cut, as shares of the vectors below it.
+CUTS = (0.5, 0.3, 0.7, 0.15, 0.85)
+#: Largest sample for fitting the trees; every vector is routed and compared.
 SAMPLE = 50_000
 
 
 class Top(NamedTuple):
-    """Upper levels of all trees: node n of a tree has the children 2n + 1 and 2n + 2."""
+    """All trees: node n of a tree has the children 2n + 1 and 2n + 2."""
 
     depth: int
     directions: np.ndarray  # tree, node, dimension
@@ -46,7 +49,12 @@ def margin(dimensions: int, cosine: float) -> float:
 
 
 def fit_top(sample: np.ndarray, depth: int, cosine: float, seed: int = 1) -> Top:
-    """Random directions and median cuts from a sample of unit vectors."""
+    """Random directions and cuts from a sample of unit vectors.
+
+    A cut must not have too many vectors close to it, as these go to both sides.  Where each
+    place would tear a dense group, all vectors stay on the low side.
+    """
+    spill = margin(sample.shape[1], cosine)
     rng = np.random.default_rng(seed)
     nodes = 2 ** depth - 1
     directions = rng.normal(size=(TREES, nodes, sample.shape[1]))
@@ -57,7 +65,12 @@ def fit_top(sample: np.ndarray, depth: int, cosine: float, seed: int = 1) -> Top
         for node in range(nodes):
             rows = held.pop(node)
             place = sample[rows] @ directions[tree, node]
-            cuts[tree, node] = np.median(place) if len(rows) else 0.0
+            cuts[tree, node] = np.inf
+            for share in CUTS if len(rows) else ():
+                cut = np.quantile(place, share)
+                if (np.abs(place - cut) <= spill).mean() <= 0.6 * min(share, 1 - share):
+                    cuts[tree, node] = cut
+                    break
             held[2 * node + 1], held[2 * node + 2] = rows[place <= cuts[tree, node]], rows[place > cuts[tree, node]]
     return Top(depth, directions, cuts)
 
@@ -72,71 +85,132 @@ def route(units: np.ndarray, top: Top, tree: int, spill: float) -> tuple[np.ndar
     return rows, nodes
 
 
-def near_pairs(units: np.ndarray, cosine: float, spill: float, rng: np.random.Generator) -> Iterator[tuple]:
-    """Pairs of row numbers with a cosine of at least ``cosine``, from the leaves of one tree."""
-    todo = [np.arange(len(units))]
-    while todo:
-        rows = todo.pop()
-        if len(rows) > LEAF:
-            direction = rng.normal(size=units.shape[1])
-            place = units[rows] @ (direction / np.linalg.norm(direction))
-            cut = np.median(place)
-            low, high = rows[place <= cut + spill], rows[place > cut - spill]
-            if len(low) + len(high) < 1.5 * len(rows):  # else a dense group, which cuts would tear
-                todo += [low, high]
-                continue
-        for a in range(0, len(rows), LEAF):  # several blocks only for a dense group
-            for b in range(a, len(rows), LEAF):
-                i, j = np.nonzero(units[rows[a:a + LEAF]] @ units[rows[b:b + LEAF]].T >= cosine)
-                once = a + i < b + j
-                yield rows[a + i[once]], rows[b + j[once]]
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Edges that connect what the matrix ``linked`` connects: row to row, and column to row."""
+    label = np.arange(len(linked))
+    while True:
+        across = np.where(linked, label[:, None], len(linked)).min(0)
+        lower = np.minimum(label, np.where(linked, across, len(linked)).min(1))
+        if (lower == label).all():
+            return np.arange(len(linked)), label, np.arange(linked.shape[1]), across
+        label = lower
 
 
-def _unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Unit vectors as matrix rows; shorter vectors get zeros at the end."""
+def share_leaf(a: np.ndarray, b: np.ndarray, before: int) -> np.ndarray:
+    """Whether rows of ``a`` and ``b``, which list leaves, have one in common that is below ``before``."""
+    common = np.intersect1d(a, b)
+    common = common[(common >= 0) & (common < before)]
+    if not len(common):
+        return np.zeros((len(a), len(b)), bool)
+
+    def holds(leaves: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(common, leaves).clip(max=len(common) - 1)
+        out = np.zeros((len(leaves), len(common)), np.float32)
+        row, column = np.nonzero(common[place] == leaves)
+        out[row, place[row, column]] = 1
+        return out
+    return holds(a) @ holds(b).T > 0
+
+
+def _matrix(column: pa.ChunkedArray | pa.Array, fill: float = 0.0) -> np.ndarray:
+    """Lists as matrix rows; shorter ones get ``fill`` at the end."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     sizes = np.asarray(column.value_lengths())
-    out = np.zeros((len(sizes), int(sizes.max(initial=1))))
-    out[np.arange(out.shape[1]) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    out = np.full((len(sizes), int(sizes.max(initial=1))), fill, values.dtype)
+    out[np.arange(out.shape[1]) < sizes[:, None]] = values
+    return out
+
+
+def _unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Unit vectors as matrix rows; shorter vectors get zeros at the end."""
+    out = _matrix(column)
     out /= np.abs(out).max(axis=1, keepdims=True)
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def _linked_pairs(vectors: DataFrame, cosine: float) -> DataFrame:
-    """``u, v`` (u < v): distinct linked pairs of ``id, embedding``."""
+def _links(vectors: DataFrame, cosine: float) -> DataFrame:
+    """``u, v, links`` of ``id, copies, embedding``.
+
+    Rows with ``v`` are edges that connect all linked vectors.  The others add ``links``, copies
+    counted, to those of ``u``.  Two vectors may share several leaves; the first one counts.
+    """
     count = vectors.count()
     depth = max(0, int(np.ceil(np.log2(max(1, count) / TASK))))
     sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow()["embedding"] if depth else None
     top = fit_top(_unit_vectors(sample), min(depth, int(np.log2(sample.length() / 16))), cosine) if depth else None
 
+    def leaves_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers, ascending, and the leaves that they reach in all trees."""
+        if not top or not len(batch):
+            return np.arange(len(batch)), np.zeros(len(batch), int)
+        units = _unit_vectors(batch["embedding"])
+        fitted = np.zeros((len(units), top.directions.shape[2]))
+        shared = min(fitted.shape[1], units.shape[1])
+        fitted[:, :shared] = units[:, :shared]
+        found = [route(fitted, top, tree, margin(fitted.shape[1], cosine)) for tree in range(TREES)]
+        rows = np.concatenate([r for r, _ in found])
+        leaves = np.concatenate([(tree << top.depth + 1) + n for tree, (_, n) in enumerate(found)])
+        order = np.argsort(rows, kind="stable")
+        return rows[order], leaves[order]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, leaves = leaves_of(batch)
+            keys, n = np.unique(np.c_[leaves, batch["size"].to_numpy()[rows]], axis=0, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0], pa.int32()), pa.array(keys[:, 1], pa.int32()),
+                                              pa.array(n, pa.int64())], ["leaf", "size", "n"])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = _unit_vectors(batch["embedding"]) if len(batch) else np.zeros((0, 1))
-            if top:
-                fitted = np.zeros((len(units), top.directions.shape[2]))
-                shared = min(fitted.shape[1], units.shape[1])
-                fitted[:, :shared] = units[:, :shared]
-            for tree in range(TREES):
-                rows, leaves = (route(fitted, top, tree, margin(fitted.shape[1], cosine)) if top
-                                else (np.arange(len(units)), np.zeros(len(units), int)))
-                part = batch.take(pa.array(rows))
+            rows, leaves = leaves_of(batch)
+            ends = np.searchsorted(rows, np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaves, pa.int32()))
+            for a in range(0, len(rows), 10_000):
+                part = pa.array(rows[a:a + 10_000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), tree), pa.int32()), pa.array(leaves, pa.int32()),
-                     part["size"], part["id"], part["embedding"]], ["tree", "leaf", "size", "id", "embedding"])
+                    [pa.array(leaves[a:a + 10_000], pa.int32()), lists.take(part), *(batch[c].take(part) for c in (
+                        "size", "id", "copies", "embedding"))], ["leaf", "leaves", "size", "id", "copies", "embedding"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        units, ids = _unit_vectors(table["embedding"]), table["id"].to_numpy()
-        rng = np.random.default_rng([key[0].as_py(), key[1].as_py()])
-        pairs = [np.zeros((0, 2), np.int64)]
-        for i, j in near_pairs(units, cosine, margin(units.shape[1], cosine), rng):
-            pairs.append(np.c_[np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])])
-        pairs = np.unique(np.concatenate(pairs), axis=0)
-        return pa.table({"u": pairs[:, 0], "v": pairs[:, 1]})
-
-    schema = "tree int, leaf int, size int, id long, embedding array<double>"
-    return (vectors.select(F.size("embedding").alias("size"), "id", "embedding").mapInArrow(deal, schema)
-            .groupBy("tree", "leaf", "size").applyInArrow(compare, "u long, v long").distinct())
+        leaf, _, low, high = (k.as_py() for k in key)
+        units, leaves = _unit_vectors(table["embedding"]), _matrix(table["leaves"], -1)
+        ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
+        left, right = np.nonzero(block == low)[0], np.nonzero(block == high)[0]
+        links, edges = np.zeros(len(ids), np.int64), [np.zeros((0, 2), np.int64)]
+        for a in range(0, len(left), LEAF):
+            for b in range(a if low == high else 0, len(right), LEAF):
+                i, j = left[a:a + LEAF], right[b:b + LEAF]
+                linked = units[i] @ units[j].T >= cosine
+                if low == high and a == b:
+                    linked = np.triu(linked, 1)
+                if not linked.any():
+                    continue
+                some, others = linked.any(1), linked.any(0)
+                i, j, linked = i[some], j[others], linked[some][:, others]
+                r, r_to, c, c_to = spanning_links(linked)
+                edges += [np.c_[ids[i[r]], ids[i[r_to]]], np.c_[ids[j[c]], ids[i[c_to]]]]
+                first = linked & ~share_leaf(leaves[i], leaves[j], leaf)
+                links[i] += first @ copies[j]
+                links[j] += copies[i] @ first
+        pairs = np.unique(np.concatenate(edges), axis=0)
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        counted = links > 0
+        return pa.table({
+            "u": np.r_[pairs[:, 0], ids[counted]],
+            "v": pa.chunked_array([pa.array(pairs[:, 1], pa.int64()), pa.nulls(int(counted.sum()), pa.int64())]),
+            "links": np.r_[np.zeros(len(pairs), np.int64), links[counted]]})
+
+    sized = vectors.select(F.size("embedding").alias("size"), "id", "copies", "embedding")
+    large = F.broadcast(sized.mapInArrow(measure, "leaf int, size int, n long").groupBy("leaf", "size").agg(
+        F.ceil(F.sum("n") / (2 * TASK)).cast("int").alias("blocks")).where("blocks > 1"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    dealt = (sized.mapInArrow(deal, "leaf int, leaves array<int>, size int, id long, copies long, embedding array<double>")
+             .join(large, ["leaf", "size"], "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"))
+    return (dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .groupBy("leaf", "size", "low", "high").applyInArrow(compare, "u long, v long, links long"))
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -158,10 +232,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
         "b", F.when(usable, F.xxhash64(F.reverse("embedding"), F.lit(1))))
     classes = scratch.keep(rows.where("a is not null").groupBy("a", "b").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "classes")
-    pairs = scratch.keep(_linked_pairs(classes.select("id", "embedding"), cosine), "pairs")
-    sizes = classes.select(F.col("id").alias("v"), "copies")
-    links = pairs.union(pairs.select("v", "u")).join(sizes, "v").groupBy(F.col("u").alias("id")).agg(
-        F.sum("copies").alias("links"))
+    linked = scratch.keep(_links(classes.select("id", "copies", "embedding"), cosine), "links")
+    links = linked.where("v is null").groupBy(F.col("u").alias("id")).agg(F.sum("links").alias("links"))
+    pairs = linked.where("v is not null").select("u", "v")
     groups = connected_components(pairs, scratch).withColumnRenamed("node", "id")
     found = classes.drop("embedding").join(links, "id", "left").join(groups, "id", "left")
     component = F.coalesce("component", "id", "vec_id")

@@ -40,3 +40,16 @@ def test_odd_rows(spark):
     got = {r[0]: (r[1], r[2]) for r in vector_dedup.link_vectors(df).collect()}
     assert got == {i: (3, 6) if i in (6, 7, 8, 11) else (0, i) for i in range(len(vectors))}
     assert vector_dedup.link_vectors(df.limit(0)).collect() == []
+
+
+def test_large_dense_group(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "TASK", 200)
+    monkeypatch.setattr(vector_dedup, "LEAF", 200)
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(3000, 32))
+    vectors[:1500] = vectors[0] + 0.05 * rng.normal(size=(1500, 32))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r[0]: tuple(r)[1:] for r in vector_dedup.link_vectors(df).collect()}
+    assert got == {i: (1499, 0, i == 0) if i < 1500 else (0, i, True) for i in range(3000)}
+    classes = df.selectExpr("vec_id as id", "1L as copies", "embedding")
+    assert vector_dedup._links(classes, 0.95).count() < 1500 * 1499 / 4
