@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonara.llm.labelled import fold, training_texts
+from sonara.llm.privacy import passage
 
 #: Words of each tag before anything is learned, by language: English, German, French, Spanish.
 TARGETS = "you your you're yourself u du dich dir dein ihr euch tu toi te vous votre ton tú ti usted vosotros"
@@ -121,12 +122,15 @@ class ClauseMatcher(dict):
 
 
 def learn_insults(texts: DataFrame, at_least: int = 4, share: float = 0.02,
-                  purity: float = 0.96) -> set[str]:
+                  purity: float = 0.96, evidence: float = 24.0) -> set[str]:
     """Words (with ``$``) and word beginnings that mark documents with label 1.
 
-    An entry is in ``at_least`` toxic documents and a ``share`` of all of them, and would make up ``purity`` of the
-    documents that have it if both labels were equally frequent.
+    An entry is in ``at_least`` toxic documents, which would make up ``purity`` of the documents that have it if both
+    labels were equally frequent.  Unless it is in a ``share`` of all toxic documents, chance must not explain that: the
+    log-likelihood ratio (G) of its labels against those of all documents is at least ``evidence``, about one in a
+    million.  So rare insults enter as labels grow.  Copies of one passage count once.
     """
+    texts = texts.groupBy("label", passage(F.col("text")).alias("passage")).agg(F.min("text").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,11 +146,16 @@ def learn_insults(texts: DataFrame, at_least: int = 4, share: float = 0.02,
                                              ["entry", "clean", "toxic"])
 
     totals = dict(texts.groupBy("label").count().collect())
-    at_least = max(at_least, share * totals.get(1, 0))
+    toxic_share = max(1, totals.get(1, 0)) / max(2, sum(totals.values()))
     clean, toxic = F.sum("clean") / max(1, totals.get(0, 0)), F.sum("toxic") / max(1, totals.get(1, 0))
     found = (texts.select("text", "label").mapInArrow(run, "entry string, clean long, toxic long")
-             .groupBy("entry").agg(F.sum("toxic").alias("n"), (toxic / (toxic + clean)).alias("purity"))
+             .groupBy("entry").agg(F.sum("toxic").alias("n"), F.sum("clean").alias("others"),
+                                   (toxic / (toxic + clean)).alias("purity"))
              .where((F.col("n") >= at_least) & (F.col("purity") >= purity)))
+    n, others = F.col("n"), F.col("others")
+    g = 2 * (n * F.log(n / ((n + others) * toxic_share)) + F.when(others > 0, others * F.log(
+        others / ((n + others) * max(1e-9, 1 - toxic_share)))).otherwise(0.0))
+    found = found.where((n >= share * totals.get(1, 0)) | (g >= evidence))
     return {row[0] for row in found.select("entry").collect()}  # bounded by the training rows
 
 

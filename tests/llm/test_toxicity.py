@@ -1,5 +1,7 @@
 """Clause events, and accuracy on documents that were held out."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from sonara.llm import toxicity
@@ -40,3 +42,15 @@ def test_odd_rows(spark):
     insults, weights = toxicity.learn(toxicity.training_texts(docs, labels, "toxic", 5, 0, 10))
     assert insults == set() and (weights == toxicity.PRIOR).all()
     assert toxicity.score_toxicity(docs.where(F.lit(False)), insults, weights).collect() == []
+
+
+def test_rare_insults_are_learned(spark):
+    # Made-up words: one toxic document in a hundred has only the rare insult; a copied one has a harmless word.
+    rng = random.Random(5)
+
+    def some(word):
+        return " ".join([*("".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(8)), word])
+    rows = [(some("zounder" if i % 100 == 0 else "doltish"), 1) for i in range(4000)] + [(some("fine"), 0) for _ in range(4000)]
+    rows += [("this very passage has a harmless teapot", 1)] * 100
+    insults = toxicity.learn_insults(spark.createDataFrame(rows, "text string, label int"))
+    assert {"zounder$", "doltish$"} <= insults and not {"teapot$", "fine$"} & insults
