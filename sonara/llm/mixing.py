@@ -22,6 +22,8 @@ REPEATS = 3
 #: Words in a block, and in a shard on average.
 BLOCK = 50
 SHARD = 2_000_000
+#: Blocks that a source has in each of its shards at least, or else it lies in one shard.
+SHARD_BLOCKS = 1_000
 
 
 def n_words(text: Column) -> Column:
@@ -60,7 +62,7 @@ def shard_quotas(shards: DataFrame, block: int = BLOCK) -> DataFrame:
     at once, the others are ranked.
     """
     shard = Window.partitionBy("shard")
-    share, rivals = F.col("wanted") / F.sum("wanted").over(shard), F.count("*").over(shard)
+    share, rivals = F.try_divide("wanted", F.sum("wanted").over(shard)), F.count("*").over(shard)
     doubt = F.coalesce(F.ceil(share * rivals / 2), F.lit(0)) + 1
     near = (shards.withColumn("doubt", doubt)
             .withColumn("sure", F.greatest(F.lit(0), F.floor(F.col("wanted") / block) - F.col("doubt")))
@@ -78,9 +80,18 @@ def _mix(rows: DataFrame, sizes: DataFrame, seed: int, block: int, shard_words:
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     key = F.xxhash64(F.lit(seed), "doc_id")
-    shard = F.pmod(key, F.lit(int(total // shard_words) + 1)).cast("int")
-
-    parts = sizes.groupBy("source", shard.alias("shard")).agg(F.sum("size").alias("shard_size")).alias("p")
+    shards = int(total // shard_words) + 1
+    # A source is spread over so few shards that rounding to blocks does not add up to much.
+    # The others lie in one shard; a shard has room for few sources that are spread, so these are few.
+    spread = F.least(F.lit(shards), F.floor(F.col("source_size") / (SHARD_BLOCKS * block))).cast("int")
+    wide = F.broadcast(sources.select(F.col("source").alias("wide"), spread.alias("spread")).where("spread > 1"))
+
+    def placed(df: DataFrame) -> DataFrame:
+        shard = F.pmod(F.xxhash64("source") % shards + F.pmod(key, F.coalesce("spread", F.lit(1))), F.lit(shards))
+        return df.join(wide, F.col("source").eqNullSafe(F.col("wide")), "left").withColumn(
+            "shard", shard.cast("int")).drop("wide", "spread")
+
+    parts = placed(sizes).groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).alias("p")
     targets = source_targets(sources).alias("t")
     wanted = F.col("target") * F.col("shard_size") / F.greatest("source_size", F.lit(1))
     parts = parts.join(targets, F.col("p.source").eqNullSafe(F.col("t.source"))).select(
@@ -95,7 +106,7 @@ def _mix(rows: DataFrame, sizes: DataFrame, seed: int, block: int, shard_words:
 
     line = Window.partitionBy("source", "shard").orderBy("key", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    rows = (rows.withColumn("key", key).withColumn("shard", shard)
+    rows = (placed(rows).withColumn("key", key)
             .withColumn("at", F.sum("size").over(line) - F.col("size"))).alias("r")
     first = F.greatest(F.lit(0), F.least(F.col("size"), F.col("start") - F.col("at")))
     last = F.greatest("first", F.least(F.col("size"), F.col("start") + F.col("run") - F.col("at")))
@@ -134,7 +145,7 @@ def mixed_documents(docs: DataFrame, seed: int = 1, block: int = BLOCK, shard_wo
     """
     rows = docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), F.struct(*docs.columns).alias("doc"))
     mixed = _mix(rows, _sizes(docs), seed, block, shard_words)
-    part = F.array_join(F.slice(F.split(F.ltrim(F.col("doc.text")), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"),
+    part = F.array_join(F.slice(F.split(F.ltrim(F.col("doc.text"), F.lit(BLANKS)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"),
                                 (F.col("first") + 1).cast("int"), (F.col("last") - F.col("first")).cast("int")), "")
     whole = F.array_repeat(F.col("doc.text"), F.col("whole").cast("int"))
     cut = F.when((F.col("first") == 0) & (F.col("last") == F.col("size")), F.col("doc.text")).otherwise(part)

@@ -77,3 +77,21 @@ def test_quotas_follow_the_highest_quotients(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.mix_sources(docs).collect() == mixing.mixed_documents(docs).collect() == []
+
+
+def test_thin_sources_meet_their_target(spark):
+    # Invented documents: a small source over far more shards than it has documents.
+    rows = [(i, "x " * 150, "b" if i < 250 else "a") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs.where("doc_id < 250 or doc_id >= 2900"), shard_words=60).collect()
+    for source in "ab":
+        mine = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 2 * mixing.BLOCK
+
+
+def test_leading_blanks_do_not_shift_a_cut(spark):
+    text = "\n\t" + " ".join(f"w{i}" for i in range(1000))
+    docs = spark.createDataFrame([(1, text, "a"), (2, "x " * 300, "b")], "doc_id long, text string, source string")
+    cut = {r.doc_id: r for r in mixing.mix_sources(docs).collect()}[1]
+    got = [r.text.split() for r in mixing.mixed_documents(docs).where("doc_id = 1").collect()]
+    assert [f"w{i}" for i in range(cut.first, cut.last)] in got
