@@ -11,6 +11,7 @@ SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
 _rng = np.random.default_rng(20260301)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+EXACT_BYTES = _BYTE.copy()
 _BYTE[65:91] = _BYTE[97:123]  # A-Z count as a-z
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -44,8 +45,11 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word of a block, and how many words each text has."""
+def word_hashes(data: np.ndarray, bounds: np.ndarray, values: np.ndarray = _BYTE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a block, and how many words each text has.
+
+    A-Z count as a-z; with ``EXACT_BYTES`` as ``values`` they do not.
+    """
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     word = ~_IS_SPACE[data]
@@ -55,7 +59,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = np.flatnonzero(word & (~after | edge[1:])) + 1
     powers = np.full(len(data), _BASE, np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * np.cumprod(powers, out=powers), out=sums[1:])
+    np.cumsum(values[data] * np.cumprod(powers, out=powers), out=sums[1:])
     powers.fill(_BASE_INVERSE)
     np.cumprod(powers, out=powers)
     hashes = mix((sums[ends] - sums[starts]) * powers[starts])
