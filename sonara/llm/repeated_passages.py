@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ LEVELS = (1, 1, 2, 2, 3, 3)
 #: Stretches of windows that may go by the same symbol.
 FREQUENT = 20_000
 #: Words that a task compares with each other before it sends them, and bytes of text for each receiving task.
-PACK_WORDS, PART_BYTES = 1_500_000, 16_000_000
+PACK_WORDS, PART_BYTES = 600_000, 8_000_000
 
 _HEAD = np.dtype([("symbol", "<u8"), ("text", "<i8"), ("check", "<i4"), ("first", "<u4"), ("windows", "<u4")])
 _NAME = np.dtype([("low", "<u4"), ("high", "<u2")])
@@ -201,10 +202,10 @@ def repeated_windows(texts: DataFrame, window: int, parts: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, s in _packs(batches, window, frequent):
             one, again = s.distinct()
-            own = np.flatnonzero(again)
+            own = np.flatnonzero(again)  # known to occur again; these only pass through
             rows = ids[s.text[own]]
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(own), pa.int32()), pa.nulls(len(own), pa.binary()), pa.array(rows[:, 0]),
+                [pa.array(rows[:, 0] % parts, pa.int32()), pa.nulls(len(own), pa.binary()), pa.array(rows[:, 0]),
                  pa.array(rows[:, 1], pa.int32()), pa.array(s.first[own]), pa.array(s.first[own] + s.windows[own] - 1)],
                 ["part", "block", "a", "b", "first", "last"])
             part = (mix(s.symbol[one]) % np.uint64(parts)).astype(np.int64)
@@ -227,8 +228,9 @@ def repeated_windows(texts: DataFrame, window: int, parts: int) -> DataFrame:
                 ["part", "block", "a", "b", "first", "last"])
 
     def compare(table: pa.Table) -> pa.Table:
-        heads, names = [], []
-        for block in table["block"]:
+        known = table.filter(pc.is_null(table["block"])).select(["a", "b", "first", "last"])
+        heads, names = [np.zeros(0, _HEAD)], [np.zeros(0, _NAME)]
+        for block in table["block"].drop_null():
             raw = block.as_buffer()
             n = int(np.frombuffer(raw, "<u8", 1)[0])
             heads.append(np.frombuffer(raw, _HEAD, n, 8))
@@ -245,16 +247,12 @@ def repeated_windows(texts: DataFrame, window: int, parts: int) -> DataFrame:
         ends = np.cumsum(heads["windows"].astype(np.int64))
         offset = (heads["first"] - (ends - heads["windows"]))[run[first]]
         own = heads[run[first]]
-        return pa.table({"a": own["text"], "b": own["check"], "first": first + offset, "last": last + offset})
-
-    scratch = Scratch(texts.sparkSession, "passages")
-    sent = scratch.keep(texts.mapInArrow(send, "part int, block binary, a long, b int, first long, last long"), "stretches")
-    columns = "a", "b", "first", "last"
-    found = sent.where("part is not null").select("part", "block").groupBy("part").applyInArrow(
-        compare, "a long, b int, first long, last long")
-    found = scratch.keep(found.union(sent.where("part is null").select(*columns)), "repeated")
-    scratch.drop("stretches")
-    return found
+        return pa.concat_tables([known, pa.table(
+            {"a": own["text"], "b": own["check"], "first": first + offset, "last": last + offset}, known.schema)])
+
+    sent = texts.mapInArrow(send, "part int, block binary, a long, b int, first long, last long")
+    found = sent.groupBy("part").applyInArrow(compare, "a long, b int, first long, last long")
+    return Scratch(texts.sparkSession, "passages").keep(found, "repeated")
 
 
 def kept_words(text: bytes, windows: list[tuple[int, int]], window: int) -> tuple[int, list[bytes]]:
