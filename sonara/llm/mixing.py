@@ -86,11 +86,17 @@ def _mix(rows: DataFrame, sizes: DataFrame, seed: int, block: int, shard_words:
     spread = F.least(F.lit(shards), F.floor(F.col("source_size") / (SHARD_BLOCKS * block))).cast("int")
     wide = F.broadcast(sources.select(F.col("source").alias("wide"), spread.alias("spread")).where("spread > 1"))
 
+    # A source by its name and whether it is null: the same keys serve windows and joins.
+    keys = "name", "missing", "shard"
+
     def placed(df: DataFrame) -> DataFrame:
         shard = F.pmod(F.xxhash64("source") % shards + F.pmod(key, F.coalesce("spread", F.lit(1))), F.lit(shards))
         return df.join(wide, F.col("source").eqNullSafe(F.col("wide")), "left").withColumn(
             "shard", shard.cast("int")).drop("wide", "spread")
 
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("name", F.coalesce("source", F.lit(""))).withColumn("missing", F.isnull("source"))
+
     parts = placed(sizes).groupBy("source", "shard").agg(F.sum("size").alias("shard_size")).alias("p")
     targets = source_targets(sources).alias("t")
     wanted = F.col("target") * F.col("shard_size") / F.greatest("source_size", F.lit(1))
@@ -102,19 +108,18 @@ def _mix(rows: DataFrame, sizes: DataFrame, seed: int, block: int, shard_words:
     spare = F.floor((F.col("shard_size") - F.col("run")) / block) + 1
     quotas = (shard_quotas(parts, block).withColumn("whole", whole)
               .withColumn("run", given - F.col("whole") * F.col("shard_size"))
-              .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), spare) * block)).alias("q")
+              .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), spare) * block))
+    quotas = keyed(quotas).select(*keys, "source_size", "target", "whole", "start", "run")
 
-    line = Window.partitionBy("source", "shard").orderBy("key", "doc_id").rowsBetween(
+    line = Window.partitionBy(*keys).orderBy("key", "doc_id").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    rows = (placed(rows).withColumn("key", key)
-            .withColumn("at", F.sum("size").over(line) - F.col("size"))).alias("r")
+    rows = keyed(placed(rows)).withColumn("key", key).withColumn("at", F.sum("size").over(line) - F.col("size"))
     first = F.greatest(F.lit(0), F.least(F.col("size"), F.col("start") - F.col("at")))
     last = F.greatest("first", F.least(F.col("size"), F.col("start") + F.col("run") - F.col("at")))
-    same = F.col("r.source").eqNullSafe(F.col("q.source")) & (F.col("r.shard") == F.col("q.shard"))
-    return (rows.join(quotas, same).select("r.*", "source_size", "target", "whole", "start", "run")
+    return (rows.join(quotas, list(keys))
             .withColumn("first", first).withColumn("last", last)
             .withColumn("taken", F.col("whole") * F.col("size") + F.col("last") - F.col("first"))
-            .drop("key", "shard", "at", "start", "run"))
+            .drop("key", *keys, "at", "start", "run"))
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
