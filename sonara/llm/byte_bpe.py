@@ -14,6 +14,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -25,8 +26,9 @@ from pyspark.sql import functions as F
 
 from sonara.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
-#: Words, and pairs of tokens, that a worker remembers; when full, it starts afresh.
-REMEMBERED = 300_000
+#: Bytes of words, and of pairs of tokens, that a worker remembers; when full, it starts afresh.
+REMEMBERED = 48_000_000
+ENTRY_BYTES = 100  # that a dict needs for an entry, about
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 60
 
@@ -43,12 +45,15 @@ class _Memory(dict):
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.held = 0
 
     def __missing__(self, key):
         value = self.compute(key)
         if not isinstance(key, str) or len(key) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            self.held += getsizeof(key) + getsizeof(value) + ENTRY_BYTES
+            if self.held > REMEMBERED:
                 self.clear()
+                self.held = 0
             self[key] = value
         return value
 
@@ -223,9 +228,24 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids binary, decoded binary")
 
 
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id, token_ids, decoded``: ``encode``, then ``decode``, by the same worker."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(shared)
+        for batch in small(batches):
+            ids = [encoder.encode(text.as_py() or "") for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.binary())],
+                ["doc_id", "token_ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, token_ids binary, decoded binary")
+
+
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Encode and decode every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    return decode(encode(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
