@@ -39,6 +39,8 @@ from sonara.llm.shingles import mix, set_id, shingle_sets
 PACK_ITEMS = 2_000_000
 #: Shingles of a candidate group that one task compares at a time (8 bytes each).
 BLOCK_ITEMS = 4_000_000
+#: Most bytes of text whose shingles one task owns, about.
+PART_BYTES = 64_000_000
 #: List entries that are scanned in the time of writing a row.
 SCANS_PER_ROW = 4
 
@@ -314,14 +316,17 @@ def ngram_jaccard_join(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
     spark = docs.sparkSession
     scratch = Scratch(spark, "ngram-join")
     docs = docs.select("doc_id", "text")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
     sets = scratch.keep(_shared_shingles(docs, words, percent, parts), "sets")
     keys = _meeting_points(sets, percent, _light_limit(sets, percent))
     keys = scratch.keep(keys, "keys")
     hubs = keys.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("top")).where("hub < top")
     groups = connected_components(
         keys.join(hubs, "key").select(F.col("set_id").alias("u"), F.col("hub").alias("v")), scratch, "candidates")
+    scratch.drop("keys")
     linked = connected_components(_links(sets, groups, percent), scratch, "links")
+    scratch.drop("sets")
     classes = scratch.keep(shingle_classes(docs, words), "classes")
     placed = classes.join(linked, classes.set_id == linked.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("group"))
