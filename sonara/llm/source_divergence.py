@@ -202,6 +202,7 @@ def source_divergence(docs: DataFrame) -> DataFrame:
              .withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")))
     columns = "lang", "block", "source", "term", "n", "kept"
     found = (dealt.select(*columns).union(groups.withColumn("term", F.lit(None).cast("string")).select(*columns))
+             .repartition("lang", "block")  # else a language's blocks stay together after the join by language
              .groupBy("lang", "block").applyInArrow(
                  _compare, "lang string, source string, part string, item string, value long")
              .groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")))
