@@ -33,7 +33,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, token_ids, text_sha256``; the digest is of the decoded ids."""
     ranks = read_ranks(spark)
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.encode_and_decode(docs, ranks).select(
         "doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         F.sha2("decoded", 256).alias("text_sha256"))
 
