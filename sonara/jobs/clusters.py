@@ -8,6 +8,7 @@ centroids.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -256,6 +257,27 @@ def assign_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
         "track_id", F.col("b.cluster").cast("int").alias("cluster"), F.sqrt(F.col("b.d2")).alias("distance"))
 
 
+def cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracks that a catalogue refresh moves from one cluster of the fit to another, zeros included.
+
+    Refreshed tracks get the fit's nearest centroid, in the scale that the fit was made in.
+    """
+    from sonara.jobs.refresh import refreshed_rows
+    ws = Workspace(spark, data_dir)
+    labels, cents = lloyd_fit(ws)
+    centroids = cents.orderBy("cluster").collect()  # one row per cluster
+    fit = kmeans.Fit(0, np.array([r["centroid"] for r in centroids]), [r["seed_row_id"] for r in centroids])
+    scaled = apply_scaler(refreshed_rows(ws), scaler_params(ws.scaled_scaler()))
+    now = kmeans.label_rows(catalog.cluster_vectors(scaled), [fit], id_col="row_id")
+    moves = (labels.select("row_id", F.col("cluster").alias("from_cluster"))
+             .join(now.select("row_id", F.col("cluster").alias("to_cluster")), "row_id")
+             .groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("tracks")))
+    numbers = [r["cluster"] for r in centroids]
+    pairs = spark.createDataFrame([(a, b) for a in numbers for b in numbers], "from_cluster int, to_cluster int")
+    return pairs.join(moves, ["from_cluster", "to_cluster"], "left").select(
+        "from_cluster", "to_cluster", F.coalesce("tracks", F.lit(0)).cast("bigint").alias("tracks"))
+
+
 def embeddings_kmeans_lloyd(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Deterministic ten-cluster k-means on the shared embedding vectors."""
     from sonara.jobs.similarity import embedding_vectors

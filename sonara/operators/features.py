@@ -60,3 +60,9 @@ def all_present(cols: Sequence[str]):
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+def mean_vectors(df: DataFrame, keys: list[str], vec_col: str, dims: int) -> DataFrame:
+    """``keys``, ``rows`` and the element-wise mean of ``vec_col`` per key; reduced before the shuffle."""
+    means = F.array(*(F.avg(F.col(vec_col)[i]) for i in range(dims)))
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), means.alias(vec_col))

@@ -133,7 +133,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
     if dims is None:
         dims = len(candidates.select(vec_col).where(F.col(vec_col).isNotNull()).first()[0])
     q = queries.select(F.col(query_id).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"),
-                       (F.col(k_col).cast("int") if k_col else F.lit(int(k))).alias("k"),
+                       (F.col(k_col) if k_col else F.lit(int(k))).cast("bigint").alias("k"),
                        *([F.col(bucket_col).cast("int").alias("bucket")] if bucket_col else []))
     c = candidates.select(F.col(cand_id).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"),
                           *([F.col(bucket_col).cast("int").alias("bucket")] if bucket_col else []))
@@ -148,6 +148,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str
         return q.sparkSession.createDataFrame([], schema + ", rank long").select(
             "qid", "rank", "cid", "distance")
     if not bucket_col:
+        q = q.withColumn("k", F.least("k", F.lit(n_cand)))
         span = float(hi - lo)
         if bands is None:
             # At least an eighth of a deviation per band, and more bands as the

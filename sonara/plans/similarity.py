@@ -9,12 +9,14 @@ first ``n`` are ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonara.functions.expressions import display_label, round_half_even
+from sonara.operators.features import mean_vectors
 from sonara.operators.neighbors import clean_hits, knn_join, nearest
-from sonara.operators.resolve import TextIndex, resolve_titles
+from sonara.operators.ordering import with_position
+from sonara.operators.resolve import TextIndex, resolve_titles, substring_matches
 
 RESULT_COLUMNS = ["rank", "track_name", "artist", "genre", "cluster", "cluster_name", "distance"]
 DEFAULT_N = 10
@@ -103,19 +105,18 @@ def labels(rows: DataFrame) -> DataFrame:
 
 
 def label_targets(rows: DataFrame) -> DataFrame:
-    """Lower-cased labels as search targets ``(tid, ct)``."""
-    return labels(rows).select(F.col("row_id").alias("tid"), F.lower("label").alias("ct"))
+    """Labels as search targets: ``tid`` (place in display order), ``ct`` (lower-cased), ``label, row_id``."""
+    return with_position(labels(rows), "label").select(
+        F.col("position").alias("tid"), F.lower("label").alias("ct"), "label", "row_id")
 
 
-def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None) -> DataFrame:
-    """Answer deduplicated title requests ``(request_id, title, n)``.
+def answer_lists(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None) -> tuple[DataFrame, DataFrame]:
+    """Resolve title requests and search once per distinct ``(row, n)``.
 
-    Unknown or null titles give one ``not_found`` row; the batch never fails.
-    Titles are resolved once per distinct text (through ``index`` when
-    given) and the neighbour search runs once per distinct (row, n).
+    Returns the ``requests`` with ``n`` filled in and ``qrow``, the row that the title means
+    (null if none), and the answers ``qrow, n, rank, row_id, distance``.
     """
-    req = requests.select("request_id", "title",
-                          F.coalesce(F.col("n"), F.lit(DEFAULT_N)).cast("bigint").alias("n"))
+    req = requests.withColumn("n", F.coalesce(F.col("n"), F.lit(DEFAULT_N)).cast("bigint"))
     resolved = resolve_titles(req.select("title"), rows, index=index)
     rq = req.join(resolved.select("title", F.col("row_id").alias("qrow")), "title", "left").persist()
     pairs = rq.where(F.col("qrow").isNotNull()).select("qrow", "n").distinct()
@@ -128,16 +129,66 @@ def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | Non
                 .select("qrow", "n", "row_id", "distance"))
     meta = rows.select("row_id", "track_id", "track_name", "artist")
     cleaned = clean_hits(per_pair, meta, group=("qrow", "n"), query_row="qrow", n=F.col("n"))
-    detail = (cleaned.select("qrow", "n", "rank", "row_id", "distance")
-              .join(rows.select("row_id", "track_name", "artist", "genre", "cluster", "cluster_name"), "row_id"))
-    ok = (rq.where(F.col("qrow").isNotNull()).join(detail, ["qrow", "n"], "left")
-          .select("request_id", F.lit("ok").alias("status"), "rank", "row_id", "track_name", "artist",
-                  "genre", "cluster", "cluster_name", "distance"))
-    missing = (rq.where(F.col("qrow").isNull())
-               .select("request_id", F.lit("not_found").alias("status"),
-                       F.lit(None).cast("bigint").alias("rank"), F.lit(None).cast("bigint").alias("row_id"),
-                       F.lit(None).cast("string").alias("track_name"), F.lit(None).cast("string").alias("artist"),
-                       F.lit(None).cast("string").alias("genre"), F.lit(None).cast("int").alias("cluster"),
-                       F.lit(None).cast("string").alias("cluster_name"),
-                       F.lit(None).cast("double").alias("distance")))
-    return ok.unionByName(missing)
+    return rq, cleaned.select("qrow", "n", "rank", "row_id", "distance")
+
+
+def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None) -> DataFrame:
+    """Answer deduplicated title requests ``(request_id, title, n)``.
+
+    Unknown or null titles give one ``not_found`` row; the batch never fails.
+    Titles are resolved once per distinct text (through ``index`` when
+    given) and the neighbour search runs once per distinct (row, n).
+    """
+    rq, lists = answer_lists(rows, requests.select("request_id", "title", "n"), index)
+    found = ["track_name", "artist", "genre", "cluster", "cluster_name"]
+    detail = lists.join(rows.select("row_id", *found), "row_id")
+    status = F.when(F.col("qrow").isNull(), "not_found").otherwise("ok")
+    return rq.withColumn("status", status).join(detail, ["qrow", "n"], "left").select(
+        "request_id", "status", "rank", "row_id", *found, "distance")
+
+
+def answer_searches(rows: DataFrame, searches: DataFrame, index: TextIndex, n: int = DEFAULT_N) -> DataFrame:
+    """Open the first label that each search matches and recommend ``n`` tracks for it.
+
+    ``searches`` has ``search_id`` and ``text``, trimmed; ``index`` covers :func:`label_targets`.
+    ``status`` is ``ok``, ``no_match`` or, for a null or empty text, ``blank``; the last two
+    give one row without an answer.  Labels are looked up once per distinct text and
+    neighbours once per label.
+    """
+    lower = searches.select("search_id", F.lower("text").alias("lt")).persist()
+    texts = lower.where("lt <> ''").select("lt").distinct()
+    first = substring_matches(texts, index).select("lt", F.col("first_id").alias("tid"))
+    opened = first.join(index.targets.select("tid", "label", F.col("row_id").alias("qrow")), "tid").drop("tid").persist()
+    picked = opened.select(F.col("qrow").alias("row_id")).distinct()
+    lists = recommend_rows(rows, picked, n).withColumnRenamed("qid", "qrow")
+    detail = lists.join(rows.select("row_id", "track_name", "artist", "genre"), "row_id")
+    status = (F.when(F.coalesce("lt", F.lit("")) == "", "blank").when(F.col("label").isNull(), "no_match").otherwise("ok"))
+    return (lower.join(opened, "lt", "left").withColumn("status", status).join(detail, "qrow", "left")
+            .select("search_id", "status", "label", "rank", "row_id", "track_name", "artist", "genre", "distance"))
+
+
+def profile_recommendations(rows: DataFrame, picks: DataFrame, key: str, n: int = DEFAULT_N) -> DataFrame:
+    """``n`` tracks nearest the mean vector of each key's picks, its own picks left out.
+
+    ``picks`` has ``key`` and ``row_id``, without repeats; picks that are no model rows do not
+    count.  As many more neighbours are fetched as a key has picks, so enough are left.
+    Returns ``key, rank, row_id, distance``.
+    """
+    own = picks.join(rows.select("row_id", "features"), "row_id").persist()
+    dims = len((rows.select("features").first() or [[]])[0])
+    points = mean_vectors(own, [key], "features", dims).withColumn("k", F.col("rows") + n)
+    hits = knn_join(points, rows.select("row_id", "features"), n, query_id=key, k_col="k", dims=dims)
+    left = hits.select(F.col("qid").alias(key), F.col("cid").alias("row_id"), "distance").join(
+        own.select(key, "row_id"), [key, "row_id"], "left_anti")
+    order = Window.partitionBy(key).orderBy("distance", "row_id")
+    return left.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= n).select(
+        key, "rank", "row_id", "distance")
+
+
+def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Pairs found in only one of two sets of lists ``track_id, similar_track_id, rank``."""
+    pair = ["track_id", "similar_track_id"]
+    both = old.withColumnRenamed("rank", "old_rank").join(new.withColumnRenamed("rank", "new_rank"), pair, "full_outer")
+    return both.where("old_rank is null or new_rank is null").select(
+        *pair, F.when(F.col("old_rank").isNull(), "add").otherwise("remove").alias("change"),
+        F.coalesce("old_rank", "new_rank").alias("rank"))
