@@ -127,8 +127,13 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
-    def status(self, p: str):
-        return self.fs.getFileStatus(self.path(p))
+    def files(self, p: str) -> list[tuple[str, int, int]]:
+        """Path, size and modification time of a file, or of all files below a folder."""
+        found, listed = [], self.fs.listFiles(self.path(p), True)
+        while listed.hasNext():
+            f = listed.next()
+            found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        return sorted(found)
 
 
 def _stamp() -> str:
@@ -197,13 +202,12 @@ class TableStore:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, names: list[str]) -> str:
-    """Hash of the input files' paths, sizes and modification times."""
+    """Hash of the input files' paths, sizes and modification times; a table may be a folder of files."""
     import hashlib
     fs = _FS(spark, data_dir)
     h = hashlib.md5()
     h.update(data_dir.rstrip("/").encode())
     for name in names:
-        p = f"{data_dir.rstrip('/')}/{name}.parquet"
-        st = fs.status(p)
-        h.update(f"|{name}:{st.getLen()}:{st.getModificationTime()}".encode())
+        for path, size, changed in fs.files(f"{data_dir.rstrip('/')}/{name}.parquet"):
+            h.update(f"|{path}:{size}:{changed}".encode())
     return h.hexdigest()[:16]

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sonara.jobs import activity, build, explore, refresh, similarity
+from sonara.plans.catalog import Workspace
+from sonara.sources.tables import input_fingerprint
 from sonara.streaming import jobs as streams
 
 
@@ -117,3 +119,33 @@ def test_ward_full_catalog_groups(spark, sf_small):
     assert out.select("grp").distinct().count() == 5
     # Rows of one micro-cluster share a group.
     assert out.groupBy("micro").agg(F.countDistinct("grp").alias("g")).where("g > 1").count() == 0
+
+
+def test_streams_notice_a_rewritten_log(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="rewritten-")
+    shutil.copy(os.path.join(sf_small, "track_listings.parquet"), folder)
+    log = pq.read_table(os.path.join(sf_small, "title_requests.parquet"))
+    pq.write_table(log.slice(0, 50), os.path.join(folder, "title_requests_old.parquet"))  # another table
+    for rows in (300, log.num_rows):
+        pq.write_table(log.slice(0, rows), os.path.join(folder, "title_requests.parquet"))
+        windows = streams.requests_per_window(spark, folder)
+        total = windows.agg(F.sum(F.col("requests") + F.col("late"))).first()[0]
+        assert total == len(set(log.slice(0, rows)["request_id"].to_pylist()))
+
+
+def test_fingerprint_follows_the_files_of_a_folder(spark):
+    folder = tempfile.mkdtemp(prefix="parts-")
+    os.mkdir(os.path.join(folder, "t.parquet"))
+    prints = set()
+    for text in ("a", "bb", "ccc"):
+        with open(os.path.join(folder, "t.parquet", "part-0"), "w") as part:
+            part.write(text)
+        prints |= {input_fingerprint(spark, folder, ["t"]) for _ in range(2)}
+    assert len(prints) == 3
+
+
+def test_exports_and_models_are_written_once(spark, sf_small):
+    store = Workspace(spark, sf_small).store
+    for job, table in ((build.csv_roundtrip, "clean_csv"), (build.model_roundtrip, "model_copy/model")):
+        first, version = job(spark, sf_small).count(), store.current(table)
+        assert job(spark, sf_small).count() == first > 0 and store.current(table) == version
