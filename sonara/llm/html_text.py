@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +37,18 @@ _DIGITS = re.compile(r"[0-9]+")
 CONTAINERS = set("html body main article section div nav header footer aside form table tr td ul ol dl blockquote".split())
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd br hr pre figure figcaption thead tbody tfoot th caption address "
                           "fieldset legend details summary option button label".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and words in class, id or role, that mark what is not the article.
 ASIDE_TAGS = set("nav footer aside form button menu dialog head".split())
 ASIDE_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice notices "
                   "alert newsletter subscribe sidebar menu nav navbar navigation breadcrumb breadcrumbs footer header comment "
                   "comments reply replies related share sharing social popup modal complementary contentinfo search login".split())
-
-
+#: Names among these that no article part has as its subject.
+ALWAYS_ASIDE = set("nav navbar navigation sidebar breadcrumb breadcrumbs footer contentinfo complementary".split())
+#: Words that may follow one of the other names.  Before any other word it is a subject, as in ``share-price``.
+PARTS = set("area articles bar block box button buttons card container content count form group icons inner item items "
+            "left line link links list main message module now outer overlay panel post posts right row section signup "
+            "slot stories thread title toolbar top bottom unit widget widgets wrap wrapper zone".split())
 #: Words before one of these names that make it say what a layout has, or that it heads the article.
 LAYOUT_WORDS = set("no has with without hide show".split())
 HEADED = set("article entry post content story page".split())
@@ -52,30 +58,42 @@ HEADED = set("article entry post content story page".split())
 def names_aside(names: str, in_article: bool) -> bool:
     """Whether class, id or role say that an element is not part of the article."""
     for name in names.split():
-        before = ""
-        for word in map(str.lower, _WORD.findall(name)):
+        words = [word.lower() for word in _WORD.findall(name)]
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
             if word in ASIDE_NAMES and before not in LAYOUT_WORDS and not (
-                    word == "header" and (in_article or before in HEADED)):
+                    word == "header" and (in_article or before in HEADED)) and (
+                    word in ALWAYS_ASIDE or not after or after in PARTS or after in ASIDE_NAMES):
                 return True
-            before = word
     return False
 
 
-def read_blocks(page: str) -> tuple[list[tuple[str, bool]], Counter[str]]:
-    """Text blocks in page order, each with whether it is aside, and how often each element is there.
+class Block(NamedTuple):
+    """A text block: whether it is aside, whether it is a heading, and where its container begins."""
+
+    text: str
+    aside: bool
+    heading: bool
+    container: int
+
+
+def read_blocks(page: str) -> tuple[list[Block], Counter[str]]:
+    """Text blocks in page order, and how often each element is there.
 
     Unclosed and stray tags are tolerated: a closing tag ends everything opened inside its
     element, and does nothing if that is not open.  An element that is aside by its name only,
-    but holds the main heading and most of the text, is a layout and not aside.
+    but holds the main heading and most of the text, is a layout and not aside; so is a form
+    that holds most of the text.
     """
     texts: list[str] = []
     asides: list[int] = []  # elements around the text that are aside
+    places: list[tuple[bool, int]] = []  # heading, container
     elements: Counter[str] = Counter()
-    open_: list[tuple[str, str, int, int, bool]] = []  # tag, path, asides, first text, aside by name
+    open_: list[tuple[str, str, int, int, bool, int]] = []  # tag, path, asides, first text, maybe a layout, place in the page
     layouts: list[tuple[int, int]] = []
     depth: dict[str, int] = {}
     pieces: list[str] = []
     headings: list[int] = []
+    in_heading = False
 
     def end_block() -> None:
         text = " ".join("".join(pieces).split())
@@ -83,11 +101,12 @@ def read_blocks(page: str) -> tuple[list[tuple[str, bool]], Counter[str]]:
         if text:
             texts.append(text)
             asides.append(open_[-1][2] if open_ else 0)
+            places.append((in_heading, open_[-1][5] if open_ else 0))
 
     def close() -> str:
-        tag, _, _, first, by_name = open_.pop()
+        tag, _, _, first, maybe, _ = open_.pop()
         depth[tag] -= 1
-        if by_name and headings and headings[-1] >= first:
+        if maybe and (tag == "form" or headings and headings[-1] >= first):
             layouts.append((first, len(texts)))
         return tag
 
@@ -101,6 +120,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, bool]], Counter[str]]:
         tag = tag.lower()
         if tag in BLOCKS or tag in ASIDE_TAGS:
             end_block()
+            in_heading = not closing and tag in HEADINGS
         if closing:
             while depth.get(tag) and close() != tag:
                 pass
@@ -116,7 +136,8 @@ def read_blocks(page: str) -> tuple[list[tuple[str, bool]], Counter[str]]:
             elements[path] += 1
             for name in set(_DIGITS.sub("", names).split()):
                 elements[f"{tag}.{name}"] += 1
-            open_.append((tag, path, (open_[-1][2] if open_ else 0) + (by_tag or by_name), len(texts), by_name))
+            open_.append((tag, path, (open_[-1][2] if open_ else 0) + (by_tag or by_name), len(texts),
+                          by_name or tag == "form", match.start()))
             depth[tag] = depth.get(tag, 0) + 1
     end_block()
     while open_:
@@ -126,7 +147,7 @@ def read_blocks(page: str) -> tuple[list[tuple[str, bool]], Counter[str]]:
         for first, last in layouts:
             if sum(map(len, texts[first:last])) > half:
                 asides[first:last] = [n - 1 for n in asides[first:last]]
-    return [(text, n > 0) for text, n in zip(texts, asides)], elements
+    return [Block(text, n > 0, *place) for text, n, place in zip(texts, asides, places)], elements
 
 
 def text_id(text: str) -> int:
@@ -146,7 +167,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             seen: dict[tuple, list] = {}
             for host, number, page in zip(*(batch[c].to_pylist() for c in ("host", "number", "html"))):
                 blocks, elements = read_blocks(page or "")
-                own = Counter(text for text, aside in blocks if not aside)
+                own = Counter(block.text for block in blocks if not block.aside)
                 if not own:
                     continue
                 bit = 1 << text_id(max(own, key=lambda text: (len(text), text))) % 64
@@ -175,8 +196,22 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, printed: set[int]) -> str:
-    """All text blocks that are neither aside nor printed by the template, joined by spaces."""
-    return " ".join(text for text, aside in read_blocks(page)[0] if not aside and not (printed and text_id(text) in printed))
+    """All text blocks that are neither aside nor printed by the template, joined by spaces.
+
+    A heading that many pages share, such as ``Ingredients``, belongs to the article if text of
+    the page's own follows it in the same container and other such text comes before it.
+    """
+    blocks = [block for block in read_blocks(page)[0] if not block.aside]
+    if not printed:
+        return " ".join(block.text for block in blocks)
+    own = [text_id(block.text) not in printed for block in blocks]
+    kept, begun = [], False
+    for i, block in enumerate(blocks):
+        heads = block.heading and begun and any(own[i + 1:i + 2]) and blocks[i + 1].container == block.container
+        if own[i] or heads:
+            kept.append(block.text)
+        begun = begun or own[i]
+    return " ".join(kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -80,6 +80,28 @@ def test_names_are_hints():
     assert text("<article><div class=entry-header><h1>T</h1></div><p>a</article><div class=ad>Buy</div>") == "T a"
 
 
+def test_article_parts_that_sound_like_asides():
+    for name in ("related-work", "share-price", "comment-period", "search-for-life"):
+        page = f"<article><h1>T</h1><p>a<section class={name}><h2>Part</h2><p>b</section><div class=share-buttons>Share</div></article>"
+        assert html_text.main_text(page, set()) == "T a Part b"
+    for name in ("related", "related-articles", "user-comments", "cookie-notice", "site-footer", "adSlot", "search-form"):
+        assert html_text.main_text(f"<article><h1>T</h1><p>a<div class={name}>b</div></article>", set()) == "T a"
+
+
+def test_a_form_around_the_page():
+    body = f"<p>{'text ' * 50}<form action=/s>Search</form><nav>Menu</nav>"
+    for page in (f"<body><form id=page>{body}</form>", f"<body><div>{body}</div>"):
+        assert html_text.main_text(page, set()) == ("text " * 50).strip()
+
+
+def test_headings_that_recur_in_articles(spark):
+    # Invented recipes: the same section headings on every page, and a heading of the template at the end.
+    pages = [f"<body><div class=text><h1>Dish {i}</h1><p>About {i}<h2>Ingredients</h2><p>{f'thing{i} ' * 20}<h2>Method</h2>"
+             f"<p>{f'step{i} ' * 20}<h2>Our books</h2><p>Buy them all</div></body>" for i in range(30)]
+    got = texts_of(spark, pages)
+    assert all(got[i] == f"Dish {i} About {i} Ingredients {f'thing{i} ' * 20}Method {f'step{i} ' * 20}".strip() for i in got)
+
+
 def test_template_does_not_grow_with_the_pages(spark):
     # Invented pages, each with its own number in the article's id.
     rows = [("site.example", i, "", f"<body class='postid-{i}'><article id='post-{i}'><p>{'text ' * i}<p>Share this</article>")
