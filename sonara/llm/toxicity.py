@@ -3,7 +3,8 @@
 Words are tagged as insult, threat, target, negation or report of speech.  Three small
 transducers rewrite the tags of a clause from left to right: the first marks insults and
 threats that a negation governs, the second those inside reported speech, the third those
-aimed at someone.  They are composed into one table, which emits an event for each
+aimed at someone named before.  They are composed into one table.  The third then runs from right
+to left too, for targets that follow, as in "I will kill you".  What is left is an event for each
 matched insult or threat.  A document's score is a logistic function of its events.
 
 The insult lexicon (words and word beginnings, as many languages inflect them) and the
@@ -59,9 +60,9 @@ def reported_speech(state: int, tag: str) -> tuple[int, str]:
 
 
 def aim(state: int, tag: str) -> tuple[int, str]:
-    """A hit within ``REACH`` words after a target is aimed (capital letter)."""
+    """A hit within ``REACH`` words after a target is aimed (capital letter); targets stay."""
     if tag == "y":
-        return REACH, "o"
+        return REACH, "y"
     return max(0, state - 1), tag.upper() if state and tag != "o" else tag
 
 
@@ -80,6 +81,15 @@ def compose(first: Step, second: Step, tags: str, states: int = 8) -> Step:
     return lambda state, tag: table[state, tag]
 
 
+def translate(step: Step, tags: str | list[str]) -> list[str]:
+    """What a transducer writes for a row of tags."""
+    state, out = 0, []
+    for tag in tags:
+        state, tag = step(state, tag)
+        out.append(tag)
+    return out
+
+
 EVENTS = "itjsqITJSQ"
 GRAMMAR = reduce(lambda a, b: compose(a, b, "oitynr"), (negation, reported_speech, aim))
 
@@ -113,9 +123,7 @@ class ClauseMatcher(dict):
         if _HIT.search(tags):
             for clause in _CLAUSE.findall(tags):
                 if _HIT.search(clause):
-                    state = 0
-                    for tag in clause.lower():
-                        state, out = GRAMMAR(state, tag)
+                    for out in translate(aim, translate(GRAMMAR, clause.lower())[::-1]):
                         if out != "o" and out in EVENTS:
                             counts[EVENTS.index(out)] += 1
         return counts

@@ -20,6 +20,8 @@ def test_clauses():
     assert events("He is not here. A fool!") == {"i": 1}
     assert events("She said he was a FOOL") == {"q": 1}
     assert events("you kill me; foolish") == {"T": 1}
+    assert events("I will kill you") == events("kill all of you") == {"T": 1}
+    assert events("They kill time. You too") == {"t": 1}
     assert events(None) == events("") == events(" \n") == events("a dol") == {}
 
 
