@@ -92,8 +92,9 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep(ws: Workspace, ks=SWEEP_KS, restarts: int = SWEEP_RESTARTS) -> DataFrame:
     """Elbow table: best-of-restarts inertia and sample silhouette per k."""
-    if ws.store.exists("kmeans_sweep"):
-        return ws.store.read("kmeans_sweep")
+    table = f"kmeans_sweep-{'-'.join(map(str, ks))}-{restarts}"
+    if ws.store.exists(table):
+        return ws.store.read(table)
     spark = ws.spark
     data = _vectors(ws).persist(StorageLevel.MEMORY_AND_DISK)
     plan = [(i, k, SEED + r) for i, (k, r) in enumerate((k, r) for k in ks for r in range(restarts))]
@@ -115,9 +116,9 @@ def sweep(ws: Workspace, ks=SWEEP_KS, restarts: int = SWEEP_RESTARTS) -> DataFra
                                                                 sample_labels).collect()}
     rows = [(k, meta[fid][1], float(inertia[fid]), sil.get(renum[fid])) for k, fid in sorted(best.items())]
     out = spark.createDataFrame(rows, "k int, restart int, inertia double, silhouette double")
-    ws.store.write("kmeans_sweep", out.coalesce(1))
+    ws.store.write(table, out.coalesce(1))
     data.unpersist()
-    return ws.store.read("kmeans_sweep")
+    return ws.store.read(table)
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,9 +126,8 @@ def kmeans_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return sweep(Workspace(spark, data_dir))
 
 
-def select_k(spark: SparkSession, data_dir: str, override: int = K) -> DataFrame:
-    """Best-silhouette k (ties to the smaller k) beside the chosen k and its score."""
-    s = kmeans_sweep(spark, data_dir)
+def choose_k(s: DataFrame, override: int = K) -> DataFrame:
+    """The k of a sweep with the best silhouette, ties to the smaller k, beside ``override`` and its score."""
     best = s.where(F.col("silhouette").isNotNull()).orderBy(F.desc("silhouette"), "k").limit(1)
     chosen = s.where(F.col("k") == override).select(F.col("k").alias("chosen_k"),
                                                     F.col("silhouette").alias("chosen_silhouette"))
@@ -137,6 +137,11 @@ def select_k(spark: SparkSession, data_dir: str, override: int = K) -> DataFrame
                     "chosen_silhouette"))
 
 
+def select_k(spark: SparkSession, data_dir: str, override: int = K) -> DataFrame:
+    """Best-silhouette k (ties to the smaller k) beside the chosen k and its score."""
+    return choose_k(kmeans_sweep(spark, data_dir), override)
+
+
 def _ward_leaves(ws: Workspace) -> DataFrame:
     return (sample_rows(_vectors(ws), "row_id", WARD_LEAVES, SEED)
             .select(F.col("position").cast("bigint").alias("leaf"), "row_id", "features"))
