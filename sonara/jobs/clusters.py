@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonara.operators import describe, hierarchy, kmeans
+from sonara.operators import describe, hierarchy, kmeans, seeding
 from sonara.operators.features import all_present, apply_scaler, scaler_params
 from sonara.operators.sample import seeded_sample as sample_rows
 from sonara.operators.silhouette import silhouette as silhouette_scores
@@ -60,6 +60,12 @@ def kmeans_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("row_id", "cluster")
 
 
+def spread_seeds(spark: SparkSession, data_dir: str, restarts: int = SWEEP_RESTARTS) -> DataFrame:
+    """Well-spread starting rows for each restart of the catalogue's k-means, and the inertia they leave."""
+    seeds = seeding.spread_seeds(_vectors(Workspace(spark, data_dir)), K, restarts, SEED)
+    return spark.createDataFrame(seeds, "restart int, position int, row_id bigint, inertia double")
+
+
 def kmeans_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cluster: seed row, size, inertia and mean raw tempo of the deterministic fit."""
     ws = Workspace(spark, data_dir)

@@ -1,8 +1,10 @@
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sonara.operators import describe, hierarchy, kmeans
+from sonara.operators import describe, hierarchy, kmeans, seeding
 from sonara.operators.sample import seeded_sample
 from sonara.operators.silhouette import silhouette
 
@@ -174,3 +176,22 @@ def test_fit_stops_when_no_row_changes_its_cluster(spark):
         means = np.array([X[label == c].mean(0) for c in range(len(fit.centroids))])
         assert fit.centroids == pytest.approx(means, abs=0.00501)
         assert inertia[fit.fit_id] == pytest.approx(d2.min(1).sum())
+
+
+def test_spread_seeds_equal_a_plain_loop(spark):
+    rng = np.random.default_rng(9)
+    x = np.vstack([rng.normal(c, 0.1, (40, 2)) for c in ((0, 0), (9, 0), (0, 9))] + [np.zeros((2, 2))])
+    want = []
+    for restart in range(4):
+        weight = np.ones(len(x))
+        for position in range(3):
+            u = [(int(hashlib.md5(f"42:{restart}:{position}:{i}".encode()).hexdigest()[:12], 16) + 0.5) / 2**48 for i in range(len(x))]
+            seed = min((-np.log(u[i]) / weight[i], i) for i in range(len(x)) if weight[i] > 0)[1]
+            apart = ((x - x[seed]) ** 2).sum(1)
+            weight = np.minimum(weight, apart) if position else apart
+            want.append((restart, position, seed, pytest.approx(weight.sum())))
+    got = seeding.spread_seeds(_vec_df(spark, x).repartition(3), 3, 4)
+    assert sorted(got, key=lambda r: r[:2]) == want
+    equal = _vec_df(spark, np.ones((5, 2)))  # after the first seed no row has a weight
+    assert [r[1] for r in seeding.spread_seeds(equal, 3, 2)] == [0, 0]
+    assert seeding.spread_seeds(equal.limit(0), 3, 2) == []

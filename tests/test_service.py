@@ -1,7 +1,7 @@
 """Searches, sessions and refreshes of the recommendation service, against brute force."""
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -174,3 +174,15 @@ def test_genre_distances(spark, sf_small, model):
     for (a, b), distance in got.items():
         assert distance == got[b, a] and abs(distance - np.linalg.norm(means[a] - means[b])) < 1e-9
         assert a != b or distance == 0
+
+
+def test_coverage_of_genres(spark, sf_small, model):
+    genre = dict(zip(model.row_id, model.genre))
+    lists = similarity.all_tracks_top10(spark, sf_small).collect()
+    times = Counter(r.row_id for r in lists)
+    same = Counter(genre[r.row_id] for r in lists if genre[r.row_id] == genre[r.query_row_id])
+    got = {r.genre: tuple(r)[1:] for r in groups.recommendation_coverage(spark, sf_small).collect()}
+    for name in set(genre.values()):
+        own = [times[i] for i, g in genre.items() if g == name]
+        assert got[name] == (len(own), sum(n > 0 for n in own), sum(own), max(own), same[name])
+    assert len(got) == len(set(genre.values())) and sum(r[2] for r in got.values()) == len(lists)
