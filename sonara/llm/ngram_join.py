@@ -284,15 +284,19 @@ def link_sets(ids: np.ndarray, sizes: np.ndarray, items: list[np.ndarray], perce
     return links
 
 
-def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """``u, v``: edges that connect exactly the sets connected by links."""
-    members = sets.join(groups, sets.set_id == groups.node).select(
-        "component", "set_id", "size", "items", (F.length("items") / 8).alias("n"))
+def _links(sets: DataFrame, groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """``u, v``: edges that connect exactly the sets connected by links.
+
+    Where each set goes is settled first, without its shingles, and written: Spark then knows how
+    large that table is, and moves the shingles once if it can broadcast it.
+    """
+    groups = scratch.keep(groups, "groups")
+    members = sets.select("set_id", (F.length("items") / 8).alias("n")).join(groups, F.col("set_id") == groups.node)
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_ITEMS).cast("int").alias("blocks"))
     placed = members.join(blocks, "component").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks").cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "set_id", "size", "items")
+        "set_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    placed = sets.join(scratch.keep(placed, "placed"), "set_id")
 
     def compare(table: pa.Table) -> pa.Table:
         items = [np.frombuffer(x.as_buffer(), "<u8") for x in table["items"]]
@@ -325,7 +329,7 @@ def ngram_jaccard_join(docs: DataFrame, words: int = 5, percent: int = 75) -> Da
     groups = connected_components(
         keys.join(hubs, "key").select(F.col("set_id").alias("u"), F.col("hub").alias("v")), scratch, "candidates")
     scratch.drop("keys")
-    linked = connected_components(_links(sets, groups, percent), scratch, "links")
+    linked = connected_components(_links(sets, groups, percent, scratch), scratch, "links")
     scratch.drop("sets")
     classes = scratch.keep(shingle_classes(docs, words), "classes")
     placed = classes.join(linked, classes.set_id == linked.node, "left").select(
