@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sonara.llm.vocabulary import SPLIT_PATTERN, read_ranks
 
 #: Bytes of words, and of pairs of tokens, that a worker remembers; when full, it starts afresh.
-REMEMBERED = 48_000_000
+REMEMBERED = 64_000_000
 ENTRY_BYTES = 100  # that a dict needs for an entry, about
 #: Longer words are encoded each time.
 REMEMBERED_LENGTH = 60
