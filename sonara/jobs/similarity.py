@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sonara.operators.neighbors import clean_hits, knn_join
 from sonara.operators.resolve import resolve_titles
-from sonara.plans import similarity
+from sonara.plans import catalog, refresh, similarity
 from sonara.plans.catalog import Workspace
 from sonara.sources.tables import read_table
 
@@ -57,15 +57,17 @@ def picked_rows(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFram
 
 def knn_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 31 nearest model rows of each picked row, the row itself included."""
-    rows = _model_rows(spark, data_dir)
-    hits = similarity.neighbours(rows, picked_rows(spark, data_dir, rows), 31)
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
+    hits = similarity.neighbours(rows, picked_rows(spark, data_dir, rows), 31, index=ws.neighbour_index())
     return hits.select(F.col("qid").alias("query_row_id"), "rank", "row_id", "distance")
 
 
 def neighbor_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw hits of :func:`knn_search` without the query's track, deduplicated."""
-    rows = _model_rows(spark, data_dir)
-    hits = similarity.neighbours(rows, picked_rows(spark, data_dir, rows), 31)
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
+    hits = similarity.neighbours(rows, picked_rows(spark, data_dir, rows), 31, index=ws.neighbour_index())
     meta = rows.select("row_id", "track_id", "track_name", "artist")
     cleaned = clean_hits(hits.select("qid", "row_id", "distance"), meta, n=31)
     return cleaned.select(F.col("qid").alias("query_row_id"), "rank", "row_id", "distance")
@@ -73,8 +75,9 @@ def neighbor_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every picked model row, with title, artist and genre."""
-    rows = _model_rows(spark, data_dir)
-    rec = similarity.recommend_rows(rows, picked_rows(spark, data_dir, rows), 10)
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
+    rec = similarity.recommend_rows(rows, picked_rows(spark, data_dir, rows), 10, ws.neighbour_index())
     return (rec.join(rows.select("row_id", "track_name", "artist", "genre"), "row_id")
             .select(F.col("qid").alias("picked_row_id"), "rank", "row_id", "track_name", "artist", "genre",
                     "distance"))
@@ -92,8 +95,9 @@ def session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_tracks_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations for every model row, computed in one batch."""
-    rows = _model_rows(spark, data_dir)
-    rec = similarity.recommend_rows(rows, rows.select("row_id"), 10)
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
+    rec = similarity.recommend_rows(rows, rows.select("row_id"), 10, ws.neighbour_index())
     return rec.select(F.col("qid").alias("query_row_id"), "rank", "row_id", "distance")
 
 
@@ -113,48 +117,28 @@ def embeddings_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select(F.col("qid").alias("vec_id"), "rank", F.col("cid").alias("neighbor_id"), "distance")
 
 
-def approx_similar_tracks(spark: SparkSession, data_dir: str, n: int = 10, tables: int = 4,
-                          projections: int = 2, levels: int = 8, seed: int = 42) -> DataFrame:
-    """Approximate ten recommendations for every model row by random-projection hashing.
+def approx_similar_tracks(spark: SparkSession, data_dir: str, n: int = 10, reach: float = 0.5) -> DataFrame:
+    """Approximate ten recommendations for every model row.
 
-    Each of ``tables`` hash tables projects the vectors on ``projections``
-    random directions and cuts each projection into ``2 * levels + 1``
-    buckets a quarter of its deviation wide around its mean (the outer
-    buckets are open), so
-    a table has a bounded number of buckets.  Within a bucket the exact
-    top-k is computed by the blocked kNN join; the tables' hits are merged,
-    and the usual cleanup keeps ``n``.  Rows that share no bucket with their
-    true neighbours miss them: that is the accuracy traded for speed.
+    A row searches the part of the index around it, and then only those parts that begin within
+    ``reach`` of the distance to its last hit.  Neighbours further off may be missed: that is the
+    accuracy traded for speed.
     """
-    import numpy as np
-    rows = _model_rows(spark, data_dir)
-    base = rows.select("row_id", "features")
-    dims = len(base.first()["features"])
-    rng = np.random.default_rng(seed)
-    dirs = rng.normal(size=(tables, projections, dims))
-    dirs /= np.linalg.norm(dirs, axis=2, keepdims=True)
-    projs = {}
-    for t in range(tables):
-        for j in range(projections):
-            projs[f"p{t}_{j}"] = sum(F.col("features").getItem(d) * F.lit(float(dirs[t, j, d]))
-                                     for d in range(dims))
-    proj = base.withColumns(projs).persist()
-    stats = proj.agg(*[F.stddev_pop(c).alias(c) for c in projs],
-                     *[F.avg(c).alias("m_" + c) for c in projs]).collect()[0]
-    span = 2 * levels + 1
-    hits = None
-    for t in range(tables):
-        key = F.lit(0)
-        for j in range(projections):
-            name = f"p{t}_{j}"
-            width = (stats[name] or 1.0) / 4 or 1.0
-            centred = F.col(name) - F.lit(float(stats["m_" + name] or 0.0))
-            level = F.least(F.lit(levels), F.greatest(F.lit(-levels), F.floor(centred / F.lit(width))))
-            key = key * F.lit(span) + (level + F.lit(levels))
-        keyed = proj.select("row_id", "features", key.cast("int").alias("bucket"))
-        h = knn_join(keyed, keyed, 3 * n + 1, bucket_col="bucket", dims=dims)
-        hits = h if hits is None else hits.unionByName(h)
-    best = hits.groupBy("qid", "cid").agg(F.min("distance").alias("distance"))
-    meta = rows.select("row_id", "track_id", "track_name", "artist")
-    cleaned = clean_hits(best.select("qid", F.col("cid").alias("row_id"), "distance"), meta, n=n)
-    return cleaned.select(F.col("qid").alias("query_row_id"), "rank", "row_id", "distance")
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
+    rec = similarity.recommend_rows(rows, rows.select("row_id"), n, ws.neighbour_index(), reach)
+    return rec.select(F.col("qid").alias("query_row_id"), "rank", "row_id", "distance")
+
+
+def recommend_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalogue tracks like each track that the update feed adds, before the next build.
+
+    Answers come from the saved model: its means and scales, its rows and its neighbour index.
+    """
+    ws = Workspace(spark, data_dir)
+    model = ws.model()
+    added = (refresh.deciding_updates(ws.table("listing_updates")).where("action = 'upsert'")
+             .join(ws.clean().select("track_id"), "track_id", "left_anti"))
+    new = catalog.with_features(catalog.model_rows(added), model.scaler)
+    return similarity.recommend_new(model.rows(), new.select("track_id", "track_name", "artist", "features"),
+                                    ws.neighbour_index())

@@ -5,14 +5,11 @@ Two entry points:
 * :func:`nearest` for one query vector: a scan that computes the distance in
   generated code and keeps a top-k per partition (``TakeOrderedAndProject``),
   so only k rows per partition are shuffled.
-* :func:`knn_join` for many queries: a banded block join.  Rows are cut into
-  bands along the coordinate with the largest variance; a gap on one
-  coordinate never exceeds the Euclidean distance, so a query only needs the
-  bands within its k-th-neighbour radius.  Phase 1 searches the query's own
-  band and yields an upper bound of that radius; phase 2 searches the
-  remaining bands inside the bound.  Every (band, hash sub-block, query
-  chunk) group holds a bounded number of rows, however skewed the bands are,
-  and a group returns only its per-query top-k, never all pairs.  The
+* :func:`knn_join` for many queries: a block join along a partition tree
+  (:mod:`sonara.operators.partition_tree`).  A query first searches the leaf around it, which
+  bounds its k-th distance, and then only the leaves whose box lies within that bound.
+  Every group of the join holds a bounded number of queries and candidates, however
+  skewed the data, and returns only its per-query top-k, never all pairs.  The
   result is exact: ties are broken by the smaller candidate id.
 """
 
@@ -22,11 +19,14 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonara.functions.expressions import euclidean
+from sonara.operators.partition_tree import (LEAF_ROWS, NeighbourIndex, build_index, finite, home, leaves_below,
+                                             leaves_within, matrix)
+from sonara.session import ensure_checkpoint_dir
 
 
 def nearest(candidates: DataFrame, query: Sequence[float], k: int, id_col: str = "row_id",
@@ -44,182 +44,147 @@ def nearest(candidates: DataFrame, query: Sequence[float], k: int, id_col: str =
     return top.select(F.row_number().over(w).cast("bigint").alias("rank"), id_col, "distance")
 
 
-def _axis_stats(candidates: DataFrame, vec_col: str, dims: int):
-    v = F.col(vec_col)
-    row = candidates.agg(*[F.var_pop(v.getItem(i)).alias(f"v{i}") for i in range(dims)],
-                         F.count(F.lit(1)).alias("n")).collect()[0]
-    variances = [row[f"v{i}"] or 0.0 for i in range(dims)]
-    axis = int(np.argmax(variances))
-    ext = candidates.agg(F.min(v.getItem(axis)).alias("lo"), F.max(v.getItem(axis)).alias("hi"),
-                         F.stddev_pop(v.getItem(axis)).alias("sd")).collect()[0]
-    return axis, ext["lo"], ext["hi"], ext["sd"] or 0.0, row["n"]
+def _block_search(dims: int, exclude_self: bool, chunk: int = 1024):
+    """Group function: exact per-query top-k of one block of queries and candidates.
 
-
-def _band_expr(p: Column, lo: float, width: float, bands: int) -> Column:
-    b = F.floor((p - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(F.lit(bands - 1), F.greatest(F.lit(0), b))
-
-
-def _map_lit(d: dict[int, int]) -> Column:
-    items = []
-    for key, value in sorted(d.items()):
-        items += [F.lit(int(key)), F.lit(int(value))]
-    return F.create_map(*items) if items else F.create_map(F.lit(0), F.lit(1))
-
-
-def _block_topk(k_default: int, exclude_self: bool, dims: int, chunk: int = 1024):
-    """Group function: exact per-query top-k of one (queries, candidates) block."""
-
-    def run(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"),
-                              "cid": pd.Series([], dtype="int64"),
-                              "distance": pd.Series([], dtype="float64")})
-        if qpdf.empty or cpdf.empty:
-            return empty
-        cids = cpdf["cid"].to_numpy(dtype=np.int64)
-        C = np.vstack(cpdf["cv"].to_numpy()).astype(np.float64)
-        out = []
-        for start in range(0, len(qpdf), chunk):
-            part = qpdf.iloc[start:start + chunk]
-            qids = part["qid"].to_numpy(dtype=np.int64)
-            ks = part["k"].to_numpy(dtype=np.int64) if "k" in part else np.full(len(part), k_default)
-            Q = np.vstack(part["qv"].to_numpy()).astype(np.float64)
-            # Squared differences added left to right, as the SQL form does.
-            diff = Q[:, 0, None] - C[None, :, 0]
-            d2 = diff * diff
-            for j in range(1, dims):
-                diff = Q[:, j, None] - C[None, :, j]
-                d2 += diff * diff
-            dist = np.sqrt(d2)
+    A matrix product finds the pairs that may be near enough, and only these are measured by
+    squared differences added left to right, as the SQL form does.
+    """
+    schema = pa.schema([("qid", pa.int64()), ("cid", pa.int64()), ("distance", pa.float64())])
+
+    def run(queries: pa.Table, candidates: pa.Table) -> pa.Table:
+        found = [schema.empty_table()]
+        if not len(queries) or not len(candidates):
+            return found[0]
+        ids, points = candidates["cid"].to_numpy(), matrix(candidates["cv"])
+        norms = (points * points).sum(1)
+        qids, ks, bounds, at = (queries["qid"].to_numpy(), queries["k"].to_numpy(), queries["bound"].to_numpy(),
+                                matrix(queries["qv"]))
+        for start in range(0, len(qids), chunk):
+            part = slice(start, start + chunk)
+            q, own, k, bound = at[part], qids[part], ks[part], bounds[part]
+            own_norms = (q * q).sum(1)
+            rough = own_norms[:, None] + norms - 2 * (q @ points.T)
             if exclude_self:
-                dist[qids[:, None] == cids[None, :]] = np.inf
-            kmax = int(min(ks.max(), len(cids)))
-            if kmax <= 0:
-                continue
-            # All entries not above each row's kmax-th smallest distance; ties
-            # at the threshold are kept and resolved by id below.
-            thr = np.partition(dist, kmax - 1, axis=1)[:, kmax - 1]
-            rows, cols = np.nonzero((dist <= thr[:, None]) & np.isfinite(dist))
-            d = dist[rows, cols]
-            c = cids[cols]
+                rough[own[:, None] == ids] = np.inf
+            limit = bound * bound
+            most = int(min(k.max(), len(ids)))
+            if most < len(ids):
+                # With a bound from elsewhere few rows qualify, and sorting out the rest is not worth it.
+                open_rows = np.nonzero(np.isinf(limit))[0]
+                if len(open_rows):
+                    limit[open_rows] = np.partition(rough[open_rows], most - 1, axis=1)[:, most - 1]
+            slack = 1e-12 * (own_norms + norms.max()) + 1e-9 * np.where(np.isinf(limit), 0, np.abs(limit))
+            rows, cols = np.nonzero((rough <= (limit + slack)[:, None]) & (rough < np.inf))
+            d = np.zeros(len(rows))
+            for j in range(dims):
+                step = q[rows, j] - points[cols, j]
+                d += step * step
+            d, c = np.sqrt(d), ids[cols]
+            near = d <= bound[rows]
+            rows, c, d = rows[near], c[near], d[near]
             order = np.lexsort((c, d, rows))
             rows, c, d = rows[order], c[order], d[order]
-            starts = np.searchsorted(rows, rows, side="left")
-            pos = np.arange(len(rows)) - starts
-            keep = pos < ks[rows]
-            out.append(pd.DataFrame({"qid": qids[rows[keep]], "cid": c[keep], "distance": d[keep]}))
-        return pd.concat(out, ignore_index=True) if out else empty
+            keep = np.arange(len(rows)) - np.searchsorted(rows, rows, side="left") < k[rows]
+            found.append(pa.table([own[rows[keep]], c[keep], d[keep]], schema=schema))
+        return pa.concat_tables(found)
 
     return run
 
 
-def knn_join(queries: DataFrame, candidates: DataFrame, k: int, *, query_id: str = "row_id",
+def knn_join(queries: DataFrame, candidates: DataFrame | NeighbourIndex, k: int, *, query_id: str = "row_id",
              cand_id: str = "row_id", vec_col: str = "features", dims: int | None = None,
-             k_col: str | None = None, exclude_self: bool = False, block_rows: int = 4096,
-             query_rows: int = 2048, bands: int | None = None,
-             bucket_col: str | None = None) -> DataFrame:
+             k_col: str | None = None, exclude_self: bool = False, block_rows: int = LEAF_ROWS,
+             query_rows: int = 8192, reach: float = 1.0) -> DataFrame:
     """Exact k nearest candidates of every query: ``(qid, rank, cid, distance)``.
 
     ``queries`` has ``query_id`` and ``vec_col``; ``candidates`` has
-    ``cand_id`` and ``vec_col`` (``array<double>`` of equal length, no
-    nulls).  ``k_col`` names a per-query k (at most ``k``).  With
+    ``cand_id`` and ``vec_col`` (arrays of equal length), or is a saved index of them.
+    Vectors that are null or hold null or non-finite components have no neighbours and are none.
+    ``k_col`` names a per-query k, of any size.  With
     ``exclude_self`` a candidate never matches a query of the same id.
 
-    With ``bucket_col`` (an int column on both sides, from a bounded set of
-    values) the search is restricted to candidates in the query's bucket:
-    the exact top-k within the bucket, which is how hashing-based
-    approximate search uses the same blocked join.
+    ``reach`` below 1 makes the search approximate: leaves further away than this share of the
+    distance reached at first are left out.
     """
-    if dims is None:
-        dims = len(candidates.select(vec_col).where(F.col(vec_col).isNotNull()).first()[0])
-    q = queries.select(F.col(query_id).cast("bigint").alias("qid"), F.col(vec_col).alias("qv"),
-                       (F.col(k_col) if k_col else F.lit(int(k))).cast("bigint").alias("k"),
-                       *([F.col(bucket_col).cast("int").alias("bucket")] if bucket_col else []))
-    c = candidates.select(F.col(cand_id).cast("bigint").alias("cid"), F.col(vec_col).alias("cv"),
-                          *([F.col(bucket_col).cast("int").alias("bucket")] if bucket_col else []))
-    schema = "qid long, cid long, distance double"
-    if bucket_col:
-        c = c.withColumnRenamed("bucket", "band")
-        q = q.withColumnRenamed("bucket", "band")
-        n_cand, lo = 1, 0.0
+    spark = queries.sparkSession
+    ensure_checkpoint_dir(spark)
+    empty = spark.createDataFrame([], "qid long, rank long, cid long, distance double")
+    held = []
+    if isinstance(candidates, NeighbourIndex):
+        index = candidates
     else:
-        axis, lo, hi, sd, n_cand = _axis_stats(candidates, vec_col, dims)
-    if n_cand == 0 or lo is None:
-        return q.sparkSession.createDataFrame([], schema + ", rank long").select(
-            "qid", "rank", "cid", "distance")
-    if not bucket_col:
-        q = q.withColumn("k", F.least("k", F.lit(n_cand)))
-        span = float(hi - lo)
-        if bands is None:
-            # At least an eighth of a deviation per band, and more bands as the
-            # table grows so that a band holds about one block of rows; capped so
-            # the band map stays a small literal.
-            by_spread = math.ceil(span / (sd / 8)) if sd > 0 else 1
-            by_size = math.ceil(n_cand / block_rows)
-            bands = 1 if span <= 0 or sd <= 0 else int(min(4096, max(1, by_spread, by_size)))
-        width = span / bands if span > 0 else 1.0
-        c = c.withColumn("band", _band_expr(F.col("cv").getItem(axis), lo, width, bands))
-        q = q.withColumn("p", F.col("qv").getItem(axis))
-        q = q.withColumn("band", _band_expr(F.col("p"), lo, width, bands))
-    # Both sides feed several planning counts and both search phases.
-    q = q.persist()
-    c = c.persist()
-    band_rows = {r["band"]: r["count"] for r in c.groupBy("band").count().collect()}
-    subs = {b: max(1, math.ceil(n / block_rows)) for b, n in band_rows.items()}
-    c = c.withColumn("sub", F.pmod(F.xxhash64("cid"), F.element_at(_map_lit(subs), F.col("band"))).cast("int"))
-    fn = _block_topk(k, exclude_self, dims)
-
-    def search(routed: DataFrame) -> DataFrame:
-        """routed: (qid, qv, k, band) -> per-block top-k rows."""
-        per_band = {r["band"]: r["count"] for r in routed.groupBy("band").count().collect()}
-        per_band = {b: n for b, n in per_band.items() if b in subs}
-        if not per_band:
-            return q.sparkSession.createDataFrame([], schema)
-        chunks = {b: max(1, math.ceil(n / query_rows)) for b, n in per_band.items()}
-        rq = (routed.where(F.col("band").isin(list(per_band)))
-              .withColumn("sub", F.explode(F.sequence(
-                  F.lit(0), F.element_at(_map_lit(subs), F.col("band")) - 1)))
-              .withColumn("chunk", F.pmod(F.xxhash64("qid"),
-                                          F.element_at(_map_lit(chunks), F.col("band"))).cast("int")))
-        rc = (c.where(F.col("band").isin(list(per_band)))
-              .withColumn("chunk", F.explode(F.sequence(
-                  F.lit(0), F.element_at(_map_lit(chunks), F.col("band")) - 1))))
-        keys = ["band", "sub", "chunk"]
-        return (rq.select(*keys, "qid", "qv", "k").groupBy(*keys)
-                .cogroup(rc.select(*keys, "cid", "cv").groupBy(*keys))
-                .applyInPandas(fn, schema))
+        if dims is None:
+            first = candidates.select(vec_col).where(F.col(vec_col).isNotNull()).first()
+            if first is None:
+                return empty
+            dims = len(first[0])
+        index = build_index(candidates, cand_id, vec_col, dims, block_rows)
+        index.rows = index.rows.persist()
+        held.append(index.rows)
+    tree = index.tree()
+    if tree is None:
+        for df in held:
+            df.unpersist()
+        return empty
+    dims, total = tree.low.shape[1], int(tree.rows[1])
+    wanted = F.least((F.col(k_col) if k_col else F.lit(int(k))).cast("bigint"), F.lit(total))
+    q = queries.select(F.col(query_id).cast("bigint").alias("qid"), F.col(vec_col).cast("array<double>").alias("qv"),
+                       wanted.alias("k")).where(finite("qv") & (F.col("k") > 0))
+    # Leaves that are much fuller than a block are searched in several ones.
+    full = [(int(n), math.ceil(int(tree.rows[n]) / block_rows)) for n in np.nonzero(tree.rows > 2 * block_rows)[0]
+            if n >= len(tree.rows) // 2]
+    blocks = spark.createDataFrame(full, "leaf int, blocks int")
+    run = _block_search(dims, exclude_self)
+
+    def route(batches):
+        """Queries with the leaves to search: around the query at first, then all others within its bound."""
+        for batch in batches:
+            for start in range(0, len(batch), 512):
+                part = batch.slice(start, 512)
+                points, need = matrix(part["qv"]), part["k"].to_numpy() + int(exclude_self)
+                node, height = home(tree, points, need)
+                if "bound" in part.schema.names:
+                    bound = part["bound"].to_numpy()
+                    # A little wider, so that rounding cannot hide a tie on the side of a box.
+                    rows, leaf = leaves_within(tree, points, bound * reach * (1 + 1e-9) + 1e-12 * np.abs(points).max(1))
+                    other = leaf >> height[rows] != node[rows]
+                    rows, leaf = rows[other], leaf[other]
+                else:
+                    bound = np.full(len(part), np.inf)
+                    rows, leaf = leaves_below(tree, node, height)
+                taken = pa.array(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(leaf, pa.int32()), *(part[c].take(taken) for c in ("qid", "qv", "k")), pa.array(bound[rows])],
+                    ["leaf", "qid", "qv", "k", "bound"])
+
+    def search(asked: DataFrame) -> DataFrame:
+        """Top-k of every query in each of its leaves; each block has a bounded number of rows on both sides."""
+        routed = asked.mapInArrow(route, "leaf int, qid long, qv array<double>, k long, bound double").persist()
+        held.append(routed)
+        load = routed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / query_rows).cast("int").alias("chunks"))
+        plan = F.broadcast(load.join(F.broadcast(blocks), "leaf", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))))
+        left = (routed.join(plan, "leaf").withColumn("chunk", F.pmod(F.xxhash64("qid"), "chunks").cast("int"))
+                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        right = (index.rows.join(plan, "leaf").withColumn("block", F.pmod(F.xxhash64("cid"), "blocks").cast("int"))
+                 .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+        keys = ["leaf", "block", "chunk"]
+        return (left.select(*keys, "qid", "qv", "k", "bound").groupBy(*keys)
+                .cogroup(right.select(*keys, "cid", "cv").groupBy(*keys))
+                .applyInArrow(lambda a, b: run(a, b), "qid long, cid long, distance double"))
 
     def best(hits: DataFrame) -> DataFrame:
-        w = Window.partitionBy("qid").orderBy("distance", "cid")
-        return hits.withColumn("rank", F.row_number().over(w).cast("bigint"))
-
-    if bucket_col:
-        within = best(search(q.select("qid", "qv", "k", "band")))
-        return (within.join(q.select("qid", "k"), "qid").where(F.col("rank") <= F.col("k"))
-                .select("qid", "rank", "cid", "distance"))
-    # Phase 1: own band.
-    first = best(search(q.select("qid", "qv", "k", "band"))).persist()
-    bound = (first.join(q.select("qid", "k", "p", "band"), "qid", "right")
-             .groupBy("qid", "k", "p", "band")
-             .agg(F.max(F.when(F.col("rank") == F.col("k"), F.col("distance"))).alias("u")))
-    # Phase 2: the other bands that can hold a row within the bound; all
-    # bands when the own band held fewer than k rows.
-    # A little wider, so that rounding cannot hide a tie on a band's edge;
-    # the final top-k removes what is too much.
-    reach_u = F.col("u") * (1 + 1e-9) + F.abs("p") * 1e-12
-    lo_b = F.when(F.col("u").isNull(), F.lit(0)).otherwise(
-        _band_expr(F.col("p") - reach_u, lo, width, bands))
-    hi_b = F.when(F.col("u").isNull(), F.lit(bands - 1)).otherwise(
-        _band_expr(F.col("p") + reach_u, lo, width, bands))
-    reach = (bound.withColumn("b", F.explode(F.sequence(lo_b, hi_b)))
-             .where(F.col("b") != F.col("band"))
-             .join(q.select("qid", "qv"), "qid")
-             .select("qid", "qv", "k", F.col("b").alias("band")))
-    second = search(reach)
-    merged = best(first.select("qid", "cid", "distance").unionByName(second))
-    kk = F.col("k")
-    out = (merged.join(q.select("qid", "k"), "qid").where(F.col("rank") <= kk)
-           .select("qid", "rank", "cid", "distance"))
+        order = Window.partitionBy("qid").orderBy("distance", "cid")
+        return (hits.withColumn("rank", F.row_number().over(order).cast("bigint")).join(q.select("qid", "k"), "qid")
+                .where(F.col("rank") <= F.col("k")))
+
+    near = best(search(q)).persist()
+    held.append(near)
+    bound = near.groupBy("qid").agg(F.max(F.when(F.col("rank") == F.col("k"), F.col("distance"))).alias("bound"))
+    further = search(q.join(bound, "qid", "left").withColumn("bound", F.coalesce("bound", F.lit(float("inf")))))
+    out = best(near.select("qid", "cid", "distance").unionByName(further)).select("qid", "rank", "cid", "distance").checkpoint()
+    for df in held:
+        df.unpersist()
     return out
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sonara.operators import clean, features, kmeans
 from sonara.operators.describe import name_clusters, profile
+from sonara.operators.partition_tree import NODES, ROWS, NeighbourIndex, build_index
 from sonara.plans import music
 from sonara.session import ensure_checkpoint_dir
 from sonara.sources.schemas import CATALOG, CATALOG_COLUMNS, CLUSTERED_CATALOG
@@ -153,6 +154,13 @@ class Workspace:
             build_model(self.clustered()).save(folder)
         return SimilarityModel.load(self.spark, folder)
 
+    def neighbour_index(self) -> NeighbourIndex:
+        """Partition tree over the model's vectors, built once and saved beside the model."""
+        if not self.store.exists("neighbours"):
+            index = build_index(self.model().features, "row_id", "features", len(music.DISTANCE))
+            self.store.write_many("neighbours", {"rows": index.rows, "nodes": index.nodes})
+        return NeighbourIndex(self.store.read("neighbours", ROWS, "rows"), self.store.read("neighbours", NODES, "nodes"))
+
     def text_index(self, kind: str):
         """Search index over the model's titles (``"titles"``) or display labels (``"labels"``).
 

@@ -1,6 +1,7 @@
 """Similarity search over the saved model: "which tracks are most like this one?"
 
-Single queries scan the catalogue once; batches use the banded kNN join.  The
+Single queries scan the catalogue once; batches use the kNN join over the
+saved neighbour index, where one is given.  The
 search always covers the whole catalogue; clusters only decorate the output.
 Per query, ``3n + 1`` neighbours are fetched, the query row and its own track
 are removed, hits are deduplicated by track id and by (title, artist), and the
@@ -16,6 +17,7 @@ from sonara.functions.expressions import display_label, round_half_even
 from sonara.operators.features import mean_vectors
 from sonara.operators.neighbors import clean_hits, knn_join, nearest
 from sonara.operators.ordering import with_position
+from sonara.operators.partition_tree import NeighbourIndex
 from sonara.operators.resolve import TextIndex, resolve_titles, substring_matches
 
 RESULT_COLUMNS = ["rank", "track_name", "artist", "genre", "cluster", "cluster_name", "distance"]
@@ -82,16 +84,21 @@ def recommend(rows: DataFrame, title: str, n: int = DEFAULT_N) -> DataFrame:
     return present(recommend_by_row(rows, row_id, n))
 
 
-def neighbours(rows: DataFrame, queries: DataFrame, k: int, k_col: str | None = None) -> DataFrame:
-    """Exact k nearest model rows of each query row: ``(qid, rank, row_id, distance)``."""
+def neighbours(rows: DataFrame, queries: DataFrame, k: int, k_col: str | None = None,
+               index: NeighbourIndex | None = None, reach: float = 1.0) -> DataFrame:
+    """Exact k nearest model rows of each query row: ``(qid, rank, row_id, distance)``.
+
+    ``index`` is a saved index of ``rows``; ``reach`` below 1 makes the search approximate.
+    """
     q = queries.join(rows.select("row_id", "features"), "row_id")
-    hits = knn_join(q, rows.select("row_id", "features"), k, k_col=k_col)
+    hits = knn_join(q, index or rows.select("row_id", "features"), k, k_col=k_col, reach=reach)
     return hits.withColumnRenamed("cid", "row_id")
 
 
-def recommend_rows(rows: DataFrame, query_rows: DataFrame, n: int = DEFAULT_N) -> DataFrame:
+def recommend_rows(rows: DataFrame, query_rows: DataFrame, n: int = DEFAULT_N,
+                   index: NeighbourIndex | None = None, reach: float = 1.0) -> DataFrame:
     """``n`` recommendations for each query row id: ``(qid, rank, row_id, distance)``."""
-    hits = neighbours(rows, query_rows.select("row_id").distinct(), 3 * n + 1)
+    hits = neighbours(rows, query_rows.select("row_id").distinct(), 3 * n + 1, index=index, reach=reach)
     meta = rows.select("row_id", "track_id", "track_name", "artist")
     return (clean_hits(hits.select("qid", "row_id", "distance"), meta, n=n)
             .select("qid", "rank", "row_id", "distance"))
@@ -110,7 +117,8 @@ def label_targets(rows: DataFrame) -> DataFrame:
         F.col("position").alias("tid"), F.lower("label").alias("ct"), "label", "row_id")
 
 
-def answer_lists(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None) -> tuple[DataFrame, DataFrame]:
+def answer_lists(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None,
+                 near: NeighbourIndex | None = None) -> tuple[DataFrame, DataFrame]:
     """Resolve title requests and search once per distinct ``(row, n)``.
 
     Returns the ``requests`` with ``n`` filled in and ``qrow``, the row that the title means
@@ -123,7 +131,7 @@ def answer_lists(rows: DataFrame, requests: DataFrame, index: TextIndex | None =
     fetch = (pairs.groupBy("qrow").agg(F.max(F.greatest(F.col("n"), F.lit(0)) * 3 + 1).alias("k"))
              .withColumnRenamed("qrow", "row_id"))
     kmax = fetch.agg(F.max("k")).collect()[0][0] or 1
-    hits = neighbours(rows, fetch, int(kmax), k_col="k")
+    hits = neighbours(rows, fetch, int(kmax), k_col="k", index=near)
     per_pair = (pairs.join(hits.withColumnRenamed("qid", "qrow"), "qrow")
                 .where(F.col("rank") <= F.col("n") * 3 + 1)
                 .select("qrow", "n", "row_id", "distance"))
@@ -132,14 +140,15 @@ def answer_lists(rows: DataFrame, requests: DataFrame, index: TextIndex | None =
     return rq, cleaned.select("qrow", "n", "rank", "row_id", "distance")
 
 
-def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None) -> DataFrame:
+def answer_requests(rows: DataFrame, requests: DataFrame, index: TextIndex | None = None,
+                    near: NeighbourIndex | None = None) -> DataFrame:
     """Answer deduplicated title requests ``(request_id, title, n)``.
 
     Unknown or null titles give one ``not_found`` row; the batch never fails.
     Titles are resolved once per distinct text (through ``index`` when
-    given) and the neighbour search runs once per distinct (row, n).
+    given) and the neighbour search runs once per distinct (row, n), over ``near`` when given.
     """
-    rq, lists = answer_lists(rows, requests.select("request_id", "title", "n"), index)
+    rq, lists = answer_lists(rows, requests.select("request_id", "title", "n"), index, near)
     found = ["track_name", "artist", "genre", "cluster", "cluster_name"]
     detail = lists.join(rows.select("row_id", *found), "row_id")
     status = F.when(F.col("qrow").isNull(), "not_found").otherwise("ok")
@@ -185,6 +194,24 @@ def profile_recommendations(rows: DataFrame, picks: DataFrame, key: str, n: int
         key, "rank", "row_id", "distance")
 
 
+def recommend_new(rows: DataFrame, new: DataFrame, index: NeighbourIndex, n: int = DEFAULT_N) -> DataFrame:
+    """The ``n`` model rows nearest each track that is not in the model yet.
+
+    ``new`` has ``track_id, track_name, artist`` and ``features`` on the model's scale.  A model
+    row with the same title and artist is the same song and is left out; the model has at most
+    one.  New tracks never recommend each other, so each one's rows stand on their own.
+    """
+    numbered = with_position(new, "track_id", name="qid").checkpoint()
+    hits = knn_join(numbered.select("qid", "features"), index, n + 1, query_id="qid")
+    song = numbered.select("qid", "track_id", F.col("track_name").alias("new_name"), F.col("artist").alias("new_artist"))
+    found = (hits.select("qid", F.col("cid").alias("row_id"), "distance").join(song, "qid")
+             .join(rows.select("row_id", "track_name", "artist", "genre"), "row_id")
+             .where(~(F.col("track_name").eqNullSafe(F.col("new_name")) & F.col("artist").eqNullSafe(F.col("new_artist")))))
+    order = Window.partitionBy("track_id").orderBy("distance", "row_id")
+    return found.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= n).select(
+        "track_id", "rank", "row_id", "track_name", "artist", "genre", "distance")
+
+
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pairs found in only one of two sets of lists ``track_id, similar_track_id, rank``."""
     pair = ["track_id", "similar_track_id"]
