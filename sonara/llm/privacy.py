@@ -34,6 +34,8 @@ TERM = r"(?<=[^\p{L}\p{N}])\p{L}{3,}+(?=[^\p{L}\p{N}])"
 SUPPORT = 3
 #: Shares of an entity's information from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
+#: Entities of a document that one task compares with its terms.
+BLOCK = 500
 #: Copied passages that may be sent to every task; more are joined by shuffling.
 BROADCAST_PASSAGES = 500_000
 
@@ -122,12 +124,23 @@ def personal_data(docs: DataFrame) -> DataFrame:
         "doc_id", "text_hash", "passage", "found", F.when(F.size("found") > 0, text).alias("text"))
 
 
+def _same_places(rows: DataFrame, item: str, count: str) -> DataFrame:
+    """``item, count, places``: items with equal ``places`` are in exactly the same documents."""
+    def total(seed: int) -> Column:
+        return F.sum(F.xxhash64("doc_id", "text_hash", F.lit(seed)).cast("decimal(20,0)")).cast("string")
+    return rows.groupBy(item).agg(F.min(count).alias(count), total(1).alias("a"), total(2).alias("b")).select(
+        item, count, F.md5(F.concat_ws(":", "a", "b", F.round(count, 5).cast("string"))).alias("places"))
+
+
 def revealing_terms(docs: DataFrame, found: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id, text_hash, general, removed``: terms that give away an entity of the document.
 
     ``general`` has all of them, ``removed`` those above ``REMOVE``.  Probabilities are shares
     of documents, and copies of one passage count as one document together.  A term in too
     many documents cannot disclose enough, so only rarer ones are paired with entities.
+    Entities that are in exactly the same documents are alike to every term, and so are such
+    terms to every entity, so only one of each kind is paired: a list of people that is found in
+    several documents gives a single pair and not a pair for each address and name.
     """
     copies = found.groupBy("passage").agg(F.count("*").alias("copies"))
     n = max(2, copies.count())
@@ -140,7 +153,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, scratch: Scratch) -> Data
 
     enough = SUPPORT - 1e-6  # sums of fractions
     holders = weighed(found.where("text is not null"))
-    values = holders.select("doc_id", "text_hash", "weight", F.explode(F.array_distinct("found.value")).alias("value"))
+    blocks = F.ceil(F.size(F.array_distinct("found.value")) / BLOCK).cast("int").alias("blocks")
+    values = holders.select("doc_id", "text_hash", "weight", blocks, F.explode(F.array_distinct("found.value")).alias("value"))
     entities = scratch.keep(values.groupBy("value").agg(F.sum("weight").alias("with_value")).where(
         (F.col("with_value") >= enough) & (F.col("with_value") < n - 0.5)), "entities")
 
@@ -148,21 +162,37 @@ def revealing_terms(docs: DataFrame, found: DataFrame, scratch: Scratch) -> Data
         """Documents that a term may be in to disclose enough if it is wherever the entity is."""
         return F.pow(with_value, F.lit(GENERALISE)) * n ** (1 - GENERALISE) * (1 + 1e-6)
 
-    limit = entities.agg(most(F.max("with_value"))).first()[0] or 0.0
+    limit = entities.agg(most(F.max("with_value"))).first()[0]
+    if limit is None:  # no entity is in enough documents
+        return docs.sparkSession.createDataFrame([], found.select("doc_id", "text_hash").schema.add(
+            "general", "array<string>").add("removed", "array<string>"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     with_term = (weighed(docs.select(passage(text).alias("passage"), terms_of(text).alias("terms")))
                  .select("weight", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("weight").alias("with_term"))
                  .where(F.col("with_term").between(enough, limit) & F.col("term").rlike(r"^\p{L}{3,}$")))
-    terms = (holders.select("doc_id", "text_hash", "weight", F.explode(terms_of(F.col("text"))).alias("term"))
-             .join(with_term, "term").groupBy("doc_id", "text_hash", "term", "with_term").agg(F.sum("weight").alias("weight")))
-    met = scratch.keep(values.drop("weight").distinct().join(entities, "value").join(terms, ["doc_id", "text_hash"])
-                       .where(F.col("with_term") <= most(F.col("with_value"))), "met")
+    doc = ["doc_id", "text_hash"]
+    terms = scratch.keep(
+        holders.select(*doc, "weight", blocks, F.explode(terms_of(F.col("text"))).alias("term")).join(with_term, "term")
+        .groupBy(*doc, "blocks", "term", "with_term").agg(F.sum("weight").alias("weight")), "terms")
+    values = values.select(*doc, "blocks", "value").distinct().join(entities, "value")
+    # One row for all entities, and for all terms, of a document that are in the same documents.
+    placed = terms.join(_same_places(terms, "term", "with_term").select("term", F.col("places").alias("term_places")), "term")
+    asked = scratch.keep(
+        values.join(_same_places(values, "value", "with_value").select("value", F.col("places").alias("value_places")), "value")
+        .groupBy(*doc, "blocks", "value_places").agg(F.min("with_value").alias("with_value"))
+        .withColumn("block", F.pmod(F.xxhash64("value_places"), "blocks").cast("int")).drop("blocks"), "asked")
+    offered = (placed.groupBy(*doc, "blocks", "term_places").agg(F.min("with_term").alias("with_term"), F.min("weight").alias("weight"))
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks"))
     mutual = F.log(F.col("both") * n / (F.col("with_value") * F.col("with_term")))
-    revealing = (met.groupBy("value", "term", "with_value", "with_term").agg(F.sum("weight").alias("both"))
-                 .where(F.col("both") >= enough)
-                 .select("value", "term", (mutual / -F.log(F.col("with_value") / n)).alias("disclosure"))
-                 .where(F.col("disclosure") >= GENERALISE))
-    return met.join(revealing, ["value", "term"]).groupBy("doc_id", "text_hash").agg(
+    revealing = scratch.keep(
+        asked.join(offered, [*doc, "block"]).where(F.col("with_term") <= most(F.col("with_value")))
+        .groupBy("value_places", "term_places").agg(F.sum("weight").alias("both"), F.min("with_value").alias("with_value"),
+                                                    F.min("with_term").alias("with_term"))
+        .where(F.col("both") >= enough)
+        .select("value_places", "term_places", (mutual / -F.log(F.col("with_value") / n)).alias("disclosure"))
+        .where(F.col("disclosure") >= GENERALISE), "revealing")
+    told = asked.join(revealing, "value_places").groupBy(*doc, "term_places").agg(F.max("disclosure").alias("disclosure"))
+    return placed.join(told, [*doc, "term_places"]).groupBy(*doc).agg(
         F.collect_set("term").alias("general"),
         F.collect_set(F.when(F.col("disclosure") >= REMOVE, F.col("term"))).alias("removed"))
 

@@ -80,3 +80,16 @@ def test_terms_far_from_the_address(spark):
     assert "Copied passage" in got[12]
     assert all("Marlowe" not in got[i] for i in range(24, 34))
     assert all(got[i] == rows[i] for i in range(34, len(rows)))
+
+
+def test_long_contact_lists(spark):
+    # Invented people: three letters list them, each in another order, so each name gives away every address.
+    names = ["".join("abcdefghij"[int(c)] for c in f"{i:06d}") for i in range(1500)]
+    rng = random.Random(4)
+    rows = [" ".join(f"{name} {name}@mail.org" for name in rng.sample(names, len(names))) for _ in range(3)]
+    rows += [" ".join(rng.choice(["red", "blue", "old", "new"]) for _ in range(20)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    scratch = privacy.Scratch(spark, "test")
+    got = privacy.revealing_terms(docs, scratch.keep(privacy.personal_data(docs), "found"), scratch).collect()
+    assert [r.doc_id for r in sorted(got)] == [0, 1, 2]
+    assert all(sorted(r.general) == names for r in got)
