@@ -164,8 +164,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame, scratch: Scratch) -> Data
 
     limit = entities.agg(most(F.max("with_value"))).first()[0]
     if limit is None:  # no entity is in enough documents
-        return docs.sparkSession.createDataFrame([], found.select("doc_id", "text_hash").schema.add(
-            "general", "array<string>").add("removed", "array<string>"))
+        nothing = F.lit(None).cast("array<string>")
+        return found.where("false").select("doc_id", "text_hash", nothing.alias("general"), nothing.alias("removed"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     with_term = (weighed(docs.select(passage(text).alias("passage"), terms_of(text).alias("terms")))
                  .select("weight", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("weight").alias("with_term"))
