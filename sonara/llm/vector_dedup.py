@@ -5,6 +5,9 @@ Vectors close to a cut go to both sides (spill), so that similar ones are seldom
 several trees make up for what one of them parts.  Only vectors that share a leaf are
 compared, with exact cosines; linked vectors are then united into groups.
 
+A vector is sent once to each region that it reaches.  A region is a node some cuts above the
+leaves; its task makes these last cuts itself, so that their wide overlap costs no shuffle.
+
 The trees are fitted on a bounded sample.  A group of very many near vectors cannot be cut, so
 its leaf is dealt out to tasks in pairs of blocks.  The links of such a group are counted where
 they are found, and only as many of them are passed on as hold the group together.
@@ -23,16 +26,19 @@ from pyspark.sql import functions as F
 from sonara.llm.components import connected_components
 from sonara.llm.scratch import Scratch
 
-TREES = 6
-#: Half-width of the overlap at a cut, in standard deviations of the projected difference
-#: of two vectors whose cosine is just the threshold.
-SPILL = 0.75
+TREES = 2
+#: Half-width of the overlap at a cut between regions and at one within them, in standard
+#: deviations of the projected difference of two vectors whose cosine is just the threshold.
+SPILLS = (0.35, 0.6)
 #: Vectors that are compared with each other at once, and usual size of a leaf.
 LEAF = 1_000
-TASK = 8_000
+TASK = 2_000
+#: Cuts within a region, and the most numbers that its vectors may hold before cuts are left out.
+INNER = 5
+REGION_VALUES = 8_000_000
 #: Places tried for a cut, as shares of the vectors below it.
 CUTS = (0.5, 0.3, 0.7, 0.15, 0.85)
-#: Largest sample for fitting the trees; every vector is routed and compared.
+#: Usual size of the sample for fitting the trees; every vector is routed and compared.
 SAMPLE = 50_000
 
 
@@ -40,12 +46,15 @@ class Top(NamedTuple):
     """All trees: node n of a tree has the children 2n + 1 and 2n + 2."""
 
     depth: int
+    inner: int  # how many of the cuts, the last ones, lie within a region
     directions: np.ndarray  # tree, node, dimension
     cuts: np.ndarray  # tree, node
 
 
-def margin(dimensions: int, cosine: float) -> float:
-    return SPILL * np.sqrt((2 - 2 * cosine) / dimensions)
+def margins(top: Top, cosine: float) -> np.ndarray:
+    """Half-width of the overlap at each level of cuts."""
+    spills = np.repeat(SPILLS, (top.depth - top.inner, top.inner))
+    return spills * np.sqrt((2 - 2 * cosine) / top.directions.shape[2])
 
 
 def fit_top(sample: np.ndarray, depth: int, cosine: float, seed: int = 1) -> Top:
@@ -54,7 +63,8 @@ def fit_top(sample: np.ndarray, depth: int, cosine: float, seed: int = 1) -> Top
     A cut must not have too many vectors close to it, as these go to both sides.  Where each
     place would tear a dense group, all vectors stay on the low side.
     """
-    spill = margin(sample.shape[1], cosine)
+    dimensions = sample.shape[1]
+    spill = max(SPILLS) * np.sqrt((2 - 2 * cosine) / dimensions)
     rng = np.random.default_rng(seed)
     nodes = 2 ** depth - 1
     directions = rng.normal(size=(TREES, nodes, sample.shape[1]))
@@ -72,14 +82,16 @@ def fit_top(sample: np.ndarray, depth: int, cosine: float, seed: int = 1) -> Top
                     cuts[tree, node] = cut
                     break
             held[2 * node + 1], held[2 * node + 2] = rows[place <= cuts[tree, node]], rows[place > cuts[tree, node]]
-    return Top(depth, directions, cuts)
+    inner = min(INNER, depth // 2, max(0, int(np.log2(REGION_VALUES / (TASK * dimensions)))))
+    return Top(depth, inner, directions, cuts)
 
 
-def route(units: np.ndarray, top: Top, tree: int, spill: float) -> tuple[np.ndarray, np.ndarray]:
+def route(units: np.ndarray, top: Top, tree: int, spills: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers and the leaves they reach; a row near a cut reaches several."""
     rows, nodes = np.arange(len(units)), np.zeros(len(units), int)
-    for _ in range(top.depth):
-        place = np.einsum("ij,ij->i", units[rows], top.directions[tree, nodes]) - top.cuts[tree, nodes]
+    places = units @ top.directions[tree].T - top.cuts[tree]
+    for spill in spills:
+        place = places[rows, nodes]
         low, high = place <= spill, place > -spill
         rows, nodes = np.r_[rows[low], rows[high]], np.r_[2 * nodes[low] + 1, 2 * nodes[high] + 2]
     return rows, nodes
@@ -125,7 +137,7 @@ def _matrix(column: pa.ChunkedArray | pa.Array, fill: float = 0.0) -> np.ndarray
 
 def _unit_vectors(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """Unit vectors as matrix rows; shorter vectors get zeros at the end."""
-    out = _matrix(column)
+    out = _matrix(column).astype(float)
     out /= np.abs(out).max(axis=1, keepdims=True)
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
@@ -138,62 +150,86 @@ def _links(vectors: DataFrame, cosine: float) -> DataFrame:
     """
     count = vectors.count()
     depth = max(0, int(np.ceil(np.log2(max(1, count) / TASK))))
-    sample = vectors.orderBy(F.xxhash64("id")).limit(SAMPLE).select("embedding").toArrow()["embedding"] if depth else None
-    top = fit_top(_unit_vectors(sample), min(depth, int(np.log2(sample.length() / 16))), cosine) if depth else None
+    drawn = vectors.where(F.pmod(F.xxhash64("id"), F.lit(count)) < SAMPLE).select("embedding")
+    sample = drawn.toArrow()["embedding"] if depth else None
+    top = fit_top(_unit_vectors(sample), min(depth, int(np.log2(max(16, len(sample)) / 16))), cosine) if depth else None
 
-    def leaves_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_of(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers, ascending, and the leaves that they reach in all trees."""
-        if not top or not len(batch):
-            return np.arange(len(batch)), np.zeros(len(batch), int)
-        units = _unit_vectors(batch["embedding"])
+        if not top or not len(units):
+            return np.arange(len(units)), np.zeros(len(units), int)
         fitted = np.zeros((len(units), top.directions.shape[2]))
         shared = min(fitted.shape[1], units.shape[1])
         fitted[:, :shared] = units[:, :shared]
-        found = [route(fitted, top, tree, margin(fitted.shape[1], cosine)) for tree in range(TREES)]
-        rows = np.concatenate([r for r, _ in found])
-        leaves = np.concatenate([(tree << top.depth + 1) + n for tree, (_, n) in enumerate(found)])
+        rows, leaves = [], []
+        for a in range(0, len(units), LEAF):
+            for tree in range(TREES):
+                reached, nodes = route(fitted[a:a + LEAF], top, tree, margins(top, cosine))
+                rows.append(reached + a)
+                leaves.append((tree << top.depth + 1) + nodes)
+        rows, leaves = np.concatenate(rows), np.concatenate(leaves)
         order = np.argsort(rows, kind="stable")
         return rows[order], leaves[order]
 
+    def region_of(leaves: np.ndarray) -> np.ndarray:
+        if not top:
+            return leaves
+        tree, node = leaves >> top.depth + 1, leaves & (2 << top.depth) - 1
+        return (tree << top.depth + 1) + (node + 1 >> top.inner) - 1
+
+    def regions_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Row numbers, ascending, and the regions that they reach, each once."""
+        rows, leaves = leaves_of(_unit_vectors(batch["embedding"]))
+        both = np.unique(rows.astype(np.int64) << 32 | region_of(leaves))
+        return both >> 32, both & 0xFFFFFFFF
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves = leaves_of(batch)
-            keys, n = np.unique(np.c_[leaves, batch["size"].to_numpy()[rows]], axis=0, return_counts=True)
+            rows, regions = regions_of(batch)
+            keys, n = np.unique(np.c_[regions, batch["size"].to_numpy()[rows]], axis=0, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys[:, 0], pa.int32()), pa.array(keys[:, 1], pa.int32()),
-                                              pa.array(n, pa.int64())], ["leaf", "size", "n"])
+                                              pa.array(n, pa.int64())], ["region", "size", "n"])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, leaves = leaves_of(batch)
-            ends = np.searchsorted(rows, np.arange(len(batch) + 1))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaves, pa.int32()))
+            rows, regions = regions_of(batch)
             for a in range(0, len(rows), 10_000):
                 part = pa.array(rows[a:a + 10_000])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves[a:a + 10_000], pa.int32()), lists.take(part), *(batch[c].take(part) for c in (
-                        "size", "id", "copies", "embedding"))], ["leaf", "leaves", "size", "id", "copies", "embedding"])
+                    [pa.array(regions[a:a + 10_000], pa.int32()), *(batch[c].take(part) for c in (
+                        "size", "id", "copies", "embedding"))], ["region", "size", "id", "copies", "embedding"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        leaf, _, low, high = (k.as_py() for k in key)
-        units, leaves = _unit_vectors(table["embedding"]), _matrix(table["leaves"], -1)
+        region, _, low, high = (k.as_py() for k in key)
+        units = _unit_vectors(table["embedding"])
+        single = units.astype(np.float32)
+        surely_below = cosine - 2e-7 * units.shape[1]  # whatever single precision rounds away
         ids, copies, block = (table[c].to_numpy() for c in ("id", "copies", "block"))
-        left, right = np.nonzero(block == low)[0], np.nonzero(block == high)[0]
+        rows, reached = leaves_of(units)
+        sizes = np.bincount(rows, minlength=len(ids))
+        leaves = np.full((len(ids), int(sizes.max(initial=1))), -1)
+        leaves[np.arange(leaves.shape[1]) < sizes[:, None]] = reached
         links, edges = np.zeros(len(ids), np.int64), [np.zeros((0, 2), np.int64)]
-        for a in range(0, len(left), LEAF):
-            for b in range(a if low == high else 0, len(right), LEAF):
-                i, j = left[a:a + LEAF], right[b:b + LEAF]
-                linked = units[i] @ units[j].T >= cosine
-                if low == high and a == b:
-                    linked = np.triu(linked, 1)
-                if not linked.any():
-                    continue
-                some, others = linked.any(1), linked.any(0)
-                i, j, linked = i[some], j[others], linked[some][:, others]
-                r, r_to, c, c_to = spanning_links(linked)
-                edges += [np.c_[ids[i[r]], ids[i[r_to]]], np.c_[ids[j[c]], ids[i[c_to]]]]
-                first = linked & ~share_leaf(leaves[i], leaves[j], leaf)
-                links[i] += first @ copies[j]
-                links[j] += copies[i] @ first
+        for leaf in np.unique(reached[region_of(reached) == region]):
+            held = rows[reached == leaf]
+            left, right = held[block[held] == low], held[block[held] == high]
+            for a in range(0, len(left), LEAF):
+                for b in range(a if low == high else 0, len(right), LEAF):
+                    i, j = left[a:a + LEAF], right[b:b + LEAF]
+                    near = single[i] @ single[j].T >= surely_below
+                    if low == high and a == b:
+                        near = np.triu(near, 1)
+                    if not near.any():
+                        continue
+                    some, others = near.any(1), near.any(0)
+                    i, j, near = i[some], j[others], near[some][:, others]
+                    linked = near & (units[i] @ units[j].T >= cosine)
+                    r, r_to, c, c_to = spanning_links(linked)
+                    edges += [np.c_[ids[i[r]], ids[i[r_to]]], np.c_[ids[j[c]], ids[i[c_to]]]]
+                    first = linked & ~share_leaf(leaves[i], leaves[j], leaf)
+                    links[i] += first @ copies[j]
+                    links[j] += copies[i] @ first
+                edges = [np.unique(np.concatenate(edges), axis=0)]
         pairs = np.unique(np.concatenate(edges), axis=0)
         pairs = pairs[pairs[:, 0] != pairs[:, 1]]
         counted = links > 0
@@ -203,14 +239,16 @@ def _links(vectors: DataFrame, cosine: float) -> DataFrame:
             "links": np.r_[np.zeros(len(pairs), np.int64), links[counted]]})
 
     sized = vectors.select(F.size("embedding").alias("size"), "id", "copies", "embedding")
-    large = F.broadcast(sized.mapInArrow(measure, "leaf int, size int, n long").groupBy("leaf", "size").agg(
-        F.ceil(F.sum("n") / (2 * TASK)).cast("int").alias("blocks")).where("blocks > 1"))
+    room = 2 * TASK << (top.inner if top else 0)
+    large = F.broadcast(sized.mapInArrow(measure, "region int, size int, n long").groupBy("region", "size").agg(
+        F.ceil(F.sum("n") / room).cast("int").alias("blocks")).where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
-    dealt = (sized.mapInArrow(deal, "leaf int, leaves array<int>, size int, id long, copies long, embedding array<double>")
-             .join(large, ["leaf", "size"], "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+    numbers = vectors.schema["embedding"].dataType.simpleString()
+    dealt = (sized.mapInArrow(deal, f"region int, size int, id long, copies long, embedding {numbers}")
+             .join(large, ["region", "size"], "left").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"))
     return (dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-            .groupBy("leaf", "size", "low", "high").applyInArrow(compare, "u long, v long, links long"))
+            .groupBy("region", "size", "low", "high").applyInArrow(compare, "u long, v long, links long"))
 
 
 def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -223,7 +261,9 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     with nothing, nor do vectors of different length.  Equal vectors always link.
     """
     scratch = Scratch(vectors.sparkSession, "vector-dedup")
-    number = F.col("embedding").cast("array<double>")
+    number = F.col("embedding")
+    if vectors.schema["embedding"].dataType.simpleString() != "array<float>":
+        number = number.cast("array<double>")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", number.alias("embedding"))
