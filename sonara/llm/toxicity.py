@@ -1,10 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words are tagged as insult, threat, target, negation or report of speech.  Three small
-transducers rewrite the tags of a clause from left to right: the first marks insults and
-threats that a negation governs, the second those inside reported speech, the third those
-aimed at someone named before.  They are composed into one table.  The third then runs from right
-to left too, for targets that follow, as in "I will kill you".  What is left is an event for each
+Words are tagged by their part in an insult, threat, target, negation or report of speech.  Five
+small transducers rewrite the tags of a clause from left to right: the first finds threats, the
+second insults, the third marks those that a negation governs, the fourth those inside reported
+speech, the fifth those aimed at someone named before.  They are composed into one table.  The
+fifth then runs from right to left too, for targets that follow, as in "I will kill you".  What is left is an event for each
 matched insult or threat.  A document's score is a logistic function of its events.
 
 The insult lexicon (words and word beginnings, as many languages inflect them) and the
@@ -29,7 +29,10 @@ from sonara.llm.privacy import passage
 TARGETS = "you your you're yourself u du dich dir dein ihr euch tu toi te vous votre ton tú ti usted vosotros"
 NEGATIONS = "not never isn't aren't wasn't no nicht nie kein keine pas jamais ne nunca tampoco"
 REPORTS = "said says wrote claimed called quoted sagte schrieb behauptete dit écrit affirme dijo escribió llamó"
-THREATS = "kill hurt destroy murder burn töten umbringen verletzen tuer frapper détruire matar golpear destruir"
+HARMS = "kill hurt destroy murder burn töten umbringen verletzen tuer frapper détruire matar golpear destruir"
+ENDS = "die dead suffer rot bleed sterben leiden verrecken mourir souffrir crever morir sufrir"
+OUTLOOKS = ("will gonna going i'll we'll should must deserve hope wish wirst sollst solltest verdienst hoffe "
+            "vas vais devrais mérites espère voy deberías mereces espero")
 
 #: Shortest word beginning that the lexicon may hold.
 STEM = 4
@@ -40,11 +43,23 @@ REACH = 3
 
 _EDGE = re.compile(r"^\W+|\W+$")
 _CLAUSE = re.compile("[a-z]*[A-Z]|[a-z]+$")
-_HIT = re.compile("[itIT]")
+_HIT = re.compile("[ihdIHD]")
 
 Step = Callable[[int, str], tuple[int, str]]
 
 
+def threat(state: int, tag: str) -> tuple[int, str]:
+    """A verb of harm is a threat (t); so is an end that someone named will, should or may meet."""
+    if tag == "d":
+        return state, "t" if state == 3 else "o"
+    return state | {"f": 1, "y": 2}.get(tag, 0), {"h": "t", "f": "o"}.get(tag, tag)
+
+
+def insult(state: int, tag: str) -> tuple[int, str]:
+    """Insulting words in a row are one insult."""
+    return int(tag == "i"), "o" if state and tag == "i" else tag
+
+
 def negation(state: int, tag: str) -> tuple[int, str]:
     """A hit within ``REACH`` words after a negation becomes a negated one (j, s)."""
     if tag == "n":
@@ -91,7 +106,7 @@ def translate(step: Step, tags: str | list[str]) -> list[str]:
 
 
 EVENTS = "itjsqITJSQ"
-GRAMMAR = reduce(lambda a, b: compose(a, b, "oitynr"), (negation, reported_speech, aim))
+GRAMMAR = reduce(lambda a, b: compose(a, b, "oihdfynr"), (threat, insult, negation, reported_speech, aim))
 
 
 class ClauseMatcher(dict):
@@ -100,7 +115,8 @@ class ClauseMatcher(dict):
     def __init__(self, insults: set[str]):
         super().__init__()
         self.insults = insults
-        self.known = {w: tag for tag, words in (("y", TARGETS), ("n", NEGATIONS), ("r", REPORTS), ("t", THREATS))
+        self.known = {w: tag for tag, words in (("y", TARGETS), ("n", NEGATIONS), ("r", REPORTS),
+                                             ("h", HARMS), ("d", ENDS), ("f", OUTLOOKS))
                       for w in words.split()}
 
     def __missing__(self, token: str) -> str:

@@ -22,6 +22,10 @@ def test_clauses():
     assert events("you kill me; foolish") == {"T": 1}
     assert events("I will kill you") == events("kill all of you") == {"T": 1}
     assert events("They kill time. You too") == {"t": 1}
+    assert events("I hope you die") == events("You will suffer.") == events("you deserve to rot") == {"T": 1}
+    assert events("He will die") == events("you left the dead tree") == events("Er will die Kinder sehen") == {}
+    assert events("she wrote that you should suffer") == {"Q": 1}
+    assert events("a doltish fool") == {"i": 1}
     assert events(None) == events("") == events(" \n") == events("a dol") == {}
 
 
