@@ -62,6 +62,21 @@ def test_stream_over_a_folder_of_part_files(spark, sf_small, tmp_path):
     assert counted == activity.request_dedup(spark, sf_small).count()
 
 
+def test_waiting_files_are_one_batch_and_later_ones_another(spark, sf_small, tmp_path):
+    for name in ("track_listings", "listing_updates", "title_requests"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    streams.update_stream_merge(spark, str(tmp_path))
+    store = catalog.Workspace(spark, str(tmp_path)).store
+    (table,) = [n for n in store._fs.list_names(store.root) if n.startswith("stream_live_catalog")]
+    assert len(store._fs.list_names(f"{store.root}/{table}/_commits")) == 1
+
+    want = sorted(streams.requests_per_window(spark, str(tmp_path)).collect())
+    again = spark.read.parquet(f"{sf_small}/title_requests.parquet").limit(50)  # delivered again
+    again.withColumn("received_at", F.expr("received_at + interval 9 hours")).write.mode("append").parquet(
+        f"{tmp_path}/title_requests.parquet")
+    assert sorted(streams.requests_per_window(spark, str(tmp_path)).collect()) == want
+
+
 def test_find_labels(spark, sf_small):
     everything = explore.display_labels(spark, sf_small).collect()
     assert sorted(explore.find_labels(spark, sf_small, " \t").collect()) == sorted(everything)
