@@ -97,7 +97,7 @@ def clean_from_csv(ws: catalog.Workspace, path: str) -> DataFrame:
 def dedup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """One listing per track id: the first in file order (its first genre)."""
     listings = catalog.conformed_listings(catalog.Workspace(spark, data_dir).listings())
-    return clean.keep_first(listings, ["track_id"], "row_id")
+    return clean.dedup_cascade(listings, [["track_id"]], "row_id")
 
 
 def dedup_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +119,7 @@ def multi_genre_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerelease_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct track ids sharing one non-null (title, artist), with the row kept."""
     listings = catalog.conformed_listings(catalog.Workspace(spark, data_dir).listings())
-    by_id = clean.keep_first(listings, ["track_id"], "row_id")
+    by_id = clean.dedup_cascade(listings, [["track_id"]], "row_id")
     g = (by_id.where(F.col("track_name").isNotNull() & F.col("artist").isNotNull())
          .groupBy("track_name", "artist")
          .agg(F.count(F.lit(1)).cast("bigint").alias("track_ids"), F.min("row_id").alias("kept_row_id")))

@@ -22,6 +22,13 @@ def test_dedup_order_matters(spark):
     assert sorted(r.row_id for r in again.collect()) == [0, 2, 4, 6]
 
 
+def test_dedup_sorts_no_whole_rows(spark):
+    df = spark.range(9).selectExpr("id as row_id", "cast(id % 5 as string) track_id", "'x' track_name", "'y' artist", "id as album_of_row")
+    plan = clean.dedup_cascade(df, music.DEDUP_KEYS, "row_id")._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+    assert not [line for line in plan.splitlines() if "Sort" in line and "album_of_row" in line]
+
+
 def test_dedup_audit_counts(spark):
     rows = [(0, "A", "x", "p"), (1, "A", "y", "q"), (2, "B", "y", "q"), (3, "C", "x", "p")]
     df = spark.createDataFrame(rows, "row_id long, track_id string, track_name string, artist string")
