@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -195,3 +196,31 @@ def test_spread_seeds_equal_a_plain_loop(spark):
     equal = _vec_df(spark, np.ones((5, 2)))  # after the first seed no row has a weight
     assert [r[1] for r in seeding.spread_seeds(equal, 3, 2)] == [0, 0]
     assert seeding.spread_seeds(equal.limit(0), 3, 2) == []
+
+
+def test_only_blocks_between_clusters_are_looked_into(monkeypatch):
+    rng = np.random.default_rng(3)
+    points = np.r_[rng.normal(0, 1, (20_000, 3)), rng.normal(6, 1, (20_000, 3))]
+    centroids = np.array([[0.0, 0, 0], [6, 6, 6], [6, 6, 6], [50, 50, 50]])
+    packed = [pa.array([part.tobytes()], pa.binary()) for part in kmeans._cut_blocks(points)]
+    looked_at, nearest = [], kmeans._nearest
+    monkeypatch.setattr(kmeans, "_nearest", lambda X, *rest: looked_at.append(len(X)) or nearest(X, *rest))
+    for used, most in ((centroids[[0, 1, 3]], 4000), (centroids, 40_000)):
+        del looked_at[:]
+        batch = pa.RecordBatch.from_arrays(packed, ["points", "blocks"])
+        (got,) = kmeans._partial_sums({7: used}, 3)(iter([batch]))
+        assert sum(looked_at) <= most
+        labels = kmeans.squared_distances(points, used).argmin(1)
+        for row in got.to_pylist():
+            own = points[labels == row["cluster"]]
+            assert row["fit"] == 7 and row["cnt"] == len(own)
+            assert row["mark"] == int(kmeans._row_marks(own).sum()) % kmeans.MARKS
+            assert np.allclose([row[f"s{j}"] for j in range(3)], own.sum(0))
+        assert sum(got["cnt"].to_pylist()) == len(points)
+
+
+def test_seed_weights_are_distances_to_the_nearest_seed(spark):
+    df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [3.0, 4.0])], "row_id long, features array<double>")
+    seeds = [[], [np.array([0.0, 0.0])], [np.array([0.0, 0.0]), np.array([3.0, 3.0])]]
+    got = seeding._with_weights(df, "row_id", "features", seeds).select("row_id", "weights").collect()
+    assert {r.row_id: r.weights for r in got} == {1: [1.0, 0.0, 0.0], 2: [1.0, 25.0, 1.0]}
