@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sonara.operators.neighbors import clean_hits, knn_join, nearest
-from sonara.operators.resolve import count_matches, resolve_titles
+from sonara.operators.resolve import _filter, _substrings, build_index, count_matches, resolve_titles, substring_matches
 from sonara.plans import similarity
 
 
@@ -108,3 +108,16 @@ def test_count_matches_brute_force(spark):
     got = {r.text: r.matches for r in count_matches(q, t).collect()}
     for s in texts:
         assert got[s] == sum(1 for lab in labels if s.lower() in lab.lower()), s
+
+
+def test_common_texts_are_matched_without_pairs(spark):
+    titles = ["the aaa song é", "the aaa song é", "THE song", "東京 song", "", "aaaa"] * 3
+    targets = spark.createDataFrame(list(enumerate(titles)), "tid long, ct string").withColumn("ct", F.lower("ct"))
+    texts = ["", "a", "aa", "aaa", "song", "the ", "é", "京 s", "no such", "the aaa song é", "the aaa song é!"]
+    index = build_index(targets)
+    got = {r.lt: (r.first_id, r.matches) for r in substring_matches(spark.createDataFrame([(t,) for t in texts], "lt string"), index).collect()}
+    want = {t: [i for i, title in enumerate(titles) if t in title.lower()] for t in texts}
+    assert got == {t: (ids[0], len(ids)) for t, ids in want.items() if ids}
+    # Work follows the texts and targets: every distinct target lists a substring once.
+    listed = _substrings(index.contents, [1, 4], _filter(spark.createDataFrame([("song",), ("a",)], "lt string"))).collect()
+    assert sorted((r.lt, r.f) for r in listed) == [("a", 3), ("a", 6), ("song", 3), ("song", 3), ("song", 6)]
