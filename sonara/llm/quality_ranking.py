@@ -2,8 +2,9 @@
 
 The chance that document a is preferred to b is a logistic function of the difference of
 their scores, and a score is linear in a document's features.  Pairs of one good and one
-bad labelled document fit the weights; the score quantile that matches the share of bad
-documents becomes the threshold.
+bad labelled document fit the weights; every labelled document is in a pair.  Groups of documents are
+fitted side by side and their weights averaged.  The quantile of all labelled documents' scores that
+matches the share of bad ones becomes the threshold.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from sonara.llm.labelled import fold, training_texts
 from sonara.llm.shingles import SPACES, text_blocks, word_hashes
 
-#: Documents for each label from which the weights are learned, and pairs drawn from them.
-TRAINING_ROWS = 10_000
+#: Labelled documents that are fitted together, and the least number of pairs made of them.
+GROUP_ROWS = 20_000
 PAIRS = 100_000
 #: Words in a passage; the worst passage of a text counts beside the whole.
 PASSAGE = 64
@@ -89,12 +90,13 @@ class Ranking(NamedTuple):
 
 
 def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, pairs: int = PAIRS, ridge: float = 1.0) -> Ranking:
-    """Fit the weights to random (good, bad) pairs by Newton steps on the logistic loss."""
+    """Fit the weights to (good, bad) pairs by Newton steps on the logistic loss; each row is in one at least."""
     both = np.r_[good, bad]
     mean, scale = both.mean(0), both.std(0) + 1e-6
     good, bad = (good - mean) / scale, (bad - mean) / scale
     rng = np.random.default_rng(1)
-    x = good[rng.integers(0, len(good), pairs)] - bad[rng.integers(0, len(bad), pairs)]
+    pairs = max(pairs, len(good), len(bad))
+    x = good[rng.permutation(np.arange(pairs) % len(good))] - bad[rng.permutation(np.arange(pairs) % len(bad))]
     w = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(np.clip(x @ w, -30, 30)))
@@ -111,18 +113,54 @@ def fit_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float, pairs: int =
     return Ranking(mean, scale, w, float(raw[order][at:at + 2].mean()), 1.0)
 
 
-def learn(texts: DataFrame, bad_share: float) -> Ranking | None:
-    """Fit to labelled ``texts`` (label 1 is good); None unless both labels occur."""
+def with_features(texts: DataFrame, key: str) -> DataFrame:
+    """``key, features`` of each row; ``key`` is a number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(text_features(batch["text"]).tolist(), pa.list_(pa.float64())), batch["label"]],
-                ["features", "label"])
+            features = pa.array(list(text_features(batch["text"])), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch[key].cast(pa.int64()), features], [key, "features"])
+
+    return texts.select(key, "text").mapInArrow(run, f"{key} long, features array<double>")
+
+
+def fit_ranking(rows: DataFrame, bad_share: float) -> Ranking | None:
+    """Fit to all ``rows``: ``features``, ``label`` (1 is good) and ``part``, the group to fit them in.
 
-    rows = texts.select("text", "label").mapInArrow(run, "features array<double>, label int").toPandas()
-    good, bad = (np.array(rows.features[rows.label == v].tolist()).reshape(-1, FEATURES) for v in (1, 0))
-    return fit_pairs(good, bad, bad_share) if len(good) and len(bad) else None
+    None unless both labels occur.
+    """
+
+    def fit(table: pa.Table) -> pa.Table:
+        features, labels = np.array(table["features"].to_pylist()), table["label"].to_numpy()
+        good, bad = features[labels == 1], features[labels == 0]
+        found = []
+        if len(good) and len(bad):
+            model = fit_pairs(good, bad, bad_share)
+            found = [(len(features), (model.weights / model.scale).tolist())]
+        return pa.table({"rows": pa.array([n for n, _ in found], pa.int64()),
+                         "weights": pa.array([w for _, w in found], pa.list_(pa.float64()))})
+
+    rows = rows.select("features", "label", "part").persist()
+    models = rows.groupBy("part").applyInArrow(fit, "rows long, weights array<double>").orderBy("rows", "weights").toPandas()
+    ranking = None
+    if len(models):
+        weights = np.average(np.array(models.weights.tolist()), axis=0, weights=models.rows)
+        raw = F.lit(0.0)
+        for i, w in enumerate(weights):
+            raw = raw + F.col("features")[i] * F.lit(float(w))
+        # Between the worst good and the best bad documents, where a gap parts them.
+        around = [bad_share * 0.999, bad_share + (1 - bad_share) * 0.001]
+        threshold = float(np.mean(rows.agg(F.percentile_approx(raw, around, 10_000)).first()[0]))
+        ranking = Ranking(np.zeros(FEATURES), np.ones(FEATURES), weights, threshold, 1.0)
+    rows.unpersist()
+    return ranking
+
+
+def learn(texts: DataFrame, bad_share: float, groups: int = 1) -> Ranking | None:
+    """Fit to labelled ``texts`` (label 1 is good); None unless both labels occur."""
+    numbered = texts.select("text", (F.monotonically_increasing_id() * 2 + F.col("label")).alias("id"))
+    return fit_ranking(with_features(numbered, "id").select(
+        "features", F.pmod("id", F.lit(2)).alias("label"), F.pmod(F.xxhash64("id"), F.lit(groups)).alias("part")), bad_share)
 
 
 def score_quality(docs: DataFrame, ranking: Ranking | None) -> DataFrame:
@@ -144,9 +182,15 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all ``documents``, learned from ``labels.quality`` of two folds in three."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    shares = dict(labels.where(fold(F.col("doc_id"), 3) != 1).groupBy("quality").count().collect())
-    bad_share = shares.get(0, 0) / max(1, shares.get(0, 0) + shares.get(1, 0))
-    ranking = learn(training_texts(docs, labels, "quality", 3, 1, TRAINING_ROWS), bad_share)
+    usable = labels.where(F.col("quality").isin(0, 1) & (fold(F.col("doc_id"), 3) != 1)).select(
+        "doc_id", F.col("quality").cast("int").alias("label"))
+    counts = dict(usable.groupBy("label").count().collect())
+    good, bad = counts.get(1, 0), counts.get(0, 0)
+    # A group needs documents of both labels.
+    groups = max(1, min(-(-(good + bad) // GROUP_ROWS), min(good, bad) // 100))
+    features = with_features(docs.where(fold(F.col("doc_id"), 3) != 1), "doc_id")
+    rows = features.join(usable, "doc_id").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    ranking = fit_ranking(rows, bad / max(1, good + bad))
     return score_quality(docs, ranking).select(
         "doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

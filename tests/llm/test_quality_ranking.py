@@ -30,3 +30,16 @@ def test_odd_rows(spark):
     texts = quality_ranking.training_texts(docs, labels, "quality", 3, 1, 10)
     assert quality_ranking.learn(texts, 0.0) is None
     assert quality_ranking.score_quality(docs.limit(0), None).collect() == []
+
+
+def test_every_labelled_document_counts(spark):
+    # Made-up features: one bad document in 30,000 differs in the last feature only.
+    n = 30_000
+    good, bad = np.zeros((n, 3)), np.zeros((n, 3))
+    good[:, 0], bad[:, 0] = 1, -1
+    bad[-1, 2] = 1000
+    assert quality_ranking.fit_pairs(good, bad, 0.5, pairs=100).weights[2] < 0
+    texts = spark.createDataFrame([("fine words here", 1), ("## ** ##", 0)] * 50, "text string, label int")
+    ranking = quality_ranking.learn(texts, 0.5, groups=3)
+    scores = ranking.scores(quality_ranking.text_features(pa.array(["fine words here", "## ** ##"])))
+    assert scores[0] > 0.5 > scores[1]
