@@ -121,3 +121,11 @@ def test_common_texts_are_matched_without_pairs(spark):
     # Work follows the texts and targets: every distinct target lists a substring once.
     listed = _substrings(index.contents, [1, 4], _filter(spark.createDataFrame([("song",), ("a",)], "lt string"))).collect()
     assert sorted((r.lt, r.f) for r in listed) == [("a", 3), ("a", 6), ("song", 3), ("song", 3), ("song", 6)]
+
+
+def test_copies_of_queries_are_not_kept(spark, skewed, monkeypatch):
+    df = skewed[0] if isinstance(skewed, tuple) else skewed
+    kept, persist = [], type(df).persist
+    monkeypatch.setattr(type(df), "persist", lambda self, *level: kept.append(set(self.columns)) or persist(self, *level))
+    knn_join(df, df, 3, block_rows=200)
+    assert kept and not [columns for columns in kept if {"leaf", "qv"} <= columns]
