@@ -129,3 +129,35 @@ def test_copies_of_queries_are_not_kept(spark, skewed, monkeypatch):
     monkeypatch.setattr(type(df), "persist", lambda self, *level: kept.append(set(self.columns)) or persist(self, *level))
     knn_join(df, df, 3, block_rows=200)
     assert kept and not [columns for columns in kept if {"leaf", "qv"} <= columns]
+
+
+def test_queries_travel_once_to_a_region_of_many_leaves(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    x = np.round(rng.normal(size=(3000, 3)), 2)
+    x[:400] = x[0]  # more equal rows than a region holds
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "row_id long, features array<double>")
+    sent, routed = [], type(df).mapInArrow
+
+    def watch(self, run, schema):
+        out = routed(self, run, schema)
+        if "qv" in str(schema):
+            sent.append(out)
+        return out
+
+    monkeypatch.setattr(type(df), "mapInArrow", watch)
+    got = knn_join(df, df, 9, block_rows=4).toPandas().sort_values(["qid", "rank"])
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    assert len(got) == 3000 * 9
+    for qid, hits in got.groupby("qid"):
+        assert list(hits.cid) == list(np.lexsort((np.arange(3000), distance[qid]))[:9])
+    # A query enters more than ten leaves of four rows, but few regions.
+    assert sent[-1].count() < 4 * 3000
+
+
+def test_keys_are_only_compared_where_they_repeat(spark):
+    meta = spark.createDataFrame([(1, "A", "x", "p"), (2, "B", "x", "q"), (3, "C", None, "p"), (4, None, "x", None)],
+                                 "row_id long, track_id string, track_name string, artist string")
+    hits = spark.createDataFrame([(1, 1, 0.0), (1, 4, 0.2), (1, 2, 0.1), (1, 3, 0.1)], "qid long, row_id long, distance double")
+    out = clean_hits(hits, meta, n=2)
+    assert "track_name" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert [(r["rank"], r.row_id) for r in out.orderBy("rank").collect()] == [(1, 2), (2, 3)]
