@@ -93,7 +93,7 @@ def _region_search(exclude_self: bool, chunk: int = 4096, piece: int = 2 * LEAF_
     """Search of one region's queries among its candidates, leaf by leaf.
 
     A query searches the leaves nearest to it, which bounds its k-th distance, and then only
-    the leaves that begin within that bound.  Yields, for some queries at a time, their ids and k, and
+    the leaves that begin within that bound.  Yields, for some queries at a time, their ids, copies and k, and
     the hits as row numbers of the queries, ids and distances.  With ``rough`` one leaf is enough
     if it holds k hits.
     """
@@ -109,7 +109,13 @@ def _region_search(exclude_self: bool, chunk: int = 4096, piece: int = 2 * LEAF_
         low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
         leaves = [slice(a, b) for a, b in zip(starts, np.r_[starts[1:], len(ids)])]
         columns = queries["qid"].to_numpy(), matrix(queries["qv"]), queries["k"].to_numpy(), queries["bound"].to_numpy()
-        for start in range(0, len(queries), chunk):
+        copies = np.ones(len(queries), int)
+        if len(np.unique(columns[0])) < len(queries):
+            # A query that is asked several times is searched once.
+            _, at, copies = np.unique(np.c_[columns[0], columns[2], columns[1].view(np.int64)], axis=0, return_index=True,
+                                      return_counts=True)
+            columns = tuple(c[at] for c in columns)
+        for start in range(0, len(copies), chunk):
             own, q, k, bound = (c[start:start + chunk] for c in columns)
             gap = np.zeros((len(q), len(leaves)))
             for j in range(q.shape[1]):
@@ -134,7 +140,7 @@ def _region_search(exclude_self: bool, chunk: int = 4096, piece: int = 2 * LEAF_
             np.maximum.at(last, rows, d)
             bound = np.where(np.bincount(rows, minlength=len(q)) >= k, np.minimum(bound, last), bound)
             enter(~early & np.isinf(bound)[:, None] if rough else ~early)
-            yield own, k, *_first_hits(*map(np.concatenate, zip(*found)), k)
+            yield own, copies[start:start + chunk], k, *_first_hits(*map(np.concatenate, zip(*found)), k)
 
     return run
 
@@ -245,7 +251,7 @@ def knn_join(queries: DataFrame, candidates: DataFrame | NeighbourIndex, k: int,
     def reached(asked: pa.Table, among: pa.Table) -> pa.Table:
         """How many hits each query has near it in a block, up to k, and how far the last one is."""
         parts = [pa.table({"qid": pa.array([], pa.int64()), "hits": pa.array([], pa.int64()), "last": pa.array([], pa.float64())})]
-        for own, _, rows, _, d in run(asked, among, rough=True):
+        for own, _, _, rows, _, d in run(asked, among, rough=True):
             last = np.zeros(len(own))
             np.maximum.at(last, rows, d)
             parts.append(pa.table({"qid": own, "hits": np.bincount(rows, minlength=len(own)), "last": last}))
@@ -253,12 +259,13 @@ def knn_join(queries: DataFrame, candidates: DataFrame | NeighbourIndex, k: int,
 
     def lists(asked: pa.Table, among: pa.Table) -> pa.Table:
         """The hits of each query in a block as one row."""
-        schema = pa.schema([("qid", pa.int64()), ("k", pa.int64()), ("cid", pa.list_(pa.int64())), ("distance", pa.list_(pa.float64()))])
+        schema = pa.schema([("qid", pa.int64()), ("copies", pa.int64()), ("k", pa.int64()),
+                            ("cid", pa.list_(pa.int64())), ("distance", pa.list_(pa.float64()))])
         parts = [schema.empty_table()]
-        for own, k, rows, c, d in run(asked, among):
+        for own, copies, k, rows, c, d in run(asked, among):
             some, starts = np.unique(rows, return_index=True)
             ends = pa.array(np.r_[starts, len(rows)].astype(np.int32))
-            parts.append(pa.table([pa.array(own[some]), pa.array(k[some]), pa.ListArray.from_arrays(ends, pa.array(c)),
+            parts.append(pa.table([*(pa.array(x[some]) for x in (own, copies, k)), pa.ListArray.from_arrays(ends, pa.array(c)),
                                    pa.ListArray.from_arrays(ends, pa.array(d))], schema=schema))
         return pa.concat_tables(parts)
 
@@ -269,9 +276,13 @@ def knn_join(queries: DataFrame, candidates: DataFrame | NeighbourIndex, k: int,
     for df in held:
         df.unpersist()
     pair = F.zip_with("distance", "cid", lambda d, c: F.struct(d.alias("distance"), c.alias("cid")))
-    found = (search(bounded, lists, "qid long, k long, cid array<long>, distance array<double>").repartition("qid")
-             .groupBy("qid").agg(F.max("k").cast("int").alias("k"), F.flatten(F.collect_list(pair)).alias("hits")))
-    return (found.select("qid", F.posexplode(F.slice(F.sort_array("hits"), F.lit(1), F.col("k"))).alias("place", "hit"))
+    found = (search(bounded, lists, "qid long, copies long, k long, cid array<long>, distance array<double>")
+             .repartition("qid")
+             .groupBy("qid").agg(F.max("k").cast("int").alias("k"), F.max("copies").alias("copies"),
+                                F.flatten(F.collect_list(pair)).alias("hits"))
+             .select("qid", F.slice(F.sort_array("hits"), F.lit(1), F.col("k")).alias("hits"),
+                     F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))))
+    return (found.select("qid", F.posexplode("hits").alias("place", "hit"))
             .select("qid", (F.col("place") + 1).cast("bigint").alias("rank"), "hit.cid", "hit.distance"))
 
 

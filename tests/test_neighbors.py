@@ -161,3 +161,10 @@ def test_keys_are_only_compared_where_they_repeat(spark):
     out = clean_hits(hits, meta, n=2)
     assert "track_name" not in out._jdf.queryExecution().optimizedPlan().toString()
     assert [(r["rank"], r.row_id) for r in out.orderBy("rank").collect()] == [(1, 2), (2, 3)]
+
+
+def test_each_copy_of_a_query_gets_its_answer(spark, skewed):
+    df, X, ids = skewed
+    one = df.where(F.col("row_id") == int(ids[10]))
+    got = sorted((r["rank"], r.cid) for r in knn_join(one.union(one), df, 4).collect())
+    assert got == sorted(2 * list(enumerate(_brute(X, ids, X[10], 4)[0], 1)))
