@@ -85,10 +85,11 @@ def pick_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten tracks for every session, nearest the average profile of the tracks picked in it."""
-    rows = _model_rows(spark, data_dir)
+    ws = Workspace(spark, data_dir)
+    rows = ws.model().rows()
     picks = (read_table(spark, data_dir, "label_searches").where("picked_row_id is not null")
              .select("session_id", F.col("picked_row_id").alias("row_id")).distinct())
-    found = similarity.profile_recommendations(rows, picks, "session_id")
+    found = similarity.profile_recommendations(rows, picks, "session_id", near=ws.neighbour_index())
     return found.join(rows.select("row_id", "track_name", "artist", "genre"), "row_id").select(
         "session_id", "rank", "row_id", "track_name", "artist", "genre", "distance")
 
