@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonara.functions.expressions import euclidean
+from sonara.operators.clean import keys_repeat
 from sonara.operators.partition_tree import (LEAF_ROWS, NeighbourIndex, Tree, build_index, finite, home, leaves_below,
                                              leaves_within, matrix)
 from sonara.session import ensure_checkpoint_dir
@@ -286,12 +287,6 @@ def knn_join(queries: DataFrame, candidates: DataFrame | NeighbourIndex, k: int,
             .select("qid", (F.col("place") + 1).cast("bigint").alias("rank"), "hit.cid", "hit.distance"))
 
 
-def _keys_repeat(meta: DataFrame, key_sets: Sequence[Sequence[str]]) -> bool:
-    """Whether two rows may share a key (nulls equal); only hashes of the keys are compared."""
-    return any(meta.groupBy(F.xxhash64(*keys, *[F.col(k).isNull() for k in keys]).alias("h")).agg(F.count(F.lit(1)).alias("n"))
-               .where("n > 1").limit(1).count() for keys in key_sets)
-
-
 def clean_hits(hits: DataFrame, meta: DataFrame, *, group: Sequence[str] = ("qid",),
                query_row: str = "qid", id_col: str = "row_id",
                key_sets: Sequence[Sequence[str]] = (("track_id",), ("track_name", "artist")),
@@ -312,7 +307,7 @@ def clean_hits(hits: DataFrame, meta: DataFrame, *, group: Sequence[str] = ("qid
     """
     n_col = n if isinstance(n, Column) else F.lit(int(n))
     nearest_first = Window.partitionBy(*group).orderBy("distance", id_col)
-    if not bounded and not _keys_repeat(meta, [*key_sets, (drop_key,)]):
+    if not bounded and not keys_repeat(meta, [*key_sets, (drop_key,)]):
         return (hits.where(F.col(id_col) != F.col(query_row))
                 .withColumn("rank", F.row_number().over(nearest_first).cast("bigint")).where(F.col("rank") <= n_col))
     keys = sorted({k for ks in key_sets for k in ks} | {drop_key})

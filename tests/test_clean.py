@@ -95,3 +95,22 @@ def test_clean_catalog_laws(spark, sf_small):
                                  .withColumnRenamed("album", "album_name")
                                  .withColumnRenamed("genre", "track_genre")).count() == n
     assert out.where(F.col("genre") == "r-n-b").count() == 0
+
+
+def test_model_rows_are_only_moved_if_songs_repeat(spark):
+    from sonara.plans.model import build_model
+    from sonara.sources.schemas import CLUSTERED_CATALOG
+
+    def clustered(*songs):
+        texts = {"track_name": songs, "artist": ["a"] * len(songs)}
+        rows = [tuple(texts[f.name][i] if f.name in texts else str(i) if f.dataType.typeName() == "string"
+                      else float(i) if f.dataType.typeName() == "double" else i for f in CLUSTERED_CATALOG.fields)
+                for i in range(len(songs))]
+        return spark.createDataFrame(rows, CLUSTERED_CATALOG)
+
+    model = build_model(clustered("x", None, "y"))
+    assert "Exchange" not in model.serving._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.row_id for r in model.features.collect()) == [0, 1, 2]
+    model = build_model(clustered("x", None, "x", None))
+    assert sorted(r.row_id for r in model.features.collect()) == [0, 1]
+    assert {r["mean"] for r in model.scaler.collect()} == {0.5}
