@@ -224,3 +224,43 @@ def test_seed_weights_are_distances_to_the_nearest_seed(spark):
     seeds = [[], [np.array([0.0, 0.0])], [np.array([0.0, 0.0]), np.array([3.0, 3.0])]]
     got = seeding._with_weights(df, "row_id", "features", seeds).select("row_id", "weights").collect()
     assert {r.row_id: r.weights for r in got} == {1: [1.0, 0.0, 0.0], 2: [1.0, 25.0, 1.0]}
+
+
+def test_fit_with_settled_rows_apart_equals_full_passes(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    X = np.c_[rng.uniform(0, 100, 30_000), rng.normal(size=(30_000, 2))]
+    X[:50] = X[50:100]
+    df = _vec_df(spark, X).repartition(3).persist()
+    looked_at, split = [], kmeans._split
+    monkeypatch.setattr(kmeans, "_split", lambda fits, *rest: looked_at.append(set(fits)) or split(fits, *rest))
+
+    def fit(first_split):
+        monkeypatch.setattr(kmeans, "FIRST_SPLIT", first_split)
+        return kmeans.run_lloyd(df, kmeans.seeded_fits(df, "row_id", "features", [(0, 4, 42), (1, 6, 43)]), max_updates=60)
+
+    plain = fit(1000)
+    assert not looked_at
+    for one, other in zip(fit(2), plain):
+        assert (one.updates, one.converged) == (other.updates, other.converged)
+        assert one.centroids == pytest.approx(other.centroids, abs=2e-6)
+    assert {0, 1} == set().union(*looked_at)
+
+
+def test_few_rows_can_change_their_cluster():
+    rng = np.random.default_rng(8)
+    X, C = np.c_[rng.uniform(0, 100, 50_000), rng.normal(size=(50_000, 2))], np.array([[20.0, 0, 0], [50, 0, 0], [85, 0, 0]])
+    batch = pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in kmeans._cut_blocks(X)], ["points", "blocks"])
+    (apart,) = kmeans._split({4: C}, {4: 1.0}, 3)(iter([batch]))
+    assert len(apart["points"][0].as_py()) < 0.05 * X.nbytes
+    moved = C + [[0.5, 0, 0], [-0.5, 0, 0], [0.4, 0, 0]]
+    (got,), (want,) = (f({4: moved}, 3)(iter([b])) for f, b in ((kmeans._split_sums, apart), (kmeans._partial_sums, batch)))
+    assert got.select(["fit", "cluster", "cnt", "mark"]).equals(want.select(["fit", "cluster", "cnt", "mark"]))
+    assert np.allclose(got["s0"], want["s0"])
+
+
+def test_nearest_centroid_gives_the_labels_of_the_fit(spark):
+    rng = np.random.default_rng(4)
+    df, C = _vec_df(spark, np.r_[rng.normal(size=(200, 2)), [[0.5, 0.0]]]), np.array([[0.0, 0.0], [1.0, 0.0], [0.0, 1.0]])
+    got = df.select("row_id", kmeans.nearest_centroid([F.col("features")[i] for i in range(2)], C).alias("b")).select("row_id", "b.*")
+    want = kmeans.label_rows(df, [kmeans.Fit(0, C)], id_col="row_id")
+    assert {r.row_id: (r.cluster, r.d2) for r in got.collect()} == {r.row_id: (r.cluster, r.d2) for r in want.collect()}
