@@ -251,7 +251,7 @@ def test_few_rows_can_change_their_cluster():
     X, C = np.c_[rng.uniform(0, 100, 50_000), rng.normal(size=(50_000, 2))], np.array([[20.0, 0, 0], [50, 0, 0], [85, 0, 0]])
     batch = pa.RecordBatch.from_arrays([pa.array([part.tobytes()], pa.binary()) for part in kmeans._cut_blocks(X)], ["points", "blocks"])
     (apart,) = kmeans._split({4: C}, {4: 1.0}, 3)(iter([batch]))
-    assert len(apart["points"][0].as_py()) < 0.05 * X.nbytes
+    assert len(apart["rows"][0].as_py()) < 0.05 * X.nbytes
     moved = C + [[0.5, 0, 0], [-0.5, 0, 0], [0.4, 0, 0]]
     (got,), (want,) = (f({4: moved}, 3)(iter([b])) for f, b in ((kmeans._split_sums, apart), (kmeans._partial_sums, batch)))
     assert got.select(["fit", "cluster", "cnt", "mark"]).equals(want.select(["fit", "cluster", "cnt", "mark"]))
