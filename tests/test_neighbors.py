@@ -109,6 +109,15 @@ def test_count_matches_brute_force(spark):
     for s in texts:
         assert got[s] == sum(1 for lab in labels if s.lower() in lab.lower()), s
 
+def test_matches_are_counted_before_they_are_shuffled(spark):
+    index = build_index(spark.createDataFrame([(1, "one two"), (2, "two")], "tid long, ct string"))
+    # Texts that Spark knows to be few.
+    found = substring_matches(spark.range(2).selectExpr("if(id = 0, 'two', 'o') as lt"), index)
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    listed = next(i for i, line in enumerate(plan) if "MapInArrow" in line)
+    assert "Aggregate" in [line for line in plan[:listed] if "Filter" not in line and "Project" not in line][-1]
+    assert {r.lt: (r.first_id, r.matches) for r in found.collect()} == {"two": (1, 2), "o": (1, 2)}
+
 
 def test_common_texts_are_matched_without_pairs(spark):
     titles = ["the aaa song é", "the aaa song é", "THE song", "東京 song", "", "aaaa"] * 3
