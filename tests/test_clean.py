@@ -29,6 +29,19 @@ def test_dedup_sorts_no_whole_rows(spark):
     assert not [line for line in plan.splitlines() if "Sort" in line and "album_of_row" in line]
 
 
+def test_dedup_shuffles_no_whole_rows(spark, monkeypatch):
+    df = spark.range(-70, 200, 3).selectExpr("id as row_id", "cast(pmod(id, 41) as string) track_id",
+                                             "cast(pmod(id, 23) as string) track_name", "'y' artist")
+    tracks = {i % 41: i for i in reversed(range(-70, 200, 3))}
+    songs = {i % 23: i for i in sorted(tracks.values(), reverse=True)}
+    kept = clean.dedup_cascade(df, music.DEDUP_KEYS, "row_id")
+    assert "Exchange hashpartitioning(row_id" not in kept._jdf.queryExecution().executedPlan().toString()
+    # Row numbers that lie too far apart are joined in the other way.
+    monkeypatch.setattr(clean, "MOST_WORDS", 0)
+    joined = clean.dedup_cascade(df, music.DEDUP_KEYS, "row_id")
+    assert sorted(r.row_id for r in kept.collect()) == sorted(r.row_id for r in joined.collect()) == sorted(songs.values())
+
+
 def test_dedup_audit_counts(spark):
     rows = [(0, "A", "x", "p"), (1, "A", "y", "q"), (2, "B", "y", "q"), (3, "C", "x", "p")]
     df = spark.createDataFrame(rows, "row_id long, track_id string, track_name string, artist string")
@@ -114,3 +127,14 @@ def test_model_rows_are_only_moved_if_songs_repeat(spark):
     model = build_model(clustered("x", None, "x", None))
     assert sorted(r.row_id for r in model.features.collect()) == [0, 1]
     assert {r["mean"] for r in model.scaler.collect()} == {0.5}
+
+
+def test_saved_model_holds_the_catalogue_once(spark, tmp_path):
+    from sonara.plans.model import SimilarityModel, build_model
+    from sonara.sources.schemas import CLUSTERED_CATALOG
+    row = tuple({"string": "x", "double": 1.0}.get(f.dataType.typeName(), 1) for f in CLUSTERED_CATALOG.fields)
+    folder = build_model(spark.createDataFrame([row], CLUSTERED_CATALOG)).save(str(tmp_path / "model"))
+    assert sorted(os.listdir(folder)) == ["catalog", "features", "roles", "scaler"]
+    model = SimilarityModel.load(spark, str(tmp_path / "model"))
+    assert [tuple(r) for r in model.catalog.collect()] == [row]
+    assert [tuple(r) for r in model.rows().collect()] == [(*row, model.features.first()["features"])]
