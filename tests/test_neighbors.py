@@ -177,3 +177,17 @@ def test_each_copy_of_a_query_gets_its_answer(spark, skewed):
     one = df.where(F.col("row_id") == int(ids[10]))
     got = sorted((r["rank"], r.cid) for r in knn_join(one.union(one), df, 4).collect())
     assert got == sorted(2 * list(enumerate(_brute(X, ids, X[10], 4)[0], 1)))
+
+
+def test_only_the_neighbours_that_can_be_shown_are_fetched(spark, monkeypatch):
+    fetched, search = [], similarity.neighbours
+    monkeypatch.setattr(similarity, "neighbours", lambda rows, queries, k, **more: fetched.append(k) or search(rows, queries, k, **more))
+    rows = spark.range(40).selectExpr("id as row_id", "cast(id as string) track_id", "cast(id as string) track_name", "'a' artist",
+                                      "array(double(id), double(0)) features")
+    asked = spark.createDataFrame([(0,), (20,)], "row_id long")
+    found = {(r.qid, r["rank"]): r.row_id for r in similarity.recommend_rows(rows, asked, 3).collect()}
+    assert found == {(0, 1): 1, (0, 2): 2, (0, 3): 3, (20, 1): 19, (20, 2): 21, (20, 3): 18}
+    # Every song is there twice, and one of each pair is shown.
+    twice = rows.withColumn("track_name", F.expr("cast(row_id div 2 as string)"))
+    found = {(r.qid, r["rank"]): r.row_id for r in similarity.recommend_rows(twice, asked, 3).collect()}
+    assert found[0, 2] == 2 and found[0, 3] == 4 and fetched == [4, 10]
